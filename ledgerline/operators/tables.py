@@ -21,15 +21,22 @@ class DuplicateKeyError(ValueError):
     """A merge batch holds a key more than once."""
 
 
-def append_partitioned(df: DataFrame, path: str, partition_col: str = "_partition_date") -> int:
-    """Append ``df`` to a folder partitioned by ``partition_col``; return rows appended.
+def append_partitioned(df: DataFrame, path: str, partition_col: str = "_partition_date",
+                       replace: bool = False) -> int:
+    """Append ``df`` to a folder partitioned by ``partition_col``; return rows written.
 
     The count is observed during the write, so the batch is read once.  An
-    empty batch writes no data files and returns 0.
+    empty batch writes no data files and returns 0.  With ``replace`` the
+    partitions present in ``df`` are overwritten instead (a replayed write
+    then lands its rows once).
     """
     obs = Observation("append")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("append").partitionBy(partition_col).parquet(path))
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(partition_col)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(path)
     return int(obs.get.get("rows", 0) or 0)
 
 
@@ -136,27 +143,71 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
              .parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
 
 
-def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
-                     partition_col: str, cluster_by: Sequence[str] = ()) -> list:
-    """Merge ``batch`` by ``key`` into the partitioned table at ``path``, rewriting
-    only the partitions that hold a replaced row or receive a batch row.
+def replace_groups(spark: SparkSession, path: str, rows: DataFrame, group_key: str,
+                   partition_col: str, cluster_by: Sequence[str] = (), nullable_key: bool = True) -> list:
+    """Replace every row of the groups in ``rows`` (by ``group_key``) in the
+    partitioned table at ``path``, rewriting only the partitions involved.
 
-    A key whose partition value changed leaves its old partition; a
-    partition left without rows is emptied.  Returns the rewritten partition
-    values.  Rejects a batch holding a key twice.
+    A group may hold several rows.  A group that moved to another partition
+    leaves its old one; a partition left without rows is emptied.  A missing
+    table is created.  Returns the rewritten partition values.
     """
-    reject_duplicate_keys(batch, key)
-    target = spark.read.parquet(path)
-    batch = batch.select(*target.columns)
-    keys = batch.select(F.col(key).alias("__key"))
-    replaced = target.join(keys, target[key].eqNullSafe(F.col("__key")), "left_semi")
-    affected = sorted({r[0] for r in replaced.select(partition_col).union(batch.select(partition_col))
+    target = read_folder(spark, path)
+    if target is None:
+        write_partitioned(rows, path, partition_col, cluster_by, mode="overwrite")
+        return sorted({r[0] for r in rows.select(partition_col).distinct().collect()}, key=str)
+    rows = rows.select(*target.columns)
+    keys = rows.select(F.col(group_key).alias("__key")).distinct()
+
+    def matches(df: DataFrame):
+        return df[group_key].eqNullSafe(F.col("__key")) if nullable_key else df[group_key] == F.col("__key")
+
+    replaced = target.join(keys, matches(target), "left_semi")
+    affected = sorted({r[0] for r in replaced.select(partition_col).union(rows.select(partition_col))
                        .distinct().collect()}, key=lambda v: (v is None, str(v)))
     in_affected = F.col(partition_col).isin([v for v in affected if v is not None])
     if None in affected:
         in_affected = in_affected | F.col(partition_col).isNull()
-    kept = (target.where(in_affected)
-            .join(keys, target[key].eqNullSafe(F.col("__key")), "left_anti"))
-    content = cut_lineage(kept.unionByName(batch))
+    kept = target.where(in_affected).join(keys, matches(target), "left_anti")
+    content = cut_lineage(kept.unionByName(rows))
     overwrite_partitions(spark, content, path, partition_col, affected, cluster_by)
     return affected
+
+
+def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
+                     partition_col: str, cluster_by: Sequence[str] = ()) -> list:
+    """Merge ``batch`` by unique ``key`` into the partitioned table at ``path``,
+    rewriting only the partitions that hold a replaced row or receive a batch row.
+
+    A key whose partition value changed leaves its old partition; a
+    partition left without rows is emptied.  Returns the rewritten partition
+    values.  Rejects a batch holding a key twice.
+    """
+    reject_duplicate_keys(batch, key)
+    return replace_groups(spark, path, batch, key, partition_col, cluster_by)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "_batch_id") -> None:
+    """Write one micro-batch's rows as partition ``column=batch_id`` of ``path``.
+
+    Replaying the batch overwrites the same partition, so the rows land once.
+    """
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(setting, "static")
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.withColumn(column, F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .partitionBy(column).parquet(path)
+    finally:
+        spark.conf.set(setting, previous)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType,
+                 column: str = "_batch_id") -> DataFrame:
+    """All micro-batch rows written by ``write_batch``, without the batch column."""
+    full = T.StructType(schema.fields + [T.StructField(column, T.LongType())])
+    df = read_folder(spark, path, full)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    return df.drop(column)

@@ -172,10 +172,12 @@ class RawTables:
                              src.CONTACT_LOADS_SCHEMA)
 
 
-def append_batch(raw: RawTables, source: str, batch: DataFrame, run_date, loaded_at) -> int:
+def append_batch(raw: RawTables, source: str, batch: DataFrame, run_date, loaded_at,
+                 replace: bool = False) -> int:
     table = src.RAW_TABLE_OF_SOURCE[source]
     columns = RAW_CHARGE_COLUMNS if source == "stripe" else RAW_CONTACT_COLUMNS
-    return tbl.append_partitioned(as_raw(batch, columns, run_date, loaded_at), raw.path(table))
+    return tbl.append_partitioned(as_raw(batch, columns, run_date, loaded_at), raw.path(table),
+                                  replace=replace)
 
 
 def append_raw(spark: SparkSession, data_dir: str, partition_date=INGEST_RUN_DATE,
@@ -234,12 +236,13 @@ class IngestResult:
 
 
 def ingest_run_date(spark: SparkSession, pages: DataFrame, raw: RawTables, run_date, run_ts,
-                    sources=LANDED_SOURCES) -> IngestResult:
+                    sources=LANDED_SOURCES, replace: bool = False) -> IngestResult:
     """Land one run date: keep healthy sources, gate on validation, append, count.
 
     Unhealthy sources are dropped and their status kept in ``health``.  If a
     kept source fails validation, nothing is written and ``ValidationFailed``
-    is raised.
+    is raised.  With ``replace`` the run date's raw partitions are overwritten
+    rather than appended to, which makes a retried run land its rows once.
     """
     day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
     health = pg.source_health(day).where(F.col("source_name").isin(list(sources))).cache()
@@ -253,7 +256,7 @@ def ingest_run_date(spark: SparkSession, pages: DataFrame, raw: RawTables, run_d
     loaded = {}
     for source in healthy:
         batch = charge_batch(day, run_date) if source == "stripe" else contact_batch(day, run_date)
-        loaded[source] = append_batch(raw, source, batch, run_date, run_ts)
+        loaded[source] = append_batch(raw, source, batch, run_date, run_ts, replace=replace)
     return IngestResult(health, loaded)
 
 

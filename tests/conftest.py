@@ -15,6 +15,10 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
