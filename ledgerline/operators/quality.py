@@ -85,6 +85,27 @@ def expression_report(df: DataFrame, dataset: str, rules: Mapping[str, str]) ->
     return _unpivot(_count_failures(df, failures), dataset, "rule", names)
 
 
+def contract_report(df: DataFrame, dataset: str, not_null: Sequence[str],
+                    accepted: Mapping[str, Sequence[str]], rules: Mapping[str, str]) -> DataFrame:
+    """Not-null, accepted-value and row-rule checks of one dataset in a single pass.
+
+    Rows: (dataset, check, column_name, failing_rows, total_rows, passed), with
+    check 'not_null' or 'accepted_values' per column, or the rule name with
+    column_name NULL.
+    """
+    checks = ([("not_null", c, F.col(c).isNull()) for c in not_null]
+              + [("accepted_values", c, F.col(c).isNotNull() & ~F.col(c).isin(list(v)))
+                 for c, v in accepted.items()]
+              + [(r, None, F.coalesce(~F.expr(e), F.lit(False))) for r, e in rules.items()])
+    agg = _count_failures(df, [cond for _, _, cond in checks])
+    rows = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(col).cast("string").alias("column_name"),
+                              F.col(f"__f{i}").alias("failing_rows"))
+                     for i, (check, col, _) in enumerate(checks)])
+    return (agg.select(F.lit(dataset).alias("dataset"), "total_rows", F.inline(rows))
+            .select("dataset", "check", "column_name", "failing_rows", "total_rows",
+                    (F.col("failing_rows") == 0).alias("passed")))
+
+
 def negative_mrr_rows(mart: DataFrame) -> DataFrame:
     """Revenue rows with a negative MRR contribution; no rows means pass."""
     return (mart.where(F.col("mrr_contribution") < 0)

@@ -144,19 +144,24 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
 
 
 def replace_groups(spark: SparkSession, path: str, rows: DataFrame, group_key: str,
-                   partition_col: str, cluster_by: Sequence[str] = (), nullable_key: bool = True) -> list:
+                   partition_col: str, cluster_by: Sequence[str] = (), nullable_key: bool = True,
+                   materialized: bool = False) -> list:
     """Replace every row of the groups in ``rows`` (by ``group_key``) in the
     partitioned table at ``path``, rewriting only the partitions involved.
 
     A group may hold several rows.  A group that moved to another partition
     leaves its old one; a partition left without rows is emptied.  A missing
-    table is created.  Returns the rewritten partition values.
+    table is created.  ``rows`` is checkpointed once (unless already
+    ``materialized``), so its plan is not re-run by the steps below.
+    Returns the rewritten partition values.
     """
     target = read_folder(spark, path)
     if target is None:
         write_partitioned(rows, path, partition_col, cluster_by, mode="overwrite")
         return sorted({r[0] for r in rows.select(partition_col).distinct().collect()}, key=str)
     rows = rows.select(*target.columns)
+    if not materialized:
+        rows = cut_lineage(rows)
     keys = rows.select(F.col(group_key).alias("__key")).distinct()
 
     def matches(df: DataFrame):
@@ -183,8 +188,9 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
     partition left without rows is emptied.  Returns the rewritten partition
     values.  Rejects a batch holding a key twice.
     """
+    batch = cut_lineage(batch)
     reject_duplicate_keys(batch, key)
-    return replace_groups(spark, path, batch, key, partition_col, cluster_by)
+    return replace_groups(spark, path, batch, key, partition_col, cluster_by, materialized=True)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "_batch_id") -> None:

@@ -66,49 +66,39 @@ def assert_customer_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_test_report(spark: SparkSession, inputs: Inputs, mart: DataFrame) -> DataFrame:
-    """Every contract check and assertion as (dataset, check, column_name, failing, total, passed)."""
-    pay, con = inputs.staged_payments(), inputs.staged_contacts()
-
-    def tagged(report: DataFrame, check: str) -> DataFrame:
-        return report.select("dataset", F.lit(check).alias("check"), "column_name",
-                             "failing_rows", "total_rows", "passed")
+    """Every contract check and assertion as (dataset, check, column_name, failing, total, passed).
 
+    Each staged dataset is read by one aggregation for its not-null,
+    accepted-value and rule checks and one grouping for key uniqueness; the
+    mart by one aggregation for both assertions.
+    """
+    pay, con = inputs.staged_payments(), inputs.staged_contacts()
     schema = (quality.schema_report(spark, pay, "stage_payments", C.PAYMENT_SCHEMA)
               .unionByName(quality.schema_report(spark, con, "stage_contacts", C.CONTACT_SCHEMA))
               .select("dataset", F.lit("schema").alias("check"), "column_name",
                       F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("failing_rows"),
                       F.lit(1).cast("bigint").alias("total_rows"), "passed"))
-    exprs = (quality.expression_report(pay, "stage_payments", C.PAYMENT_RULES)
-             .unionByName(quality.expression_report(con, "stage_contacts", C.CONTACT_RULES))
-             .select("dataset", F.col("rule").alias("check"),
-                     F.lit(None).cast("string").alias("column_name"),
-                     "failing_rows", "total_rows", "passed"))
-    mart_rows = mart.agg(F.count(F.lit(1)).alias("total_rows"))
-    assertions = []
-    for check, rows in (("mrr_non_negative", quality.negative_mrr_rows(mart)),
-                        ("customer_mrr_non_negative", quality.negative_customer_mrr(mart))):
-        failing = rows.agg(F.count(F.lit(1)).alias("failing_rows"))
-        assertions.append(failing.unionByName(mart_rows, allowMissingColumns=True)
-                          .agg(F.max("failing_rows").alias("failing_rows"),
-                               F.max("total_rows").alias("total_rows"))
-                          .select(F.lit("revenue_mart").alias("dataset"), F.lit(check).alias("check"),
-                                  F.lit(None).cast("string").alias("column_name"),
-                                  "failing_rows", "total_rows",
-                                  (F.col("failing_rows") == 0).alias("passed")))
-    parts = [
-        tagged(quality.not_null_report(pay, "stage_payments", C.PAYMENT_NOT_NULL)
-               .unionByName(quality.not_null_report(con, "stage_contacts", C.CONTACT_NOT_NULL)),
-               "not_null"),
-        tagged(_unique_reports(inputs, staged_only=True), "unique"),
-        tagged(quality.accepted_values_report(pay, "stage_payments", C.PAYMENT_ACCEPTED)
-               .unionByName(quality.accepted_values_report(con, "stage_contacts", C.CONTACT_ACCEPTED)),
-               "accepted_values"),
-        exprs, *assertions, schema,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = (quality.contract_report(pay, "stage_payments", C.PAYMENT_NOT_NULL, C.PAYMENT_ACCEPTED,
+                                    C.PAYMENT_RULES)
+            .unionByName(quality.contract_report(con, "stage_contacts", C.CONTACT_NOT_NULL,
+                                                 C.CONTACT_ACCEPTED, C.CONTACT_RULES)))
+    unique = _unique_reports(inputs, staged_only=True).select(
+        "dataset", F.lit("unique").alias("check"), "column_name", "failing_rows", "total_rows", "passed")
+    per_customer = mart.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("mrr_contribution") < 0).alias("negative_rows"),
+        F.sum("mrr_contribution").alias("total_mrr"))
+    mart_agg = per_customer.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("negative_rows"), F.lit(0)).cast("bigint").alias("__f0"),
+        F.count_if(F.col("total_mrr") < 0).alias("__f1"))
+    assertions = F.array(
+        F.struct(F.lit("mrr_non_negative").alias("check"), F.col("__f0").alias("failing_rows")),
+        F.struct(F.lit("customer_mrr_non_negative").alias("check"), F.col("__f1").alias("failing_rows")))
+    asserted = mart_agg.select(F.lit("revenue_mart").alias("dataset"), "total_rows", F.inline(assertions)).select(
+        "dataset", "check", F.lit(None).cast("string").alias("column_name"), "failing_rows", "total_rows",
+        (F.col("failing_rows") == 0).alias("passed"))
+    return rows.unionByName(unique).unionByName(asserted).unionByName(schema)
 
 
 def contract_tests(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
