@@ -39,8 +39,10 @@ def read_revenue_table(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class BuildReport:
+    """Outcome of a build: status, the first offending rows (for the message) and their count."""
     status: str
     offending: list
+    offending_count: int
 
 
 def build_revenue_table(spark: SparkSession, charges: DataFrame, contacts: DataFrame,
@@ -51,12 +53,15 @@ def build_revenue_table(spark: SparkSession, charges: DataFrame, contacts: DataF
     written table stays in place.
     """
     write_revenue_table(mart_from(charges, contacts), path)
-    offending = quality.negative_mrr_rows(read_revenue_table(spark, path)).limit(50).collect()
-    if offending:
-        ids = ", ".join(str(r["payment_id"]) for r in offending)
-        log.error("revenue table build failed: negative MRR for payments %s", ids)
-        return BuildReport("failed", offending)
-    return BuildReport("succeeded", [])
+    bad = quality.negative_mrr_rows(read_revenue_table(spark, path))
+    named = bad.limit(50).collect()
+    if named:
+        total = bad.count()
+        ids = ", ".join(str(r["payment_id"]) for r in named)
+        more = f" and {total - len(named)} more" if total > len(named) else ""
+        log.error("revenue table build failed: negative MRR for payments %s%s", ids, more)
+        return BuildReport("failed", named, total)
+    return BuildReport("succeeded", [], 0)
 
 
 def high_water_mark(table: DataFrame):

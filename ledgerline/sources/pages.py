@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.specs import SPECS, SourceSpec
+from ledgerline.sources.specs import SPECS, SourceSpec, normalize_charges
 
 PAGE_KEYS = ("page_id", "source_name", "run_date", "extract_id", "request_cursor", "fetched_at")
 
@@ -129,8 +129,6 @@ def source_health(pages: DataFrame, specs: Mapping[str, SourceSpec] = SPECS) ->
 
 def bad_charge_counts(parsed: DataFrame) -> DataFrame:
     """Charge records of counted pages that break a loader rule, per run date."""
-    from ledgerline.sources.specs import normalize_charges
-
     counted = counted_pages(parsed.where(F.col("source_name") == "stripe"))
     records = counted.select("page_id", "run_date", "source_name",
                              F.posexplode("records").alias("record_index", "record"))

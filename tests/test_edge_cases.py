@@ -1,4 +1,4 @@
-"""Hand-built cases: the reference's unit cases and the edge cases of each operator.
+"""Hand-built cases: validator and connector cases and the edge cases of each operator.
 
 All records, pages and contacts below are made up for the tests.
 """
