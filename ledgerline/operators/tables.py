@@ -105,7 +105,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
-                      cluster_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+                      cluster_by: Sequence[str] = (), mode: str = "overwrite",
+                      dynamic: bool = False) -> None:
     """Write one folder per ``partition_col`` value, rows sorted by ``cluster_by`` inside.
 
     Rows are shuffled by the partition value so each folder gets few files,
@@ -113,9 +114,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     ``cluster_by`` predicates.  A hot date is split across several tasks by
     the adaptive planner's partition coalescing/splitting, not by salting.
     """
-    (df.repartition(partition_col)
-     .sortWithinPartitions(partition_col, *cluster_by)
-     .write.mode(mode).partitionBy(partition_col).parquet(path))
+    writer = (df.repartition(partition_col)
+              .sortWithinPartitions(partition_col, *cluster_by)
+              .write.mode(mode).partitionBy(partition_col))
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
@@ -126,13 +130,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
     nothing else).  Partitions left without rows are overwritten empty, so
     they no longer contribute rows; others are untouched.
     """
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(setting, "static")
-    spark.conf.set(setting, "dynamic")
-    try:
-        write_partitioned(rows, path, partition_col, cluster_by, mode="overwrite")
-    finally:
-        spark.conf.set(setting, previous)
+    write_partitioned(rows, path, partition_col, cluster_by, mode="overwrite", dynamic=True)
     if not affected:
         return
     present = {r[0] for r in rows.select(partition_col).distinct().collect()}
@@ -193,27 +191,41 @@ def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
     return replace_groups(spark, path, batch, key, partition_col, cluster_by, materialized=True)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "_batch_id") -> None:
+def key_bucket(key: str, buckets: int):
+    """Stable hash bucket of a key column (NULL keys share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "_batch_id",
+                key: str | None = None, buckets: int = 0) -> None:
     """Write one micro-batch's rows as partition ``column=batch_id`` of ``path``.
 
-    Replaying the batch overwrites the same partition, so the rows land once.
+    With ``key`` and ``buckets`` the rows are also partitioned by a hash bucket
+    of the key (``_bucket=b/_batch_id=n``), so readers of a few keys list only
+    their buckets.  Replaying the batch overwrites the same partitions, so the
+    rows land once.
     """
-    spark = df.sparkSession
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(setting, "static")
-    spark.conf.set(setting, "dynamic")
-    try:
-        df.withColumn(column, F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .partitionBy(column).parquet(path)
-    finally:
-        spark.conf.set(setting, previous)
+    out = df.withColumn(column, F.lit(batch_id).cast("long"))
+    parts = [column]
+    if key is not None and buckets:
+        out = out.withColumn("_bucket", key_bucket(key, buckets))
+        parts = ["_bucket", column]
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 column: str = "_batch_id") -> DataFrame:
-    """All micro-batch rows written by ``write_batch``, without the batch column."""
-    full = T.StructType(schema.fields + [T.StructField(column, T.LongType())])
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, column: str = "_batch_id",
+                 buckets: list | None = None) -> DataFrame:
+    """Micro-batch rows written by ``write_batch``, without the batch columns.
+
+    ``buckets`` restricts the read to those key buckets (partition pruning).
+    """
+    fields = list(schema.fields)
+    if buckets is not None:
+        fields.append(T.StructField("_bucket", T.IntegerType()))
+    full = T.StructType(fields + [T.StructField(column, T.LongType())])
     df = read_folder(spark, path, full)
     if df is None:
         return spark.createDataFrame([], schema)
+    if buckets is not None:
+        df = df.where(F.col("_bucket").isin(list(buckets))).drop("_bucket")
     return df.drop(column)

@@ -13,10 +13,11 @@ BUCKETS = 64
 BUCKET = "_customer_bucket"
 
 
-def customer_bucket(col: str = "customer_id"):
-    """Stable hash bucket of a customer; the history table is partitioned by it so
-    replacing a few customers rewrites only their buckets."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def customer_bucket(col: str = "customer_id", buckets: int = BUCKETS):
+    """Stable hash bucket of a customer; the history table and the stored raw rows
+    are partitioned by it, so a batch touching a few customers reads and rewrites
+    only their buckets."""
+    return tbl.key_bucket(col, buckets)
 
 
 class HistoryRefresh:
@@ -27,19 +28,22 @@ class HistoryRefresh:
     of that customer's rows seen so far and replaces their old rows.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, built_at):
+    def __init__(self, spark: SparkSession, state_dir: str, built_at, buckets: int = BUCKETS):
         self.spark = spark
         self.raw_path = f"{state_dir}/raw_contacts"
         self.table_path = f"{state_dir}/customer_history"
         self.built_at = built_at
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tbl.write_batch(batch, self.raw_path, batch_id)
-        ids = batch.select("customer_id").distinct()
-        raw = tbl.read_batches(self.spark, self.raw_path, CONTACT_LOADS_SCHEMA)
-        touched = raw.join(ids, "customer_id", "left_semi")
+        tbl.write_batch(batch, self.raw_path, batch_id, key="customer_id", buckets=self.buckets)
+        ids = batch.select("customer_id", customer_bucket(buckets=self.buckets).alias("b")).distinct()
+        touched_buckets = [r[0] for r in ids.select("b").distinct().collect()]
+        raw = tbl.read_batches(self.spark, self.raw_path, CONTACT_LOADS_SCHEMA, buckets=touched_buckets)
+        touched = raw.join(ids.select("customer_id"), "customer_id", "left_semi")
         rows = history.scd2_history(staging.clean_contacts(touched), self.built_at)
-        tbl.replace_groups(self.spark, self.table_path, rows.withColumn(BUCKET, customer_bucket()),
+        tbl.replace_groups(self.spark, self.table_path,
+                           rows.withColumn(BUCKET, customer_bucket(buckets=self.buckets)),
                            "customer_id", BUCKET, nullable_key=False)
 
     def table(self) -> DataFrame:
@@ -47,9 +51,10 @@ class HistoryRefresh:
 
 
 def contact_history_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
-                           built_at, max_files_per_trigger: int | None = None) -> DataFrame:
+                           built_at, max_files_per_trigger: int | None = None,
+                           buckets: int = BUCKETS) -> DataFrame:
     """Process every raw contact file landed so far and return the stored history."""
-    step = HistoryRefresh(spark, state_dir, built_at)
+    step = HistoryRefresh(spark, state_dir, built_at, buckets)
     query = (file_stream(spark, landing, CONTACT_LOADS_SCHEMA, max_files_per_trigger)
              .writeStream.foreachBatch(step)
              .option("checkpointLocation", checkpoint)

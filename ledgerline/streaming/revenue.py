@@ -27,26 +27,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class RevenueRefresh:
     """``foreachBatch`` step keeping a revenue table current from raw charge loads.
 
-    Per micro-batch: the new raw rows are stored under the batch id (a replay
-    overwrites them), every payment in the batch is re-staged from all raw rows
-    seen so far, derived as revenue rows and merged by revenue_key into only
-    the payment_date partitions involved.  An older version arriving late
-    cannot replace a newer one, because staging picks the latest load.
+    Per micro-batch: the new raw rows are stored under the batch id, bucketed
+    by a hash of payment_id (a replay overwrites them); every payment in the
+    batch is re-staged from all raw rows seen so far, read from its bucket
+    only, derived as revenue rows and merged by revenue_key into only the
+    payment_date partitions involved.  An older version arriving late cannot
+    replace a newer one, because staging picks the latest load.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, contacts: DataFrame):
+    def __init__(self, spark: SparkSession, state_dir: str, contacts: DataFrame, buckets: int = 256):
         self.spark = spark
         self.raw_path = f"{state_dir}/raw_charges"
         self.table_path = f"{state_dir}/revenue_mart"
         self.contacts = contacts
-
-    def raw_history(self) -> DataFrame:
-        return tbl.read_batches(self.spark, self.raw_path, CHARGE_LOADS_SCHEMA)
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tbl.write_batch(batch, self.raw_path, batch_id)
-        ids = batch.select("payment_id").distinct()
-        raw = self.raw_history()
+        tbl.write_batch(batch, self.raw_path, batch_id, key="payment_id", buckets=self.buckets)
+        ids = batch.select("payment_id", tbl.key_bucket("payment_id", self.buckets).alias("b")).distinct()
+        touched_buckets = [r[0] for r in ids.select("b").distinct().collect()]
+        raw = tbl.read_batches(self.spark, self.raw_path, CHARGE_LOADS_SCHEMA, buckets=touched_buckets)
         touched = raw.join(ids, raw["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi")
         rows = marts.revenue_mart(staging.stage_payments(touched), staging.stage_contacts(self.contacts))
         tbl.merge_into_table(self.spark, self.table_path, rows, "revenue_key", PARTITION, CLUSTER)
@@ -56,9 +56,10 @@ class RevenueRefresh:
 
 
 def refresh_revenue_stream(spark: SparkSession, landing: str, contacts: DataFrame, state_dir: str,
-                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                           checkpoint: str, max_files_per_trigger: int | None = None,
+                           buckets: int = 256) -> DataFrame:
     """Process every raw charge file landed so far and return the revenue table."""
-    step = RevenueRefresh(spark, state_dir, contacts)
+    step = RevenueRefresh(spark, state_dir, contacts, buckets)
     query = (file_stream(spark, landing, CHARGE_LOADS_SCHEMA, max_files_per_trigger)
              .writeStream.foreachBatch(step)
              .option("checkpointLocation", checkpoint)
