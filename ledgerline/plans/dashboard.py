@@ -19,6 +19,15 @@ def daily_revenue(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return _daily(spark, data_dir, as_of).orderBy(F.col("payment_date").desc())
 
 
+def daily_revenue_from_table(spark: SparkSession, table_path: str, as_of=AS_OF) -> DataFrame:
+    """Daily revenue read from a maintained revenue table (see ``revenue_tables``).
+
+    The table is partitioned by payment_date, so the window's date filter
+    prunes partitions and only the last ``TRAILING_DAYS`` days are read.
+    """
+    return metrics.daily_revenue(spark.read.parquet(table_path), as_of).orderBy(F.col("payment_date").desc())
+
+
 def net_revenue_30d(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Net revenue of the trailing window, all currencies added."""
     return metrics.net_revenue_total(_daily(spark, data_dir, as_of))
