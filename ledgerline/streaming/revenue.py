@@ -96,27 +96,32 @@ DELTA_SCHEMA = T.StructType([
 ])
 
 
-def _missing(v) -> bool:
-    return v is None or (not isinstance(v, (str, bytes)) and pd.isna(v))
-
-
 def _plain(v):
-    """A pandas/numpy scalar as the Python value Spark stores in state."""
-    if _missing(v):
+    """A pandas/numpy scalar as the Python value Spark stores in state (NaN/NaT as None)."""
+    if v is None:
         return None
-    if hasattr(v, "item") and not isinstance(v, pd.Timestamp):
-        return v.item()
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        return None if pd.isna(v) else v.to_pydatetime()
+    if isinstance(v, float) and v != v:
+        return None
+    if v is pd.NaT:
+        return None
+    if hasattr(v, "item"):
+        return v.item()
     return v
 
 
-def latest_version(rows: pd.DataFrame) -> tuple:
+_ORDER_INDEX = [STATE_COLUMNS.index(c) for c in VERSION_ORDER]
+
+
+def _version_key(row: tuple) -> tuple:
+    """Sort key of a version: each ordering column in turn, NULLs lowest."""
+    return tuple((row[i] is not None, row[i]) for i in _ORDER_INDEX)
+
+
+def latest_version(rows: list[tuple]) -> tuple:
     """The version staging keeps among ``rows`` (greatest under VERSION_ORDER)."""
-    ordered = rows.astype(object).sort_values(VERSION_ORDER, ascending=False, na_position="last",
-                                              kind="stable")
-    top = ordered.iloc[0]
-    return tuple(_plain(top[c]) for c in STATE_COLUMNS)
+    return max(rows, key=_version_key)
 
 
 def contribution(version: tuple | None, sign: int) -> dict | None:
@@ -147,13 +152,13 @@ def version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     The old contribution is retracted and the new one added only when the
     latest version changed, so downstream sums always count each payment once.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    old = state.get if state.exists else None
+    rows = [tuple(_plain(v) for v in rec)
+            for pdf in batches for rec in zip(*(pdf[c].tolist() for c in STATE_COLUMNS))]
+    old = tuple(state.get) if state.exists else None
     if old is not None:
-        rows = pd.concat([rows.astype(object), pd.DataFrame([list(old)], columns=STATE_COLUMNS)],
-                         ignore_index=True)
+        rows.append(old)
     new = latest_version(rows)
-    if old is not None and tuple(old) == new:
+    if old is not None and old == new:
         return
     state.update(new)
     deltas = [d for d in (contribution(old, -1), contribution(new, 1)) if d is not None]
