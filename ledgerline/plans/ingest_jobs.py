@@ -76,7 +76,9 @@ def ingest_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_custom_source(spark: SparkSession, data_dir: str, source: str = "shopify") -> DataFrame:
     """Any spec'd source read through the generic page job; the shop orders by default."""
-    return pg.counted_records(_pages(spark, data_dir), source).drop("extract_id")
+    rows = pg.counted_records(_pages(spark, data_dir), source).drop("extract_id")
+    keys = ["page_id", "record_index", "run_date"]
+    return rows.select(*keys, *[c for c in rows.columns if c not in keys])
 
 
 def quarantine_bad_charges(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
