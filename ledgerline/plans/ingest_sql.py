@@ -139,7 +139,7 @@ QUARANTINE_BAD_CHARGES_SQL = with_ctes(
 
 SCAN_CUSTOM_SOURCE_SQL = with_ctes(
     *PAGE_CTES, _records("order_records", "shopify", "counted"), _orders_norm("orders_norm", "order_records"),
-    """SELECT page_id, run_date, record_index, order_id, total_price, currency, financial_status, email,
+    """SELECT page_id, record_index, run_date, order_id, total_price, currency, financial_status, email,
        customer_id, created_at FROM orders_norm""")
 
 EXTRACT_STATUS_CTES = (
