@@ -49,3 +49,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/ledgerline/{purpose}/{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, executor_cores: int,
+                   target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``executor_cores`` cores.
+
+    The initial shuffle width gives about ``target_partition_bytes`` per task
+    (and at least three tasks per core); adaptive execution then coalesces
+    small partitions, splits skewed ones (a single customer can hold a large
+    share of the payments) and turns joins into broadcasts only when the
+    measured build side is small.
+    """
+    partitions = max(3 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.parquet.filterPushdown": "true",
+    }

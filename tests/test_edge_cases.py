@@ -334,3 +334,13 @@ def test_incremental_slice_is_strict_and_empty_target_admits_all(spark):
     df = spark.createDataFrame([(dt.date(2024, 8, 31),), (dt.date(2024, 9, 1),)], "_partition_date date")
     assert [r[0] for r in incremental_rows(df, dt.date(2024, 8, 31)).collect()] == [dt.date(2024, 9, 1)]
     assert incremental_rows(df, None).count() == 2
+
+
+def test_scale_settings_grow_with_input():
+    from ledgerline.session import scale_settings
+
+    small = scale_settings(1 << 30, 8)
+    big = scale_settings(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
