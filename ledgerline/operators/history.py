@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import surrogate_key
+from ledgerline.operators import sequence
 from ledgerline.operators.dedup import greatest_first, latest_per_key
 from ledgerline.operators.marts import DIMENSION_COLUMNS, with_attribute_hash
 from ledgerline.operators.staging import CONTACT_COLUMNS, CONTACT_ORDER, _tie_break, clean_contacts
@@ -21,6 +22,7 @@ VERSION_VALUES = ("email", "first_name", "last_name", "company", "lifecycle_stag
                   "created_at")
 
 _T = "__t"
+_DAY = "__day"
 
 
 def _contact_rank_struct() -> Column:
@@ -30,7 +32,18 @@ def _contact_rank_struct() -> Column:
     return F.struct(*[F.col(c) for c in fields])
 
 
-def scd2_history(cleaned: DataFrame, built_at) -> DataFrame:
+# Rows of one customer above which its history is sequenced per day instead of in
+# one task (about a gigabyte of contact rows).
+HOT_CUSTOMER_ROWS = 1_000_000
+
+
+def has_hot_key(df: DataFrame, key: str, limit: int) -> bool:
+    """Whether some key holds more than ``limit`` rows (one pre-aggregated pass)."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return bool(counts.where(F.col("__n") > limit).limit(1).collect())
+
+
+def scd2_history(cleaned: DataFrame, built_at, spread_by_day: bool | None = None) -> DataFrame:
     """Type-2 history from cleaned contact rows (all loads).
 
     Rows are placed at ``t = coalesce(updated_at, created_at)`` (rows without a
@@ -38,11 +51,34 @@ def scd2_history(cleaned: DataFrame, built_at) -> DataFrame:
     rule.  A version starts at each change of the tracked-attribute hash;
     ``valid_to`` is the next version's start, and the open version is current.
     A -> B -> A gives three versions.
+
+    Each customer's rows are normally sequenced in one task.  When a customer
+    holds more than ``HOT_CUSTOMER_ROWS`` rows (or ``spread_by_day`` is true),
+    sequencing runs per (customer, day of t) with carries between days
+    (``operators.sequence``), so that customer is spread over many tasks.
     """
     rows = with_attribute_hash(
         cleaned.withColumn(_T, F.coalesce("updated_at", "created_at")).where(F.col(_T).isNotNull()))
-    tie = greatest_first(_tie_break("customer_id", CONTACT_ORDER, CONTACT_COLUMNS))
-    w = Window.partitionBy("customer_id").orderBy(F.col(_T).asc(), *tie)
+    if spread_by_day is None:
+        spread_by_day = has_hot_key(rows, "customer_id", HOT_CUSTOMER_ROWS)
+    versions = _versions_by_day(rows) if spread_by_day else _versions_by_customer(rows)
+    return (versions
+            .withColumns({
+                "customer_surrogate_key": surrogate_key(
+                    "customer_id", "attributes_hash", F.col("valid_from").cast("string")),
+                "is_current": F.col("valid_to").isNull(),
+                "built_at": F.lit(built_at).cast("timestamp"),
+            })
+            .select(*DIMENSION_COLUMNS))
+
+
+def _tie_order():
+    return greatest_first(_tie_break("customer_id", CONTACT_ORDER, CONTACT_COLUMNS))
+
+
+def _versions_by_customer(rows: DataFrame) -> DataFrame:
+    """Versions with one window partition per customer (one shuffle in total)."""
+    w = Window.partitionBy("customer_id").orderBy(F.col(_T).asc(), *_tie_order())
     # The best row at each instant comes first among its peers.
     kept = (rows.withColumn("__prev_t", F.lag(_T).over(w))
             .where(~F.col("__prev_t").eqNullSafe(F.col(_T))))
@@ -56,14 +92,25 @@ def scd2_history(cleaned: DataFrame, built_at) -> DataFrame:
         F.max_by(F.struct(*VERSION_VALUES), F.col(_T)).alias("__last"))
     by_start = Window.partitionBy("customer_id").orderBy("valid_from")
     closed = versions.withColumn("valid_to", F.lead("valid_from").over(by_start))
-    return (closed.select("customer_id", "valid_from", "valid_to", "__last.*")
-            .withColumns({
-                "customer_surrogate_key": surrogate_key(
-                    "customer_id", "attributes_hash", F.col("valid_from").cast("string")),
-                "is_current": F.col("valid_to").isNull(),
-                "built_at": F.lit(built_at).cast("timestamp"),
-            })
-            .select(*DIMENSION_COLUMNS))
+    return closed.select("customer_id", "valid_from", "valid_to", "__last.*")
+
+
+def _versions_by_day(rows: DataFrame) -> DataFrame:
+    """Versions sequenced per (customer, day) with carries between days."""
+    rows = rows.withColumn(_DAY, F.to_date(_T))
+    w = Window.partitionBy("customer_id", _DAY).orderBy(F.col(_T).asc(), *_tie_order())
+    # Rows of one instant share a day; the best of them comes first.
+    kept = (rows.withColumn("__prev_t", F.lag(_T).over(w))
+            .where(~F.col("__prev_t").eqNullSafe(F.col(_T))).drop("__prev_t"))
+    with_prev = sequence.previous_value(kept, "customer_id", _T, _DAY, "attributes_hash", "__prev_hash")
+    starts = with_prev.withColumn(
+        "__start", F.col("__prev_hash").isNull() | (F.col("__prev_hash") != F.col("attributes_hash")))
+    placed = sequence.last_marked(starts, "customer_id", _T, _DAY, "__start", _T, "valid_from")
+    versions = (placed.groupBy("customer_id", "valid_from")
+                .agg(F.max_by(F.struct(*VERSION_VALUES), F.col(_T)).alias("__last"))
+                .withColumn(_DAY, F.to_date("valid_from")))
+    closed = sequence.next_value(versions, "customer_id", "valid_from", _DAY, "valid_from", "valid_to")
+    return closed.select("customer_id", "valid_from", "valid_to", "__last.*")
 
 
 def close_missing(history: DataFrame, snapshot_ids: DataFrame, closed_at) -> DataFrame:
@@ -81,13 +128,29 @@ def close_missing(history: DataFrame, snapshot_ids: DataFrame, closed_at) -> Dat
     }).select(*DIMENSION_COLUMNS)
 
 
-def stage_transitions(history: DataFrame) -> DataFrame:
-    """Moves between consecutive versions whose lifecycle stage differs (NULL is a stage)."""
-    w = Window.partitionBy("customer_id").orderBy("valid_from")
-    prev = F.lag("lifecycle_stage").over(w)
-    pairs = (history.select("customer_id", "lifecycle_stage",
-                            prev.alias("from_stage"), F.row_number().over(w).alias("__n"))
-             .where((F.col("__n") > 1) & ~F.col("from_stage").eqNullSafe(F.col("lifecycle_stage"))))
+def stage_transitions(history: DataFrame, spread_by_day: bool | None = None) -> DataFrame:
+    """Moves between consecutive versions whose lifecycle stage differs (NULL is a stage).
+
+    Like ``scd2_history``, a customer with more than ``HOT_CUSTOMER_ROWS``
+    versions is sequenced per day with carries instead of in one task.
+    """
+    versions = history.select("customer_id", "valid_from", "lifecycle_stage")
+    if spread_by_day is None:
+        spread_by_day = has_hot_key(versions, "customer_id", HOT_CUSTOMER_ROWS)
+    if spread_by_day:
+        by_day = versions.withColumns({_DAY: F.to_date("valid_from"), "__has": F.lit(True)})
+        with_prev = sequence.previous_value(by_day, "customer_id", "valid_from", _DAY, "lifecycle_stage",
+                                            "from_stage")
+        with_prev = sequence.previous_value(with_prev, "customer_id", "valid_from", _DAY, "__has",
+                                            "__has_prev")
+        pairs = with_prev.where(F.col("__has_prev").isNotNull()
+                                & ~F.col("from_stage").eqNullSafe(F.col("lifecycle_stage")))
+    else:
+        w = Window.partitionBy("customer_id").orderBy("valid_from")
+        pairs = (versions.select("customer_id", "lifecycle_stage",
+                                 F.lag("lifecycle_stage").over(w).alias("from_stage"),
+                                 F.row_number().over(w).alias("__n"))
+                 .where((F.col("__n") > 1) & ~F.col("from_stage").eqNullSafe(F.col("lifecycle_stage"))))
     return (pairs.groupBy("from_stage", F.col("lifecycle_stage").alias("to_stage"))
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("customer_id").alias("customers")))
@@ -163,6 +226,6 @@ def dimension_over_runs(cleaned: DataFrame, first_run, last_run, build_hour: int
     return merged.select(*DIMENSION_COLUMNS)
 
 
-def contact_history(contacts: DataFrame, built_at) -> DataFrame:
+def contact_history(contacts: DataFrame, built_at, spread_by_day: bool | None = None) -> DataFrame:
     """scd2_history over raw contact rows."""
-    return scd2_history(clean_contacts(contacts), built_at)
+    return scd2_history(clean_contacts(contacts), built_at, spread_by_day)

@@ -19,6 +19,7 @@ from ledgerline.plans.revenue_tables import incremental_rows
 from ledgerline.sources import pages as pg
 from ledgerline.sources import specs
 from ledgerline.sources.tables import CHARGE_LOADS_SCHEMA, CONTACT_LOADS_SCHEMA, LANDED_PAGES_SCHEMA
+from tests.compare import spark_rows
 
 RUN = dt.date(2024, 10, 3)
 FETCHED = dt.datetime(2024, 10, 4, 6, 0)
@@ -308,8 +309,9 @@ def _aba(spark):
                              ("c1", "lead", "2024-07-03T00:00:00Z", dt.datetime(2024, 7, 3, 6))])
 
 
-def test_a_b_a_gives_three_versions_one_current(spark):
-    hist = history.contact_history(_aba(spark), "2024-10-01 06:00:00").orderBy("valid_from").collect()
+@pytest.mark.parametrize("spread", [False, True])
+def test_a_b_a_gives_three_versions_one_current(spark, spread):
+    hist = history.contact_history(_aba(spark), "2024-10-01 06:00:00", spread).orderBy("valid_from").collect()
     assert [(r.lifecycle_stage, r.is_current) for r in hist] == [("lead", False), ("customer", False), ("lead", True)]
     assert hist[0].valid_to == hist[1].valid_from and hist[1].valid_to == hist[2].valid_from
 
@@ -344,3 +346,49 @@ def test_scale_settings_grow_with_input():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+@pytest.mark.parametrize("spread", [False, True])
+def test_history_over_many_days_matches_sequential_scan(spark, spread):
+    import random
+
+    rng = random.Random(7)
+    start = dt.datetime(2024, 7, 1)
+    rows = []
+    for cid in ("hot", "c2", "c3"):
+        n = 400 if cid == "hot" else 25
+        for _ in range(n):
+            at = start + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 30))
+            rows.append((cid, rng.choice(["lead", "customer", "opportunity"]),
+                         at.strftime("%Y-%m-%dT%H:%M:%SZ"), at + dt.timedelta(hours=30)))
+    raw = _contacts(spark, rows)
+    got = sorted((r.customer_id, r.valid_from, r.valid_to, r.lifecycle_stage)
+                 for r in history.contact_history(raw, "2024-10-01 06:00:00", spread).collect())
+    expected = []
+    for cid in ("hot", "c2", "c3"):
+        # Same instant: the later load wins, as staging's tie rule says.
+        best = {}
+        for c, stage, text, loaded in rows:
+            t = dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
+            if c == cid and (t not in best or (loaded, stage) > best[t]):
+                best[t] = (loaded, stage)
+        versions, prev = [], object()
+        for t in sorted(best):
+            if best[t][1] != prev:
+                versions.append([t, best[t][1]])
+                prev = best[t][1]
+        for i, (t, stage) in enumerate(versions):
+            nxt = versions[i + 1][0] if i + 1 < len(versions) else None
+            expected.append((cid, t, nxt, stage))
+    assert got == sorted(expected)
+
+
+def test_spread_history_and_transitions_equal_the_per_customer_plan(spark, sf_dir):
+    from ledgerline.sources.tables import contact_loads
+
+    raw = contact_loads(spark, sf_dir)
+    plain = history.contact_history(raw, "2024-10-01 06:00:00", False)
+    spread = history.contact_history(raw, "2024-10-01 06:00:00", True)
+    assert spark_rows(plain) == spark_rows(spread)
+    assert spark_rows(history.stage_transitions(plain, False)) == \
+        spark_rows(history.stage_transitions(plain, True))
