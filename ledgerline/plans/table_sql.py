@@ -6,7 +6,7 @@ full mart, a mart over a slice of the loads, or a key merge of two marts.
 
 from __future__ import annotations
 
-from ledgerline.plans.params import INCREMENTAL_SPLIT, MERGE_BATCH_FROM, RESTATEMENT_SPLIT
+from ledgerline.plans.params import INCREMENTAL_SPLIT, MERGE_BATCH_FROM
 from ledgerline.plans.reference_sql import (CLEAN_CONTACTS_CTE, CLEAN_PAYMENTS_CTE, MART_CTES,
                                             REVENUE_MART_CTE, STAGE_CONTACTS_CTE, STAGE_PAYMENTS_CTE,
                                             with_ctes)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import history, marts, staging, tables as tbl
 from ledgerline.sources.tables import CONTACT_LOADS_SCHEMA

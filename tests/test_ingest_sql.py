@@ -7,7 +7,7 @@ import json
 import pytest
 
 from ledgerline.plans import ingest_jobs, ingest_sql as S
-from tests.compare import assert_same, normalized, spark_rows
+from tests.compare import assert_same, normalized
 
 CASES = [
     (ingest_jobs.normalize_charges, S.NORMALIZE_CHARGES_SQL),
