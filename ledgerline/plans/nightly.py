@@ -51,7 +51,9 @@ def nightly_run(spark: SparkSession, data_dir: str, run_date=INGEST_RUN_DATE,
     """Run the five stages for one run date; a failed stage skips the later ones.
 
     Returns one row per stage: status and a row count (records extracted,
-    failing batches, rows loaded, revenue rows built, failing checks).
+    failing batches, rows loaded, revenue rows built, failing checks).  The
+    success or failure notice, with the rows loaded per source, is logged and
+    written to ``{work_dir}/notice`` for the alerting step to send.
     """
     inputs = Inputs(spark, data_dir)
     root = work_dir or new_run_dir(spark, "nightly")
@@ -107,5 +109,10 @@ def nightly_run(spark: SparkSession, data_dir: str, run_date=INGEST_RUN_DATE,
             rows, failed = None, True
         results.append((stage, position, "failed" if failed else "succeeded", rows))
         stopped = failed
-    log.info(notice(results, loaded))
+    message = notice(results, loaded)
+    failed = any(st == "failed" for _, _, st, _ in results)
+    (log.error if failed else log.info)(message)
+    (spark.createDataFrame([(str(run_date), "failed" if failed else "succeeded", message)],
+                           "run_date string, status string, message string")
+     .write.mode("overwrite").parquet(f"{root}/notice"))
     return spark.createDataFrame(results, "stage string, position int, status string, rows bigint")

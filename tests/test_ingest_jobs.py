@@ -45,6 +45,9 @@ def test_nightly_run_stages(spark, sf_dir, tmp_path):
     assert out["load"] == (3, "succeeded", loaded)
     assert out["transform"][:2] == (4, "succeeded") and out["transform"][2] > 0
     assert out["test"][0] == 5 and out["test"][1] == ("failed" if out["test"][2] else "succeeded")
+    note = spark.read.parquet(str(tmp_path / "run" / "notice")).first()
+    assert note.status == ("failed" if out["test"][2] else "succeeded")
+    assert f"total {loaded:,}" in note.message and "stripe" in note.message
 
 
 def test_scan_contact_pages_keeps_exactly_the_requested_properties(spark, sf_dir):
