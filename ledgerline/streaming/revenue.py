@@ -152,13 +152,16 @@ def version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     The old contribution is retracted and the new one added only when the
     latest version changed, so downstream sums always count each payment once.
     """
-    rows = [tuple(_plain(v) for v in rec)
-            for pdf in batches for rec in zip(*(pdf[c].tolist() for c in STATE_COLUMNS))]
     old = tuple(state.get) if state.exists else None
-    if old is not None:
-        rows.append(old)
-    new = latest_version(rows)
-    if old is not None and old == new:
+    new = old
+    # Chunks arrive as Arrow batches; folding them keeps memory bounded even for
+    # a key with many rows (all NULL payment ids are one payment).
+    for pdf in batches:
+        rows = [tuple(_plain(v) for v in rec) for rec in zip(*(pdf[c].tolist() for c in STATE_COLUMNS))]
+        if new is not None:
+            rows.append(new)
+        new = latest_version(rows)
+    if new is None or new == old:
         return
     state.update(new)
     deltas = [d for d in (contribution(old, -1), contribution(new, 1)) if d is not None]
