@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.channels import REPORTING_CHANNELS
+
 FUNNEL_RANK = {"subscriber": 1, "lead": 2, "marketingqualifiedlead": 3, "salesqualifiedlead": 4,
                "opportunity": 5, "customer": 6}
 
@@ -151,20 +153,31 @@ def conversion_propensity(history: DataFrame, current: DataFrame, payments: Data
                       F.coalesce(F.col("became_customer_at") > F.col("valid_from"), F.lit(False))
                       .cast("int").alias("converted")))
     cohort_keys = ["lifecycle_stage", "acquisition_channel", "has_paid"]
-    cohorts = visits.groupBy(*cohort_keys).agg(F.count(F.lit(1)).alias("observations"),
-                                               F.sum("converted").alias("conversions"))
-    base = visits.agg(F.avg("converted")).first()[0] or 0.0
-    rates = cohorts.withColumn("propensity", (F.col("conversions") + F.lit(smoothing * base))
-                               / (F.col("observations") + F.lit(smoothing)))
+    observed = visits.groupBy(*cohort_keys).agg(F.count(F.lit(1)).alias("observations"),
+                                                 F.sum("converted").alias("conversions"))
+    # Every open contact falls in one of 5 funnel stages x 7 reporting channels x
+    # 2 payment flags: 70 cohorts whatever the data size, so the grid and its rates
+    # are small and safe to broadcast.
+    spark = visits.sparkSession
+    grid = spark.createDataFrame(
+        [(stage, channel, paid) for stage, rank in FUNNEL_RANK.items() if rank < FUNNEL_RANK["customer"]
+         for channel in REPORTING_CHANNELS for paid in (False, True)],
+        "lifecycle_stage string, acquisition_channel string, has_paid boolean")
+    everything = Window.partitionBy()
+    rates = (grid.join(observed, cohort_keys, "left")
+             .withColumns({"observations": F.coalesce("observations", F.lit(0)).cast("bigint"),
+                           "conversions": F.coalesce("conversions", F.lit(0)).cast("bigint")})
+             .withColumn("__base", F.coalesce(F.sum("conversions").over(everything)
+                                              / F.sum("observations").over(everything), F.lit(0.0)))
+             .withColumn("propensity", (F.col("conversions") + smoothing * F.col("__base"))
+                         / (F.col("observations") + F.lit(smoothing))))
     open_contacts = (current.where(_rank("lifecycle_stage") < FUNNEL_RANK["customer"])
                      .join(payers, "customer_id", "left")
                      .select("customer_id", "lifecycle_stage", "acquisition_channel", "lead_status",
                              F.col("first_paid_at").isNotNull().alias("has_paid")))
-    # At most 5 funnel stages x 7 reporting channels x 2 payment flags = 70 cohort
-    # rows whatever the data size, so broadcasting them is safe.
     keyed = [open_contacts[k].eqNullSafe(rates[k]) for k in cohort_keys]
     return open_contacts.join(F.broadcast(rates), keyed, "left").select(
         open_contacts["customer_id"], open_contacts["lifecycle_stage"],
         open_contacts["acquisition_channel"], open_contacts["lead_status"], open_contacts["has_paid"],
         F.coalesce(rates["observations"], F.lit(0)).cast("bigint").alias("cohort_size"),
-        F.round(F.coalesce(rates["propensity"], F.lit(base)), 4).alias("propensity"))
+        F.round("propensity", 4).alias("propensity"))
