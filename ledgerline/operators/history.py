@@ -60,7 +60,8 @@ def scd2_history(cleaned: DataFrame, built_at, spread_by_day: bool | None = None
     rows = with_attribute_hash(
         cleaned.withColumn(_T, F.coalesce("updated_at", "created_at")).where(F.col(_T).isNotNull()))
     if spread_by_day is None:
-        spread_by_day = has_hot_key(rows, "customer_id", HOT_CUSTOMER_ROWS)
+        # Counting raw rows per customer reads one column and bounds the kept rows.
+        spread_by_day = has_hot_key(cleaned.select("customer_id"), "customer_id", HOT_CUSTOMER_ROWS)
     versions = _versions_by_day(rows) if spread_by_day else _versions_by_customer(rows)
     return (versions
             .withColumns({
