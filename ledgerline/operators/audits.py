@@ -112,6 +112,7 @@ def null_rates(df: DataFrame, columns, by: list[str]) -> DataFrame:
 
 def null_rate_trend(charges: DataFrame, contacts: DataFrame, charge_required, contact_required,
                     limit: float = 0.05) -> DataFrame:
+    """NULL rates of the required raw columns per source and load date; passed when at most ``limit``."""
     by = ["source_name", "_partition_date"]
     both = null_rates(charges, charge_required, by).unionByName(null_rates(contacts, contact_required, by))
     return both.select(*by, "column_name", "null_count", "total", "null_rate",

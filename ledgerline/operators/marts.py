@@ -42,6 +42,7 @@ def with_revenue_measures(payments: DataFrame) -> DataFrame:
 
 
 def revenue_measures(payments: DataFrame) -> DataFrame:
+    """payment_id with its payment_date, net_revenue and mrr_contribution."""
     return with_revenue_measures(payments).select(
         "payment_id", "payment_date", "net_revenue", "mrr_contribution")
 
@@ -75,6 +76,7 @@ def revenue_mart(payments: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def with_attribute_hash(contacts: DataFrame) -> DataFrame:
+    """Add the key of the tracked attributes, whose change makes a new customer version."""
     return contacts.withColumn("attributes_hash", surrogate_key(*TRACKED_ATTRIBUTES))
 
 

@@ -58,6 +58,7 @@ def period_delta(mart: DataFrame, as_of, days: int = 30) -> DataFrame:
 
 
 def period_delta_from(rows: DataFrame, cur_start: Column, prior_start: Column) -> DataFrame:
+    """Current and prior net revenue and their change in percent (0 when the prior period is 0)."""
     d = F.col("payment_date")
     cur = F.coalesce(F.sum(F.when(d >= cur_start, F.col("net_revenue"))), F.lit(0)).cast(NET)
     prior = F.coalesce(F.sum(F.when((d >= prior_start) & (d < cur_start), F.col("net_revenue"))),
@@ -77,10 +78,12 @@ def average_daily_mrr(daily: DataFrame) -> DataFrame:
 
 
 def net_revenue_by(daily: DataFrame, *keys: str) -> DataFrame:
+    """Net revenue summed per group of ``keys``."""
     return daily.groupBy(*keys).agg(F.sum("net_revenue").cast(NET).alias("net_revenue"))
 
 
 def daily_net_revenue(daily: DataFrame) -> DataFrame:
+    """Net revenue per date present (missing dates are not filled), ascending."""
     return net_revenue_by(daily, "payment_date").orderBy("payment_date")
 
 
@@ -92,6 +95,7 @@ def revenue_by_channel(daily: DataFrame, include_unattributed: bool = False) ->
 
 
 def revenue_by_currency(daily: DataFrame) -> DataFrame:
+    """The daily frame's counts and sums per currency, kept apart because currencies are not converted."""
     return daily.groupBy("currency").agg(
         F.sum("payment_count").alias("payment_count"),
         F.sum("gross_revenue").cast(SUM_MONEY).alias("gross_revenue"),
@@ -107,6 +111,7 @@ def customer_summary(history: DataFrame) -> DataFrame:
 
 
 def customer_conversion(summary: DataFrame) -> DataFrame:
+    """Total contacts, paying contacts (stage customer) and their ratio in percent; 0 when there are none."""
     total = F.coalesce(F.sum("customer_count"), F.lit(0)).cast("bigint")
     paying = F.coalesce(F.sum(F.when(F.col("lifecycle_stage") == "customer",
                                      F.col("customer_count"))), F.lit(0)).cast("bigint")
@@ -137,5 +142,6 @@ def lifecycle_funnel(summary: DataFrame) -> DataFrame:
 
 
 def lifecycle_funnel_by_channel(summary: DataFrame) -> DataFrame:
+    """The six funnel rows for every channel present, absent stages as zero."""
     return (_funnel_rows(summary, "acquisition_channel")
             .select("acquisition_channel", "position", "stage", "count"))

@@ -51,11 +51,13 @@ def batch_profiles(pages: DataFrame, required: Mapping[str, tuple[str, ...]],
 
 
 def non_empty(profiles: DataFrame) -> DataFrame:
+    """Records per batch; a batch passes when it has any."""
     return (profiles.groupBy("source_name", "run_date").agg(F.max("record_count").alias("record_count"))
             .withColumn("passed", F.col("record_count") > 0))
 
 
 def required_columns(profiles: DataFrame) -> DataFrame:
+    """Per non-empty batch and required column: records where the wire key exists; passes when any does."""
     return (profiles.where(F.col("record_count") > 0)
             .select("source_name", "run_date", "column_name",
                     F.col("present_count").cast("bigint").alias("present_count"),
@@ -63,6 +65,7 @@ def required_columns(profiles: DataFrame) -> DataFrame:
 
 
 def null_rate(profiles: DataFrame, limit: float) -> DataFrame:
+    """Per batch and present required column: absent-or-NULL share; passes at or below ``limit``."""
     rate = F.col("null_count").cast("double") / F.col("record_count").cast("double")
     return (profiles.where((F.col("record_count") > 0) & (F.col("present_count") > 0))
             .select("source_name", "run_date", "column_name",

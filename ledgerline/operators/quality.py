@@ -56,6 +56,7 @@ def schema_report(spark: SparkSession, df: DataFrame, dataset: str,
 
 
 def not_null_report(df: DataFrame, dataset: str, columns: Sequence[str]) -> DataFrame:
+    """NULL values of each declared not-null column; no tolerance."""
     return _unpivot(_count_failures(df, [F.col(c).isNull() for c in columns]),
                     dataset, "column_name", columns)
 

@@ -41,6 +41,7 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_to_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from creation to the first customer-stage version, per converted contact."""
     return history.days_to_customer(history.contact_history(Inputs(spark, data_dir).contacts(), RUN_TS))
 
 
@@ -55,6 +56,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str, earlier=FIRST_RUN, later=L
 
 
 def contact_email_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised emails shared by two or more contacts, with their sorted ids."""
     return history.email_duplicates(Inputs(spark, data_dir).staged_contacts())
 
 

@@ -44,18 +44,22 @@ def avg_daily_mrr(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 
 def daily_net_revenue(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Net revenue per day of the trailing window, for the trend chart."""
     return metrics.daily_net_revenue(_daily(spark, data_dir, as_of))
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Net revenue per channel over the trailing window; unattributed payments left out."""
     return metrics.revenue_by_channel(_daily(spark, data_dir, as_of))
 
 
 def revenue_by_channel_with_unattributed(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Net revenue per channel over the trailing window, unattributed payments as their own row."""
     return metrics.revenue_by_channel(_daily(spark, data_dir, as_of), include_unattributed=True)
 
 
 def revenue_by_currency_30d(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Trailing-window revenue per currency."""
     return metrics.revenue_by_currency(_daily(spark, data_dir, as_of))
 
 
@@ -69,14 +73,17 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total contacts, paying contacts and the conversion percentage."""
     return metrics.customer_conversion(_summary(spark, data_dir))
 
 
 def lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-stage funnel in fixed order, absent stages as zero."""
     return metrics.lifecycle_funnel(_summary(spark, data_dir))
 
 
 def lifecycle_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-stage funnel per acquisition channel."""
     return metrics.lifecycle_funnel_by_channel(_summary(spark, data_dir))
 
 

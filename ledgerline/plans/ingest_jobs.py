@@ -55,6 +55,7 @@ def normalize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat raw contact records of every ok CRM page, values kept as text."""
     scanned = specs.contact_properties(pg.scan_records(_pages(spark, data_dir), "hubspot"))
     return specs.normalize_contacts(scanned.drop("run_date", "extract_id"))
 
@@ -66,6 +67,7 @@ def day_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, records and cursor-chain completeness per source and run date."""
     return pg.chain_audit(_pages(spark, data_dir))
 
 
@@ -99,14 +101,17 @@ def _profiles(spark, data_dir) -> DataFrame:
 
 
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-load check: every batch returned records."""
     return preload.non_empty(_profiles(spark, data_dir))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-load check: no required column is missing from every record of a batch."""
     return preload.required_columns(_profiles(spark, data_dir))
 
 
 def check_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-load check: required columns at most five percent NULL per batch."""
     return preload.null_rate(_profiles(spark, data_dir), NULL_RATE_LIMIT)
 
 
@@ -143,6 +148,7 @@ def charge_batch(pages: DataFrame, run_date) -> DataFrame:
 
 
 def contact_batch(pages: DataFrame, run_date) -> DataFrame:
+    """Loadable contacts of one run date: every record of its counted CRM pages."""
     day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
     return pg.counted_records(day, "hubspot")
 
@@ -176,6 +182,7 @@ class RawTables:
 
 def append_batch(raw: RawTables, source: str, batch: DataFrame, run_date, loaded_at,
                  replace: bool = False) -> int:
+    """Append one source's batch to its raw table with the audit columns; return rows written."""
     table = src.RAW_TABLE_OF_SOURCE[source]
     columns = RAW_CHARGE_COLUMNS if source == "stripe" else RAW_CONTACT_COLUMNS
     return tbl.append_partitioned(as_raw(batch, columns, run_date, loaded_at), raw.path(table),

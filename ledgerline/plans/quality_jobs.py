@@ -16,12 +16,14 @@ def _staged(spark, data_dir):
 
 
 def contract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared columns and types of the staged models against their schemas."""
     _, pay, con = _staged(spark, data_dir)
     return quality.schema_report(spark, pay, "stage_payments", C.PAYMENT_SCHEMA).unionByName(
         quality.schema_report(spark, con, "stage_contacts", C.CONTACT_SCHEMA))
 
 
 def contract_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared not-null columns of the staged models, with no tolerance."""
     _, pay, con = _staged(spark, data_dir)
     return quality.not_null_report(pay, "stage_payments", C.PAYMENT_NOT_NULL).unionByName(
         quality.not_null_report(con, "stage_contacts", C.CONTACT_NOT_NULL))
@@ -46,22 +48,26 @@ def contract_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enumerated columns of the staged models outside their accepted values."""
     _, pay, con = _staged(spark, data_dir)
     return quality.accepted_values_report(pay, "stage_payments", C.PAYMENT_ACCEPTED).unionByName(
         quality.accepted_values_report(con, "stage_contacts", C.CONTACT_ACCEPTED))
 
 
 def contract_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row rules: non-negative amounts, refunds within amounts, updates after creation."""
     _, pay, con = _staged(spark, data_dir)
     return quality.expression_report(pay, "stage_payments", C.PAYMENT_RULES).unionByName(
         quality.expression_report(con, "stage_contacts", C.CONTACT_RULES))
 
 
 def assert_mrr_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue rows with a negative MRR contribution; no rows means pass."""
     return quality.negative_mrr_rows(Inputs(spark, data_dir).revenue_mart())
 
 
 def assert_customer_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose total MRR contribution is negative; no rows means pass."""
     return quality.negative_customer_mrr(Inputs(spark, data_dir).revenue_mart())
 
 

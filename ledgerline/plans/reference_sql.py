@@ -48,6 +48,7 @@ def _minus_days(d: str, n: int) -> str:
 
 
 def with_ctes(*parts: str) -> str:
+    """Join CTE definitions and a final SELECT into one statement."""
     *ctes, select = parts
     return ("WITH " + ",\n".join(ctes) + "\n" + select) if ctes else select
 

@@ -16,23 +16,28 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully and partly refunded payments and refunded amounts per currency."""
     return audits.refund_breakdown(Inputs(spark, data_dir).measured_payments())
 
 
 def top_customers_by_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty customers with the most succeeded net revenue."""
     return audits.top_customers(Inputs(spark, data_dir).measured_payments(), 20)
 
 
 def customer_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime revenue per customer with the current channel and stage."""
     inputs = Inputs(spark, data_dir)
     return audits.customer_revenue_totals(inputs.measured_payments(), inputs.staged_contacts())
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw charge rows per load date by days late against their creation day."""
     return audits.late_arrival_profile(Inputs(spark, data_dir).charges())
 
 
 def duplicate_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reloads, exact repeats and NULL ids per load date, to size the deduplication."""
     return audits.duplicate_load_audit(Inputs(spark, data_dir).charges())
 
 
@@ -44,8 +49,10 @@ def null_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_paying_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct paying customers per day."""
     return audits.approx_paying_customers(Inputs(spark, data_dir).measured_payments())
 
 
 def payment_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of succeeded amounts per currency."""
     return audits.amount_quantiles(Inputs(spark, data_dir).staged_payments())

@@ -25,6 +25,7 @@ def _date(d):
 
 
 def mart_from(charges: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Revenue rows from raw charges and raw contacts."""
     return marts.revenue_mart(staging.stage_payments(charges), staging.stage_contacts(contacts))
 
 
@@ -34,6 +35,7 @@ def write_revenue_table(mart: DataFrame, path: str) -> None:
 
 
 def read_revenue_table(spark: SparkSession, path: str) -> DataFrame:
+    """The revenue table at ``path`` in its column order."""
     return spark.read.parquet(path).select(*marts.REVENUE_MART_COLUMNS)
 
 

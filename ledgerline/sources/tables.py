@@ -74,12 +74,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def charge_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw charge table of a data folder."""
     return read_table(spark, data_dir, "charge_loads")
 
 
 def contact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw contact table of a data folder."""
     return read_table(spark, data_dir, "contact_loads")
 
 
 def landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed API responses of a data folder."""
     return read_table(spark, data_dir, "landed_pages")

@@ -202,6 +202,7 @@ def daily_totals_stream(spark: SparkSession, landing: str, state_dir: str, check
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals table as per-(payment_date, currency) revenue; emptied groups are left out."""
     t = spark.read.parquet(path)
     return t.where(F.col("n") > 0).select(
         "payment_date", "currency", F.col("n").cast("bigint").alias("payment_count"),
