@@ -109,12 +109,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       dynamic: bool = False) -> None:
     """Write one folder per ``partition_col`` value, rows sorted by ``cluster_by`` inside.
 
-    Rows are shuffled by the partition value so each folder gets few files,
-    and sorted within tasks so Parquet min/max statistics skip row groups on
-    ``cluster_by`` predicates.  A hot date is split across several tasks by
-    the adaptive planner's partition coalescing/splitting, not by salting.
+    The rebalance hint clusters rows by the partition value, and adaptive
+    execution splits a large value (a busy day) into several advisory-size
+    tasks and merges small ones, so each folder gets a few well-sized files.
+    Rows are sorted within tasks so Parquet min/max statistics skip row groups
+    on ``cluster_by`` predicates.
     """
-    writer = (df.repartition(partition_col)
+    writer = (df.hint("rebalance", partition_col)
               .sortWithinPartitions(partition_col, *cluster_by)
               .write.mode(mode).partitionBy(partition_col))
     if dynamic:

@@ -62,3 +62,21 @@ def test_align_to_casts_drops_and_adds(spark):
     out = tbl.align_to(old, new_schema)
     assert out.schema == new_schema
     assert out.collect()[0].asDict() == {"amount": __import__("decimal").Decimal("1.50"), "a": "x", "b": None}
+
+
+def test_a_busy_partition_is_written_by_several_tasks(spark, tmp_path):
+    import os
+
+    path = str(tmp_path / "busy")
+    df = spark.range(200_000).select(F.lit("2024-09-01").cast("date").alias("d"),
+                                     (F.col("id") % 7).alias("v"), F.col("id").cast("string").alias("s"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "256k")
+    try:
+        tbl.write_partitioned(df.repartition(8), path, "d", ["v"])
+    finally:
+        spark.conf.set(key, before)
+    files = [f for f in os.listdir(f"{path}/d=2024-09-01") if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert spark.read.parquet(path).count() == 200_000
