@@ -142,9 +142,14 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
              .parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
 
 
+def _in_values(col: str, values: Sequence):
+    cond = F.col(col).isin([v for v in values if v is not None])
+    return cond | F.col(col).isNull() if None in values else cond
+
+
 def replace_groups(spark: SparkSession, path: str, rows: DataFrame, group_key: str,
                    partition_col: str, cluster_by: Sequence[str] = (), nullable_key: bool = True,
-                   materialized: bool = False) -> list:
+                   materialized: bool = False, candidates: Sequence | None = None) -> list:
     """Replace every row of the groups in ``rows`` (by ``group_key``) in the
     partitioned table at ``path``, rewriting only the partitions involved.
 
@@ -152,7 +157,10 @@ def replace_groups(spark: SparkSession, path: str, rows: DataFrame, group_key: s
     leaves its old one; a partition left without rows is emptied.  A missing
     table is created.  ``rows`` is checkpointed once (unless already
     ``materialized``), so its plan is not re-run by the steps below.
-    Returns the rewritten partition values.
+    ``candidates``, when given, lists every partition value that can hold an
+    existing row of these groups; the search for old rows then reads only
+    those partitions instead of the whole table.  Returns the rewritten
+    partition values.
     """
     target = read_folder(spark, path)
     if target is None:
@@ -166,30 +174,31 @@ def replace_groups(spark: SparkSession, path: str, rows: DataFrame, group_key: s
     def matches(df: DataFrame):
         return df[group_key].eqNullSafe(F.col("__key")) if nullable_key else df[group_key] == F.col("__key")
 
-    replaced = target.join(keys, matches(target), "left_semi")
+    search = target if candidates is None else target.where(_in_values(partition_col, list(candidates)))
+    replaced = search.join(keys, matches(search), "left_semi")
     affected = sorted({r[0] for r in replaced.select(partition_col).union(rows.select(partition_col))
                        .distinct().collect()}, key=lambda v: (v is None, str(v)))
-    in_affected = F.col(partition_col).isin([v for v in affected if v is not None])
-    if None in affected:
-        in_affected = in_affected | F.col(partition_col).isNull()
-    kept = target.where(in_affected).join(keys, matches(target), "left_anti")
+    kept = target.where(_in_values(partition_col, affected)).join(keys, matches(target), "left_anti")
     content = cut_lineage(kept.unionByName(rows))
     overwrite_partitions(spark, content, path, partition_col, affected, cluster_by)
     return affected
 
 
 def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
-                     partition_col: str, cluster_by: Sequence[str] = ()) -> list:
+                     partition_col: str, cluster_by: Sequence[str] = (),
+                     candidates: Sequence | None = None) -> list:
     """Merge ``batch`` by unique ``key`` into the partitioned table at ``path``,
     rewriting only the partitions that hold a replaced row or receive a batch row.
 
     A key whose partition value changed leaves its old partition; a
     partition left without rows is emptied.  Returns the rewritten partition
-    values.  Rejects a batch holding a key twice.
+    values.  Rejects a batch holding a key twice.  ``candidates`` is as in
+    ``replace_groups``.
     """
     batch = cut_lineage(batch)
     reject_duplicate_keys(batch, key)
-    return replace_groups(spark, path, batch, key, partition_col, cluster_by, materialized=True)
+    return replace_groups(spark, path, batch, key, partition_col, cluster_by, materialized=True,
+                          candidates=candidates)
 
 
 def key_bucket(key: str, buckets: int):

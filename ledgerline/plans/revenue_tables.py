@@ -94,12 +94,17 @@ def restate_payments(spark: SparkSession, path: str, all_charges: DataFrame, lat
 
     Each affected payment is re-staged from all its raw rows (latest load
     wins) and its revenue row replaced or inserted; a row whose payment_date
-    changed leaves its old partition.  Only touched partitions are rewritten.
+    changed leaves its old partition.  Old rows are looked up only under the
+    creation days of the affected raw rows, and only touched partitions are
+    rewritten.
     """
     ids = late.select("payment_id").distinct()
-    history = all_charges.join(ids, all_charges["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi")
+    history = tbl.cut_lineage(
+        all_charges.join(ids, all_charges["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi"))
+    # A stored row carries the creation day of one of its payment's raw versions.
+    days = [r[0] for r in history.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
     batch = marts.revenue_mart(staging.stage_payments(history), staging.stage_contacts(contacts))
-    return tbl.merge_into_table(spark, path, batch, KEY, PARTITION, CLUSTER)
+    return tbl.merge_into_table(spark, path, batch, KEY, PARTITION, CLUSTER, candidates=days)
 
 
 # --- jobs over a data folder ------------------------------------------------

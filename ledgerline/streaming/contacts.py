@@ -43,7 +43,7 @@ class HistoryRefresh:
         rows = history.scd2_history(staging.clean_contacts(touched), self.built_at)
         tbl.replace_groups(self.spark, self.table_path,
                            rows.withColumn(BUCKET, customer_bucket(buckets=self.buckets)),
-                           "customer_id", BUCKET, nullable_key=False)
+                           "customer_id", BUCKET, nullable_key=False, candidates=touched_buckets)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path).select(*marts.DIMENSION_COLUMNS)

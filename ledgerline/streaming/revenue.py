@@ -47,9 +47,12 @@ class RevenueRefresh:
         ids = batch.select("payment_id", tbl.key_bucket("payment_id", self.buckets).alias("b")).distinct()
         touched_buckets = [r[0] for r in ids.select("b").distinct().collect()]
         raw = tbl.read_batches(self.spark, self.raw_path, CHARGE_LOADS_SCHEMA, buckets=touched_buckets)
-        touched = raw.join(ids, raw["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi")
+        touched = tbl.cut_lineage(raw.join(ids, raw["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi"))
+        # A payment's stored row carries the creation day of one of its raw versions.
+        days = [r[0] for r in touched.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
         rows = marts.revenue_mart(staging.stage_payments(touched), staging.stage_contacts(self.contacts))
-        tbl.merge_into_table(self.spark, self.table_path, rows, "revenue_key", PARTITION, CLUSTER)
+        tbl.merge_into_table(self.spark, self.table_path, rows, "revenue_key", PARTITION, CLUSTER,
+                             candidates=days)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path).select(*marts.REVENUE_MART_COLUMNS)
