@@ -142,3 +142,30 @@ def amount_quantiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("currency", "payments",
                     *[F.col("__q")[i].cast("decimal(18,2)").alias(n)
                       for i, n in enumerate(("p50", "p90", "p99"))]))
+
+
+def revenue_cohorts(payments: DataFrame) -> DataFrame:
+    """Monthly cohorts of paying customers: retention and revenue by months since
+    each customer's first succeeded payment month.
+
+    Payments are first reduced to one row per (customer, month) with map-side
+    aggregation, so a customer with many payments costs no more than others;
+    the cohort of each customer is the minimum month over its few rows.
+    """
+    paid = (payments.where((F.col("status") == "succeeded") & F.col("customer_id").isNotNull()
+                           & F.col("payment_date").isNotNull())
+            .withColumn("month", F.trunc("payment_date", "month")))
+    per_month = paid.groupBy("customer_id", "month").agg(F.sum("net_revenue").alias("net_revenue"))
+    with_cohort = per_month.withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    sizes = (with_cohort.where(F.col("month") == F.col("cohort_month"))
+             .groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers")))
+    cells = (with_cohort
+             .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+             .groupBy("cohort_month", "months_since")
+             .agg(F.count(F.lit(1)).alias("active_customers"),
+                  F.sum("net_revenue").cast(NET).alias("net_revenue")))
+    return (cells.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_customers", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+                    "net_revenue"))

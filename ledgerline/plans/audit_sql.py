@@ -230,3 +230,17 @@ BUILD_CUSTOMER_DIMENSION_SQL = with_ctes(CLEAN_CONTACTS_CTE, f"""runs AS (
   FROM (SELECT *, {ATTRIBUTES_HASH} AS attributes_hash FROM run_stage))""",
     f"""SELECT {DIMENSION_SELECT} FROM run_rows
 QUALIFY row_number() OVER (PARTITION BY customer_surrogate_key ORDER BY d DESC) = 1""")
+
+REVENUE_COHORTS_SQL = with_ctes(*MART_CTES, """per_month AS (
+  SELECT customer_id, date_trunc('month', payment_date) AS month, sum(net_revenue) AS net_revenue
+  FROM revenue_mart
+  WHERE status = 'succeeded' AND customer_id IS NOT NULL AND payment_date IS NOT NULL
+  GROUP BY 1, 2)""", """cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM per_month GROUP BY 1)""",
+    """SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', c.cohort_month, p.month) AS INTEGER) AS months_since,
+       (SELECT count(*) FROM cohorts c2 WHERE c2.cohort_month = c.cohort_month) AS cohort_customers,
+       count(*) AS active_customers,
+       count(*) / (SELECT count(*) FROM cohorts c2 WHERE c2.cohort_month = c.cohort_month) AS retention,
+       CAST(sum(p.net_revenue) AS DECIMAL(29,2)) AS net_revenue
+FROM per_month p JOIN cohorts c ON c.customer_id = p.customer_id
+GROUP BY c.cohort_month, p.month""")

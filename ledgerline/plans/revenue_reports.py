@@ -56,3 +56,8 @@ def approx_paying_customers_daily(spark: SparkSession, data_dir: str) -> DataFra
 def payment_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of succeeded amounts per currency."""
     return audits.amount_quantiles(Inputs(spark, data_dir).staged_payments())
+
+
+def revenue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and net revenue of monthly customer cohorts, by months since the first payment."""
+    return audits.revenue_cohorts(Inputs(spark, data_dir).measured_payments())

@@ -53,6 +53,7 @@ MORE = [
     (revenue_reports.late_arrival_profile, A.LATE_ARRIVAL_PROFILE_SQL),
     (revenue_reports.duplicate_load_audit, A.DUPLICATE_LOAD_AUDIT_SQL),
     (revenue_reports.null_rate_trend, A.NULL_RATE_TREND_SQL),
+    (revenue_reports.revenue_cohorts, A.REVENUE_COHORTS_SQL),
     (quality_jobs.assert_mrr_rows, A.ASSERT_MRR_ROWS_SQL),
     (quality_jobs.assert_customer_mrr, A.ASSERT_CUSTOMER_MRR_SQL),
     (quality_jobs.contract_schema, A.CONTRACT_SCHEMA_SQL),
