@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -136,7 +137,7 @@ def contribution(version: tuple | None, sign: int) -> dict | None:
         return None
     amount, refunded = v["amount"], v["amount_refunded"]
     net = None if amount is None or refunded is None else amount - refunded
-    mrr = amount if v["is_refunded"] is False else 0
+    mrr = amount if v["is_refunded"] is False else Decimal(0)
     created = v["created_at"]
 
     def signed(x):
@@ -169,7 +170,8 @@ def version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     state.update(new)
     deltas = [d for d in (contribution(old, -1), contribution(new, 1)) if d is not None]
     if deltas:
-        yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames())
+        # Object columns keep None as None (a float NaN is not a valid decimal).
+        yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames(), dtype=object)
 
 
 class TotalsSink:
