@@ -185,12 +185,21 @@ class TotalsSink:
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Running succeeded revenue per (payment_date, currency) from the raw charge stream.
 
     Each payment counts once, by its latest version; a new version retracts
     the old contribution, even from another day.  Returns the totals table.
+
+    The keyed state is split into ``spark.sql.shuffle.partitions`` parts,
+    fixed by the checkpoint at the first run.  ``state_partitions`` sets that
+    number for this stream only (in a child session), so it can match the
+    state size without changing the caller's session.
     """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     cleaned = staging.clean_payments(file_stream(spark, landing, CHARGE_LOADS_SCHEMA, max_files_per_trigger))
     deltas = cleaned.groupBy("payment_id").applyInPandasWithState(
         version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
