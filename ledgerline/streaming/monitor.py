@@ -36,13 +36,18 @@ def _loads(spark: SparkSession, landings: dict[str, str]) -> DataFrame:
 
 
 def load_monitor_stream(spark: SparkSession, landings: dict[str, str], state_dir: str,
-                        checkpoint_dir: str) -> DataFrame:
+                        checkpoint_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Run the monitor over every file landed so far and return its table.
 
     Two streaming queries with built-in state: row counts and last load time
     per (source, load date), and distinct keys counted after streaming
-    de-duplication of (source, load date, key).
+    de-duplication of (source, load date, key).  ``state_partitions`` sets the
+    number of state parts for these streams only (in a child session); the
+    checkpoint fixes it at the first run.
     """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     totals = _loads(spark, landings).groupBy("source_name", "_partition_date").agg(
         F.count(F.lit(1)).alias("rows"), F.max("_loaded_at").alias("last_loaded_at"))
     keys = (_loads(spark, landings).where(F.col("key").isNotNull())
