@@ -82,3 +82,19 @@ def test_running_totals_state_function_retracts_old_version():
     assert (minus["d_count"], minus["d_net"], minus["d_mrr"]) == (-1, Decimal("-10.00"), Decimal("-10.00"))
     assert (plus["d_count"], plus["d_net"], plus["d_mrr"]) == (1, Decimal("0.00"), 0)
     assert contribution(version("failed", dt.datetime(2024, 9, 6, 6), "0"), 1) is None
+
+
+def test_running_totals_stream_sizes_state_without_touching_the_session(spark, tmp_path):
+    from ledgerline.streaming.revenue import daily_totals_stream
+
+    landing = str(tmp_path / "landing")
+    rows = charges(spark, [("p1", "c1", "succeeded", "0", dt.datetime(2024, 10, 3, 6)),
+                           ("p2", "c1", "succeeded", "5", dt.datetime(2024, 10, 3, 6)),
+                           ("p3", None, "failed", "0", dt.datetime(2024, 10, 3, 6))])
+    rows.write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    totals = daily_totals_stream(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"),
+                                 state_partitions=3).collect()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert [(r.payment_count, r.gross_revenue, r.net_revenue, r.mrr) for r in totals] == \
+        [(2, Decimal("20.00"), Decimal("15.00"), Decimal("10.00"))]
