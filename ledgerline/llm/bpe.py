@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Sp
 _CUT = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 PIECE_CHARS = 1 << 20
 NEVER = np.iinfo(np.int64).max
+SHORT_WORD = 64
+MEMO_BITS = 20
+PACK = [struct.Struct(f"<{n}i").pack for n in range(16)]
 
 
 def byte_letters() -> dict[str, int]:
@@ -81,6 +86,7 @@ class BytePairEncoder:
         self.longest = max(map(len, self.tokens))
         special = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.split = regex.compile(f"({special})") if special else None
+        self.memo_keys, self.memo_good = np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, bool)
         self.cache = WordCache(self.encode_words)
 
     def compatible(self, x: np.ndarray, y: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
@@ -121,7 +127,23 @@ class BytePairEncoder:
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding of a word: the earliest merge first, of equal ones the leftmost."""
-        ids: list[int | None] = [self.byte_id[b] for b in word]
+        ids = [self.byte_id[b] for b in word]
+        if len(ids) > SHORT_WORD:
+            return self._merge_long(ids)
+        none = (NEVER, 0)
+        find = self.merges.get
+        ranks = [find(pair, none)[0] for pair in zip(ids, ids[1:])]
+        while ranks and (rank := min(ranks)) != NEVER:
+            i = ranks.index(rank)
+            ids[i:i + 2] = [find((ids[i], ids[i + 1]))[1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = find((ids[i - 1], ids[i]), none)[0]
+            if i < len(ranks):
+                ranks[i] = find((ids[i], ids[i + 1]), none)[0]
+        return ids
+
+    def _merge_long(self, ids: list[int | None]) -> list[int]:
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         queue = [(m[0], i, ids[i], ids[i + 1], m[1]) for i in range(len(ids) - 1)
                  if (m := self.merges.get((ids[i], ids[i + 1])))]
@@ -139,34 +161,48 @@ class BytePairEncoder:
                     heapq.heappush(queue, (m[0], k, ids[k], ids[after[k]], m[1]))
         return [i for i in ids if i is not None]
 
+    def fits(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """``compatible`` for pairs in use; answers are kept in a table of fixed size."""
+        key = x * self.size + y
+        slot = ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMO_BITS)).astype(np.int64)
+        new = np.flatnonzero(self.memo_keys[slot] != key)
+        good = self.memo_good[slot]
+        good[new] = self.compatible(x[new], y[new])
+        self.memo_keys[slot[new]], self.memo_good[slot[new]] = key[new], good[new]
+        return good
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word, as 32-bit little-endian numbers."""
         data = [w.encode() for w in words]
-        guesses = [self.longest_match(d) for d in data]
-        lengths = np.fromiter(map(len, guesses), np.int64, len(guesses))
-        flat = np.fromiter((i for g in guesses for i in g), np.int64, int(lengths.sum()))
-        owner = np.repeat(np.arange(len(guesses)), lengths)
+        guesses = [[self.special[w]] if w in self.special else self.longest_match(d) for w, d in zip(words, data)]
+        ends = np.cumsum([0, *map(len, guesses)])
+        flat = np.fromiter(chain.from_iterable(guesses), np.int64, int(ends[-1]))
+        owner = np.repeat(np.arange(len(guesses)), np.diff(ends))
         pair = np.flatnonzero(owner[1:] == owner[:-1])
-        wrong = np.unique(owner[pair[~self.compatible(flat[pair], flat[pair + 1])]])
-        for i in wrong.tolist():
-            guesses[i] = self.merge(data[i])
-        return {w: np.array(g, "<i4").tobytes() for w, g in zip(words, guesses)}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as 32-bit little-endian numbers."""
-        out = []
+        wrong = np.unique(owner[pair[~self.fits(flat[pair], flat[pair + 1])]]).tolist()
+        packed, ends = flat.astype("<i4").tobytes(), (4 * ends).tolist()
+        out = {w: packed[a:b] for w, a, b in zip(words, ends, ends[1:])}
+        for i in wrong:
+            ids = self.merge(data[i])
+            out[words[i]] = PACK[len(ids)](*ids) if len(ids) < len(PACK) else np.array(ids, "<i4").tobytes()
+        return out
+
+    def word_lists(self, text: str) -> Iterator[list[str]]:
+        """The words of a text in order, special tokens among them, in lists from pieces of bounded size."""
         for part in self.split.split(text) if self.split else [text]:
             if part in self.special:
-                out.append(np.array([self.special[part]], "<i4").tobytes())
+                yield [part]
                 continue
             start = 0
             while start < len(part):
-                cut = _CUT.search(part, start + PIECE_CHARS)
+                cut = _CUT.search(part, start + PIECE_CHARS) if len(part) - start > PIECE_CHARS else None
                 end = cut.start() if cut else len(part)
-                words = WORD.findall(part, start, end) if cut is None else WORD.findall(part[start:end])
-                out.extend(map(self.cache.all_of(words).__getitem__, words))
+                yield WORD.findall(part[start:end])
                 start = end
-        return b"".join(out)
+
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit little-endian numbers."""
+        return self.cache.joined(map(self.word_lists, texts))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are no valid UTF-8 become U+FFFD."""
@@ -188,7 +224,7 @@ def encode(text: Column | str, spec: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        data = [encoder(spec).encode(t.as_py() or "") for t in texts]
+        data = encoder(spec).encode_all(t.as_py() or "" for t in texts)
         offsets = np.cumsum([0, *(len(d) // 4 for d in data)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(data), "<i4")))
 

@@ -11,8 +11,9 @@ lengths without the tokens, or the tokens of a few documents without the rest.
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,6 +48,11 @@ class SpacedTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # For plain lower-case words the normaliser changes nothing and white space alone parts them.
+        plain = json.loads(spec) | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+            {"type": "WhitespaceSplit"},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
+        self.plain_words = Tokenizer.from_str(json.dumps(plain))
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -68,7 +74,7 @@ class SpacedTokenizer:
                 others.append(word)
         out = dict(zip(others, self.encode_plain([w.decode() for w in others])))
         distinct = sorted({s for s, _ in stems.values()})
-        ids = np.frombuffer(b"".join(self.encode_plain([" ".join(distinct)])), "<u4")
+        ids = np.array(self.plain_words.encode_batch_fast([" ".join(distinct)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(distinct):
             return out | dict(zip(stems, self.encode_plain([w.decode() for w in stems])))
@@ -78,9 +84,9 @@ class SpacedTokenizer:
         known_tails = {"": b""} | dict(zip(tails, self.encode_plain(tails)))
         return out | {w: known[s] + known_tails[t] for w, (s, t) in stems.items()}
 
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        return b"".join(map(self.cache.all_of(words).__getitem__, words))
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit little-endian numbers."""
+        return self.cache.joined([text.encode().split()] for text in texts)
 
 
 @lru_cache(maxsize=2)
@@ -104,7 +110,7 @@ def write_token_files(df: DataFrame, path: str, spec: str, end_id: int,
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                data = [tokenizer.encode(t.as_py() or "") + end for t in rows.column(1)]
+                data = [ids + end for ids in tokenizer.encode_all(t.as_py() or "" for t in rows.column(1))]
                 n = np.fromiter((len(d) // 4 for d in data), np.int64, len(data))
                 ends = np.cumsum(n)
                 tokens = pa.ListArray.from_arrays(

@@ -26,3 +26,28 @@ class WordCache:
         self.new.update(known)
         self.new.update(self.solve(sorted(missing.difference(known))))
         return self.new
+
+    def joined(self, texts: Iterable[Iterable[list]], at_once: int = 200_000) -> list[bytes]:
+        """The results of each text's words in order, joined; a text comes as lists of its words.
+
+        Words are looked up for about ``at_once`` of them together, over the ends of texts.
+        """
+        out: list[list[bytes]] = []
+        waiting, size = [], 0
+
+        def settle() -> None:
+            known = self.all_of(set().union(*(words for _, words in waiting)))
+            for i, words in waiting:
+                out[i].append(b"".join(map(known.__getitem__, words)))
+            waiting.clear()
+
+        for i, pieces in enumerate(texts):
+            out.append([])
+            for words in pieces:
+                waiting.append((i, words))
+                size += len(words)
+                if size >= at_once:
+                    settle()
+                    size = 0
+        settle()
+        return [b"".join(parts) for parts in out]

@@ -47,7 +47,7 @@ def test_any_text_and_any_ids(specs, text, ids):
     encoder = bpe.encoder(specs["byte"])
     library = Tokenizer.from_str(specs["byte"]) if not hasattr(encoder, "library") else encoder.library
     encoder.library = library
-    assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode_all([text])[0], "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
@@ -56,13 +56,15 @@ def test_speculation_and_merging_agree(specs):
     words = [" " + w for w in "unbelievable thononon heererer aaaa aaaaa bookkeeper 1111111 ======".split()]
     assert {w: np.frombuffer(i, "<i4").tolist() for w, i in encoder.encode_words(words).items()} == {
         w: encoder.merge(w.encode()) for w in words}
+    for w in words:
+        assert encoder._merge_long([encoder.byte_id[b] for b in w.encode()]) == encoder.merge(w.encode())
 
 
 def test_long_text_in_pieces(specs, monkeypatch):
     text = "Some  words, \n\n and   more (of them) " * 40
-    whole = bpe.encoder(specs["byte"]).encode(text)
+    whole = bpe.encoder(specs["byte"]).encode_all([text])
     monkeypatch.setattr(bpe, "PIECE_CHARS", 5)
-    assert bpe.encoder(specs["byte"]).encode(text) == whole
+    assert bpe.encoder(specs["byte"]).encode_all([text]) == whole
 
 
 def test_other_vocabularies_are_refused(specs):
