@@ -6,17 +6,16 @@ band are candidates, and their exact Jaccard similarity decides.  Linked lines
 form groups over the whole corpus, and the first line of a group stays where it
 is.
 
-A band may be shared by very many lines.  Every line of a band is first
-compared with one line of it, its leader.  Lines that match the leader are
-joined already.  The few others are then compared with all lines of the band
-that can reach them: Jaccard distance is a metric, so two lines whose distances
-to the leader differ by more than the limit cannot match.  So no link between
-lines of different groups is lost, and pairs grow with the lines.
+A band may be shared by very many lines.  Its lines are dealt to blocks, and each
+pair of blocks is a unit of work of bounded size.  A unit counts the shingles that
+its lines share by matrix products, and writes only the few edges that join its
+linked lines, so no link is lost and no list of pairs is made.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import connected_components
+from ledgerline.llm.components import connected_components, local_components
 from ledgerline.llm.storage import saved
 
 BANDS, ROWS = 10, 4
+UNIT_LINES = 256
+PACKED_LINES = 32
+COLUMNS = 4096
 CHUNK = 1 << 16
 _MULTIPLIERS = np.random.default_rng(1).integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) * 2 + 1
 
@@ -59,13 +61,6 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
     return out
 
 
-def similarity(a: bytes, b: bytes) -> float:
-    """The exact Jaccard similarity of the shingles of two lines."""
-    x, y = np.unique(shingles(a)), np.unique(shingles(b))
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return both / (len(x) + len(y) - both)
-
-
 def _line_table(df: DataFrame) -> DataFrame:
     """Rows (id, doc, line_no, line, keys) of all lines that are not blank, without their text.
 
@@ -105,41 +100,73 @@ def _line_table(df: DataFrame) -> DataFrame:
     return df.mapInArrow(run, f"id {kind}, doc bigint, line_no int, line bigint, keys array<bigint>")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows (a, b, alike) with the exact similarity of each pair of lines."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = [similarity(x.as_py().encode(), y.as_py().encode())
-                     for x, y in zip(batch.column(2), batch.column(3))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike, pa.float64())],
-                                             ["a", "b", "alike"])
+def similar_pairs(lines: list[bytes], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (i, j), i < j, of lines whose exact Jaccard similarity is at least ``threshold``.
 
-    with_texts = (pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
-                  .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
-                  .select("a", "b", "text_a", "text_b"))
-    return with_texts.mapInArrow(run, "a bigint, b bigint, alike double")
+    Shared shingles are counted by products of blocks of a table of lines by shingles.
+    """
+    sets = [np.unique(shingles(line)) for line in lines]
+    size = np.array([len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, often = np.repeat(np.arange(len(sets)), size), times[column] > 1
+    column = (np.cumsum(times > 1) - 1)[column[often]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[often][order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        table = np.zeros((len(sets), COLUMNS), np.float32)
+        table[row[part], column[part] - first] = 1
+        both += table @ table.T
+    alike = both >= threshold * (size[:, None] + size - both) - 1e-6
+    return np.nonzero(np.triu(alike, 1))
+
+
+def _compare_units(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Edges (a, b) that join the linked lines of each unit; units arrive in order and are compared whole."""
+    held = None
+    for batch in chain(batches, [None]):
+        table = pa.Table.from_batches([b for b in (held, batch) if b is not None]) if held or batch else None
+        if table is None or not table.num_rows:
+            continue
+        rows = table.combine_chunks().to_batches()[0]
+        unit = rows.column(0).to_numpy()
+        end = len(unit) if batch is None else int(np.searchsorted(unit, unit[-1]))
+        held = rows.slice(end) if end < len(unit) else None
+        breaks = np.append(np.flatnonzero(np.diff(unit[:end])) + 1, end)
+        start = 0
+        while start < end:
+            stop = int(breaks[min(np.searchsorted(breaks, start + PACKED_LINES), len(breaks) - 1)])
+            some = rows.slice(start, stop - start)
+            names, first = np.unique(some.column(1).to_numpy(), return_index=True)
+            texts = [t.as_py().encode() for t in some.column(2).take(pa.array(first))]
+            root = local_components(len(names), *similar_pairs(texts, threshold))
+            moved = root != np.arange(len(names))
+            yield pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[root[moved]])], ["a", "b"])
+            start = stop
 
 
 def _links(lines: DataFrame, df: DataFrame, threshold: float) -> DataFrame:
-    """Edges (a, b) between lines of at least the given similarity, enough to join all that are linked."""
+    """Edges (a, b) that join all lines that share a band and are at least ``threshold`` alike."""
     banded = lines.where(F.size("keys") > 0).select("line", F.explode("keys").alias("key"))
-    shared = (banded.groupBy("key").agg(F.min("line").alias("leader"), F.max("line").alias("last"))
-              .where("leader < last").select("key", "leader"))
+    shared = (banded.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+              .where("low < high").select("key"))
     members = saved(banded.join(shared, "key").distinct(), "line-bands")
-    wanted = members.select("line").distinct()
-    texts = saved(df.select(F.explode(F.split("text", "\n")).alias("text"))
-                  .select(F.xxhash64("text").alias("line"), "text").join(wanted, "line", "left_semi")
-                  .groupBy("line").agg(F.first("text").alias("text")), "line-texts")
-    first = saved(_compared(members.where("line <> leader").select(F.col("line").alias("a"), F.col("leader").alias("b"))
-                            .distinct(), texts), "line-pairs")
-    known = first.select(F.col("a").alias("line"), F.col("b").alias("leader"), (1 - F.col("alike")).alias("away"))
-    apart = (members.join(known, ["line", "leader"]).select("key", "line", "away"))
-    reach = 1 - threshold + 1e-9
-    left = apart.where(F.col("away") > reach).select("key", F.col("line").alias("a"), F.col("away").alias("away_a"))
-    more = (left.join(apart, "key").where(F.abs(F.col("away") - F.col("away_a")) <= reach)
-            .where("a <> line and (away <= %r or a < line)" % reach)
-            .select("a", F.col("line").alias("b")).distinct())
-    return (first.unionByName(_compared(more, texts)).where(F.col("alike") >= threshold).select("a", "b"))
+    # Near copies share most of their bands; of bands with the same lines, one is enough.
+    bands = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("line").alias("least"),
+                                        F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("all"))
+             .groupBy("n", "least", "all").agg(F.min("key").alias("key"))
+             .select("key", F.ceil(F.col("n") / UNIT_LINES).cast("int").alias("blocks")))
+    units = (members.join(bands, "key").withColumn("own", F.pmod(F.xxhash64("line"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("line", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit")))
+    texts = (df.select(F.explode(F.split("text", "\n")).alias("text"))
+             .select(F.xxhash64("text").alias("line"), "text")
+             .join(members.select("line").distinct(), "line", "left_semi")
+             .groupBy("line").agg(F.first("text").alias("text")))
+    return (units.join(saved(texts, "line-texts"), "line").select("unit", "line", "text")
+            .repartition("unit").sortWithinPartitions("unit")
+            .mapInArrow(lambda batches: _compare_units(batches, threshold), "a bigint, b bigint"))
 
 
 def without_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",

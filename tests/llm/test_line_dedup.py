@@ -28,6 +28,12 @@ def made_up_documents():
                    (104, "short\nshort\nshorts", "x", 1, 1), (None, "only here, without a number", "x", 1, 1), (7, same, "x", 1, 5)]
 
 
+def similarity(a, b):
+    """Jaccard similarity of the runs of eight bytes of two lines."""
+    x, y = ({s[i:i + 8] for i in range(max(1, len(s) - 7))} for s in (a, b))
+    return len(x & y) / len(x | y)
+
+
 def expected_texts(rows, threshold):
     place = sorted({(r[0] is not None, r[0] or 0, r[1]) for r in rows if r[1]}, key=lambda p: p[:2])
     lines = [(p, n, x) for p in place for n, x in enumerate(p[2].split("\n")) if x.strip()]
@@ -35,7 +41,7 @@ def expected_texts(rows, threshold):
     label = {x: x for x in distinct}
     for i, x in enumerate(distinct):
         for y in distinct[:i]:
-            if label[x] != label[y] and line_dedup.similarity(x.encode(), y.encode()) >= threshold:
+            if label[x] != label[y] and similarity(x.encode(), y.encode()) >= threshold:
                 old, new = label[x], label[y]
                 label = {k: new if v == old else v for k, v in label.items()}
     seen, gone = set(), {}
@@ -61,11 +67,20 @@ def test_one_line_of_each_group_stays(spark):
     assert sum(r[3] for r in got) > 40
 
 
-def test_shingles_and_similarity():
-    assert len(line_dedup.shingles(b"")) == 1 and len(line_dedup.shingles(b"123456789")) == 2
-    a, b = b"The quick brown fox jumps.", b"The quick brown fox leaps."
-    x, y = ({s[i:i + 8] for i in range(len(s) - 7)} for s in (a, b))
-    assert line_dedup.similarity(a, b) == len(x & y) / len(x | y)
+def test_similar_pairs(monkeypatch):
+    lines = [r.encode() for row in made_up_documents() for r in (row[1] or "").split("\n")][:200] + [b"ab", b"ab ", b""]
+    expected = {(i, j) for j in range(len(lines)) for i in range(j) if similarity(lines[i], lines[j]) >= 0.8}
+    for columns in (4096, 13):
+        monkeypatch.setattr(line_dedup, "COLUMNS", columns)
+        assert set(zip(*(x.tolist() for x in line_dedup.similar_pairs(lines, 0.8)))) == expected
+    assert len(expected) > 50
+
+
+def test_crowded_bands_in_small_units(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "UNIT_LINES", 3)
+    rows = made_up_documents()
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")).collect()
+    assert sorted(((str(r.doc_id), r.text, r.lines, r.lines_removed) for r in got), key=str) == expected_texts(rows, 0.8)
 
 
 def test_lines_at_the_threshold_share_a_band():
@@ -76,7 +91,7 @@ def test_lines_at_the_threshold_share_a_band():
         b = bytearray(a)
         for at in rng.choice(np.arange(0, 250, 10), 3, replace=False):
             b[at] = 35
-        if 0.8 <= line_dedup.similarity(bytes(a), bytes(b)) < 0.86:
+        if 0.8 <= similarity(bytes(a), bytes(b)) < 0.86:
             total += 1
             found += bool((np.equal(*line_dedup.band_keys([bytes(a), bytes(b)]))).any())
     assert total > 100 and found >= 0.98 * total
