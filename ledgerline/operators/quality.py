@@ -122,7 +122,7 @@ def negative_customer_mrr(mart: DataFrame) -> DataFrame:
 
 def require_passed(report: DataFrame, what: str) -> None:
     """Raise ``CheckFailed`` naming the failing checks when any row has passed false."""
-    failing = report.where(~F.col("passed")).limit(20).collect()
+    failing = report.where(~F.col("passed")).collect()
     if failing:
         raise CheckFailed(f"{what}: {len(failing)} failing check(s): " +
                           "; ".join(str(r.asDict()) for r in failing))

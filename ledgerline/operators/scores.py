@@ -45,8 +45,9 @@ def revenue_anomalies(mart: DataFrame, lookback: int = 28, min_history: int = 14
                   F.count(F.lit(1)).alias("payments")))
     bounds = daily.groupBy("currency").agg(F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi"))
     spine = bounds.select("currency", F.explode(F.sequence("lo", "hi")).alias("payment_date"))
-    series = (spine.join(daily, ["currency", "payment_date"], "left")
-              .select("currency", "payment_date",
+    on_day = (spine["currency"].eqNullSafe(daily["currency"])) & (spine["payment_date"] == daily["payment_date"])
+    series = (spine.join(daily, on_day, "left")
+              .select(spine["currency"], spine["payment_date"],
                       F.coalesce("net_revenue", F.lit(0)).cast("decimal(29,2)").alias("net_revenue"),
                       F.coalesce("payments", F.lit(0)).alias("payments")))
     w = Window.partitionBy("currency").orderBy("payment_date")
@@ -136,17 +137,17 @@ def conversion_propensity(history: DataFrame, current: DataFrame, payments: Data
 
     From the type-2 history, every version in a funnel stage before
     ``customer`` is an observation of a cohort (stage, channel, has_paid);
-    it converted when the customer later reached the customer stage.  Cohort
+    it converted when the contact reached the customer stage after it.  Cohort
     rates are smoothed towards the overall rate with ``smoothing``
     pseudo-observations.  Open contacts (current stage in the funnel but not
     customer) get the rate of their current cohort.
     """
     payers = (payments.where((F.col("status") == "succeeded") & F.col("customer_id").isNotNull())
               .groupBy("customer_id").agg(F.min("created_at").alias("first_paid_at")))
-    first_customer = (history.where(F.col("lifecycle_stage") == "customer")
-                      .groupBy("customer_id").agg(F.min("valid_from").alias("became_customer_at")))
+    last_customer = (history.where(F.col("lifecycle_stage") == "customer")
+                     .groupBy("customer_id").agg(F.max("valid_from").alias("became_customer_at")))
     visits = (history.where(_rank("lifecycle_stage") < FUNNEL_RANK["customer"])
-              .join(first_customer, "customer_id", "left")
+              .join(last_customer, "customer_id", "left")
               .join(payers, "customer_id", "left")
               .select("lifecycle_stage", "acquisition_channel",
                       (F.coalesce(F.col("first_paid_at") <= F.col("valid_from"), F.lit(False))).alias("has_paid"),

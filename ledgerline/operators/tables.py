@@ -123,6 +123,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     writer.parquet(path)
 
 
+def empty_partition(spark: SparkSession, path: str, partition_col: str, value, schema: T.StructType) -> None:
+    """Overwrite one partition of a table with no rows; NULL has a folder name of its own."""
+    name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
+    (spark.createDataFrame([], data_schema).write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/{partition_col}={name}"))
+
+
 def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
                          affected: Sequence, cluster_by: Sequence[str] = ()) -> None:
     """Replace exactly the ``affected`` partitions of the table at ``path`` with ``rows``.
@@ -135,11 +143,9 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
     if not affected:
         return
     present = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    data_schema = T.StructType([f for f in rows.schema.fields if f.name != partition_col])
     for value in affected:
         if value not in present:
-            (spark.createDataFrame([], data_schema).write.mode("overwrite")
-             .parquet(f"{path.rstrip('/')}/{partition_col}={value}"))
+            empty_partition(spark, path, partition_col, value, rows.schema)
 
 
 def _in_values(col: str, values: Sequence):

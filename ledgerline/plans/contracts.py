@@ -36,6 +36,5 @@ REQUIRED_COLUMNS = {
     "stripe": ("payment_id", "amount", "currency", "status", "created_at"),
     "hubspot": ("customer_id", "email", "created_at"),
     "shopify": ("order_id", "total_price", "created_at"),
-    "ga4": ("session_id", "event_name", "event_date"),
 }
 NULL_RATE_LIMIT = 0.05

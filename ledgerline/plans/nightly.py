@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import history, preload, quality
+from ledgerline.operators import history, preload
 from ledgerline.plans import ingest_jobs as ingest
 from ledgerline.plans.contracts import NULL_RATE_LIMIT, REQUIRED_COLUMNS
 from ledgerline.plans.inputs import Inputs
@@ -104,7 +104,7 @@ def nightly_run(spark: SparkSession, data_dir: str, run_date=INGEST_RUN_DATE,
             continue
         try:
             rows, failed = steps[stage]()
-        except (quality.CheckFailed, ingest.ValidationFailed, RuntimeError) as e:
+        except Exception as e:  # whatever stops a stage must still be reported
             log.error("stage %s failed: %s", stage, e)
             rows, failed = None, True
         results.append((stage, position, "failed" if failed else "succeeded", rows))

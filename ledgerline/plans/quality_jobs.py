@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import quality, staging
 from ledgerline.plans import contracts as C
 from ledgerline.plans.inputs import Inputs
+from ledgerline.sources.tables import RAW_SCHEMAS, table_path
 
 
 def _staged(spark, data_dir):
@@ -16,12 +17,29 @@ def _staged(spark, data_dir):
 
 
 def contract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared columns and types of the staged models against their schemas."""
-    _, pay, con = _staged(spark, data_dir)
+    """Declared columns and types of the staged models against what the stored files give."""
+    return _schema_reports(spark, data_dir)
+
+
+def _schema_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    pay = _stored_shape(spark, data_dir, "charge_loads", staging.stage_payments)
+    con = _stored_shape(spark, data_dir, "contact_loads", staging.stage_contacts)
     return quality.schema_report(spark, pay, "stage_payments", C.PAYMENT_SCHEMA).unionByName(
         quality.schema_report(spark, con, "stage_contacts", C.CONTACT_SCHEMA))
 
 
+def _stored_shape(spark: SparkSession, data_dir: str, table: str, stage) -> DataFrame:
+    """The staged model as the files of ``table`` have it, without rows.
+
+    Columns that the files lack are missing from the model too, and a column
+    stored with another type shows the type it leads to.
+    """
+    stored = spark.read.parquet(table_path(data_dir, table)).limit(0)
+    absent = [f for f in RAW_SCHEMAS[table].fields if f.name not in stored.columns]
+    return stage(stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})).drop(
+        *[f.name for f in absent])
+
+
 def contract_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared not-null columns of the staged models, with no tolerance."""
     _, pay, con = _staged(spark, data_dir)
@@ -79,8 +97,7 @@ def model_test_report(spark: SparkSession, inputs: Inputs, mart: DataFrame) -> D
     mart by one aggregation for both assertions.
     """
     pay, con = inputs.staged_payments(), inputs.staged_contacts()
-    schema = (quality.schema_report(spark, pay, "stage_payments", C.PAYMENT_SCHEMA)
-              .unionByName(quality.schema_report(spark, con, "stage_contacts", C.CONTACT_SCHEMA))
+    schema = (_schema_reports(spark, inputs.data_dir)
               .select("dataset", F.lit("schema").alias("check"), "column_name",
                       F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("failing_rows"),
                       F.lit(1).cast("bigint").alias("total_rows"), "passed"))

@@ -41,9 +41,9 @@ def read_revenue_table(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class BuildReport:
-    """Outcome of a build: status, the first offending rows (for the message) and their count."""
+    """Outcome of a build: status, the folder that names all offending payments, and their number."""
     status: str
-    offending: list
+    offending_path: str | None
     offending_count: int
 
 
@@ -51,19 +51,18 @@ def build_revenue_table(spark: SparkSession, charges: DataFrame, contacts: DataF
                         path: str) -> BuildReport:
     """Full rebuild: stage, join, derive, write partitioned, then assert MRR >= 0.
 
-    A failed assertion reports the run failed, naming offending payments; the
-    written table stays in place.
+    A failed assertion reports the run failed and writes every offending payment
+    to a folder of its own; the written table stays in place.
     """
     write_revenue_table(mart_from(charges, contacts), path)
     bad = quality.negative_mrr_rows(read_revenue_table(spark, path))
-    named = bad.limit(50).collect()
-    if named:
-        total = bad.count()
-        ids = ", ".join(str(r["payment_id"]) for r in named)
-        more = f" and {total - len(named)} more" if total > len(named) else ""
-        log.error("revenue table build failed: negative MRR for payments %s%s", ids, more)
-        return BuildReport("failed", named, total)
-    return BuildReport("succeeded", [], 0)
+    if not bad.isEmpty():
+        offending = new_run_dir(spark, "negative-mrr")
+        bad.write.parquet(offending)
+        total = spark.read.parquet(offending).count()
+        log.error("revenue table build failed: negative MRR for %d payments, listed in %s", total, offending)
+        return BuildReport("failed", offending, total)
+    return BuildReport("succeeded", None, 0)
 
 
 def high_water_mark(table: DataFrame):

@@ -65,8 +65,14 @@ CHARGE_RULES = (
 )
 
 
+def known_keys(keys: Column) -> Column:
+    """The keys of a JSON object; none for a null or a scalar in its place."""
+    return F.coalesce(keys, F.array().cast("array<string>"))
+
+
 def charge_reasons(keys: Column, rec: Column) -> Column:
     """Failed loader rules of a charge record, comma-separated in rule order; NULL if none."""
+    keys = known_keys(keys)
     flags = [F.when(cond(keys, rec), F.lit(name)) for name, cond in CHARGE_RULES]
     joined = F.concat_ws(",", *flags)
     return F.when(joined != "", joined)
@@ -79,7 +85,7 @@ def normalize_charges(records: DataFrame) -> DataFrame:
     and an absent ``refunded`` is false, while explicit JSON nulls stay NULL.
     ``is_valid`` is false when the loader cannot accept the record.
     """
-    keys = F.json_object_keys("record")
+    keys = known_keys(F.json_object_keys("record"))
     rec = F.from_json("record", CHARGE_RECORD)
     parsed = records.withColumns({"__k": keys, "__r": rec})
     k, r = F.col("__k"), F.col("__r")

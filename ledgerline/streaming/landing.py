@@ -9,49 +9,52 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import tables as tbl
 from ledgerline.plans import ingest_jobs as ingest
-from ledgerline.sources.tables import LANDED_PAGES_SCHEMA
+from ledgerline.sources.tables import LANDED_PAGES_SCHEMA, RAW_SCHEMAS, RAW_TABLE_OF_SOURCE
 from ledgerline.streaming.files import file_stream, run_until_caught_up
 
 log = logging.getLogger(__name__)
 
 
 class LandingStep:
-    """``foreachBatch`` step landing each run date whose page files arrived.
+    """``foreachBatch`` step landing each run date for which pages arrived.
 
-    A landing file holds all pages of one run date.  Run dates are handled in
-    order, each exactly as the daily ingest with ``run_ts = run_date + 1 day
-    06:00``.  Each run date's raw partition is written by overwrite and its
-    outcome recorded in a ledger afterwards, so a replayed batch neither
-    loads a page twice nor skips one.
+    Arrived pages are kept, and a run date is landed from all of its pages each
+    time more arrive, so it does not matter how they are spread over files.  Run
+    dates are handled in order, each exactly as the daily ingest with ``run_ts =
+    run_date + 1 day 06:00``.  Pages and raw partitions are written by
+    overwrite, so a replayed batch neither loads a page twice nor skips one.  A
+    run date that no longer passes its checks loses its rows.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, run_hour: int = 6):
         self.spark = spark
         self.raw = ingest.RawTables(spark, f"{state_dir}/raw")
         self.ledger_path = f"{state_dir}/ledger"
+        self.pages_path = f"{state_dir}/pages"
         self.run_hour = run_hour
 
-    def _done(self) -> set:
-        ledger = tbl.read_folder(self.spark, self.ledger_path)
-        return set() if ledger is None else {r[0] for r in ledger.select("run_date").collect()}
+    def _clear(self, run_date, tables: list[str]) -> None:
+        for name in tables:
+            path, schema = self.raw.path(name), RAW_SCHEMAS[name]
+            stored = tbl.read_folder(self.spark, path, schema)
+            if stored is not None and not stored.where(F.col("_partition_date") == F.lit(run_date)).isEmpty():
+                tbl.empty_partition(self.spark, path, "_partition_date", run_date, schema)
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        pages = pages.cache()
-        dates = sorted(r[0] for r in pages.select("run_date").distinct().collect())
-        done = self._done()
-        for d in dates:
-            if d in done:
-                continue
+        tbl.write_batch(pages, self.pages_path, batch_id)
+        arrived = tbl.read_batches(self.spark, self.pages_path, LANDED_PAGES_SCHEMA)
+        new = self.spark.read.parquet(self.pages_path).where(F.col("_batch_id") == batch_id)
+        for d in sorted(r[0] for r in new.where("run_date is not null").select("run_date").distinct().collect()):
             run_ts = F.timestamp_add("HOUR", F.lit(24 + self.run_hour), F.lit(d).cast("timestamp"))
-            status = "loaded"
+            status, loaded = "loaded", {}
             try:
-                ingest.ingest_run_date(self.spark, pages, self.raw, d, run_ts, replace=True)
+                loaded = ingest.ingest_run_date(self.spark, arrived, self.raw, d, run_ts, replace=True).loaded
             except ingest.ValidationFailed as e:
                 log.error("run date %s not loaded: %s", d, e)
                 status = "validation_failed"
+            self._clear(d, [t for s, t in RAW_TABLE_OF_SOURCE.items() if not loaded.get(s)])
             (self.spark.createDataFrame([(d, status, batch_id)], "run_date date, status string, batch long")
              .write.mode("append").parquet(self.ledger_path))
-        pages.unpersist()
 
     def summary(self) -> DataFrame:
         charges = self.raw.charges().groupBy(F.lit("stripe").alias("source_name"), "_partition_date").count()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import CHARGE_LOADS_SCHEMA, CONTACT_LOADS_SCHEMA
+from ledgerline.session import use_utc
 from ledgerline.streaming.files import file_stream, run_until_caught_up
 
 # Business key of each raw table.
@@ -47,6 +48,7 @@ def load_monitor_stream(spark: SparkSession, landings: dict[str, str], state_dir
     """
     if state_partitions:
         spark = spark.newSession()
+        use_utc(spark)
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     totals = _loads(spark, landings).groupBy("source_name", "_partition_date").agg(
         F.count(F.lit(1)).alias("rows"), F.max("_loaded_at").alias("last_loaded_at"))

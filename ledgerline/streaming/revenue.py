@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators import marts, staging, tables as tbl
 from ledgerline.sources.tables import CHARGE_LOADS_SCHEMA
+from ledgerline.session import use_utc
 from ledgerline.streaming.files import file_stream, run_until_caught_up
 
 PARTITION = "payment_date"
@@ -199,6 +200,7 @@ def daily_totals_stream(spark: SparkSession, landing: str, state_dir: str, check
     """
     if state_partitions:
         spark = spark.newSession()
+        use_utc(spark)
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     cleaned = staging.clean_payments(file_stream(spark, landing, CHARGE_LOADS_SCHEMA, max_files_per_trigger))
     deltas = cleaned.groupBy("payment_id").applyInPandasWithState(

@@ -107,8 +107,9 @@ def _normalized(spark, recs):
 
 
 def test_charge_is_normalised(spark):
-    r = _normalized(spark, [charge(1, id="ch_001", customer="cus_001", amount=9999, created=1700000000)])["ch_001"]
-    assert (r.amount, r.currency, r.customer_id, r.created_at) == (Decimal("99.99"), "USD", "cus_001", 1700000000)
+    made_up = charge(1, id="ch_blue", customer="77120", amount=4205, created=1722470461)
+    r = _normalized(spark, [made_up])["ch_blue"]
+    assert (r.amount, r.currency, r.customer_id, r.created_at) == (Decimal("42.05"), "USD", "77120", 1722470461)
     assert r.source_name == "stripe" and r.is_valid
 
 
@@ -288,16 +289,15 @@ def test_average_daily_mrr_over_days_present(spark):
     assert metrics.average_daily_mrr(daily).first().avg_daily_mrr == 20.0
 
 
-def test_dashboard_sample_figures(spark):
-    summary = spark.createDataFrame([("customer", None, 342), ("customer", "email", 218),
-                                     ("salesqualifiedlead", None, 156), ("lead", None, 89),
-                                     ("marketingqualifiedlead", None, 74), ("subscriber", None, 201)],
-                                    "lifecycle_stage string, acquisition_channel string, customer_count long")
+def test_conversion_and_funnel_add_up_over_channels(spark):
+    counts = [("lead", "email", 7), ("lead", "direct", 5), ("customer", "email", 4), ("opportunity", None, 3),
+              ("customer", None, 1), ("evangelist", "email", 12)]
+    summary = spark.createDataFrame(counts, "lifecycle_stage string, acquisition_channel string, customer_count long")
     conv = metrics.customer_conversion(summary).first()
-    assert (conv.total_contacts, conv.paying_contacts, round(conv.conversion_pct, 1)) == (1080, 560, 51.9)
+    assert (conv.total_contacts, conv.paying_contacts, conv.conversion_pct) == (32, 5, 15.625)
     funnel = [(r.position, r.label, r["count"]) for r in metrics.lifecycle_funnel(summary).collect()]
-    assert funnel == [(1, "subscriber", 201), (2, "lead", 89), (3, "MQL", 74), (4, "SQL", 156),
-                      (5, "opportunity", 0), (6, "customer", 560)]
+    assert funnel == [(1, "subscriber", 0), (2, "lead", 12), (3, "MQL", 0), (4, "SQL", 0), (5, "opportunity", 3),
+                      (6, "customer", 5)]
 
 
 # --- history and incremental slices -----------------------------------------------
