@@ -1,8 +1,7 @@
 """Customer history: type-2 versions, hard deletes and history-based reports.
 
-All per-customer sequencing uses window functions partitioned by
-``customer_id`` with the same ordering, so the planner shuffles the contact
-rows once and later windows and aggregates reuse that partitioning.
+Rows are sequenced by windows per customer and day, with carries between days,
+so no task holds all rows of a customer.
 """
 
 from __future__ import annotations
@@ -32,18 +31,7 @@ def _contact_rank_struct() -> Column:
     return F.struct(*[F.col(c) for c in fields])
 
 
-# Rows of one customer above which its history is sequenced per day instead of in
-# one task (about a gigabyte of contact rows).
-HOT_CUSTOMER_ROWS = 1_000_000
-
-
-def has_hot_key(df: DataFrame, key: str, limit: int) -> bool:
-    """Whether some key holds more than ``limit`` rows (one pre-aggregated pass)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return bool(counts.where(F.col("__n") > limit).limit(1).collect())
-
-
-def scd2_history(cleaned: DataFrame, built_at, spread_by_day: bool | None = None) -> DataFrame:
+def scd2_history(cleaned: DataFrame, built_at) -> DataFrame:
     """Type-2 history from cleaned contact rows (all loads).
 
     Rows are placed at ``t = coalesce(updated_at, created_at)`` (rows without a
@@ -52,17 +40,13 @@ def scd2_history(cleaned: DataFrame, built_at, spread_by_day: bool | None = None
     ``valid_to`` is the next version's start, and the open version is current.
     A -> B -> A gives three versions.
 
-    Each customer's rows are normally sequenced in one task.  When a customer
-    holds more than ``HOT_CUSTOMER_ROWS`` rows (or ``spread_by_day`` is true),
-    sequencing runs per (customer, day of t) with carries between days
-    (``operators.sequence``), so that customer is spread over many tasks.
+    Rows are sequenced per (customer, day of t) with carries between days
+    (``operators.sequence``), so a customer with very many rows is spread over
+    many tasks.
     """
     rows = with_attribute_hash(
         cleaned.withColumn(_T, F.coalesce("updated_at", "created_at")).where(F.col(_T).isNotNull()))
-    if spread_by_day is None:
-        # Counting raw rows per customer reads one column and bounds the kept rows.
-        spread_by_day = has_hot_key(cleaned.select("customer_id"), "customer_id", HOT_CUSTOMER_ROWS)
-    versions = _versions_by_day(rows) if spread_by_day else _versions_by_customer(rows)
+    versions = _versions_by_day(rows)
     return (versions
             .withColumns({
                 "customer_surrogate_key": surrogate_key(
@@ -77,25 +61,6 @@ def _tie_order():
     return greatest_first(_tie_break("customer_id", CONTACT_ORDER, CONTACT_COLUMNS))
 
 
-def _versions_by_customer(rows: DataFrame) -> DataFrame:
-    """Versions with one window partition per customer (one shuffle in total)."""
-    w = Window.partitionBy("customer_id").orderBy(F.col(_T).asc(), *_tie_order())
-    # The best row at each instant comes first among its peers.
-    kept = (rows.withColumn("__prev_t", F.lag(_T).over(w))
-            .where(~F.col("__prev_t").eqNullSafe(F.col(_T))))
-    prev_hash = F.lag("attributes_hash").over(w)
-    starts = kept.withColumn(
-        "__start", F.when(prev_hash.isNull() | (prev_hash != F.col("attributes_hash")), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "__version", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    versions = numbered.groupBy("customer_id", "__version").agg(
-        F.min(_T).alias("valid_from"),
-        F.max_by(F.struct(*VERSION_VALUES), F.col(_T)).alias("__last"))
-    by_start = Window.partitionBy("customer_id").orderBy("valid_from")
-    closed = versions.withColumn("valid_to", F.lead("valid_from").over(by_start))
-    return closed.select("customer_id", "valid_from", "valid_to", "__last.*")
-
-
 def _versions_by_day(rows: DataFrame) -> DataFrame:
     """Versions sequenced per (customer, day) with carries between days."""
     rows = rows.withColumn(_DAY, F.to_date(_T))
@@ -129,29 +94,17 @@ def close_missing(history: DataFrame, snapshot_ids: DataFrame, closed_at) -> Dat
     }).select(*DIMENSION_COLUMNS)
 
 
-def stage_transitions(history: DataFrame, spread_by_day: bool | None = None) -> DataFrame:
+def stage_transitions(history: DataFrame) -> DataFrame:
     """Moves between consecutive versions whose lifecycle stage differs (NULL is a stage).
 
-    Like ``scd2_history``, a customer with more than ``HOT_CUSTOMER_ROWS``
-    versions is sequenced per day with carries instead of in one task.
+    Like ``scd2_history``, versions are sequenced per day with carries.
     """
-    versions = history.select("customer_id", "valid_from", "lifecycle_stage")
-    if spread_by_day is None:
-        spread_by_day = has_hot_key(versions, "customer_id", HOT_CUSTOMER_ROWS)
-    if spread_by_day:
-        by_day = versions.withColumns({_DAY: F.to_date("valid_from"), "__has": F.lit(True)})
-        with_prev = sequence.previous_value(by_day, "customer_id", "valid_from", _DAY, "lifecycle_stage",
-                                            "from_stage")
-        with_prev = sequence.previous_value(with_prev, "customer_id", "valid_from", _DAY, "__has",
-                                            "__has_prev")
-        pairs = with_prev.where(F.col("__has_prev").isNotNull()
-                                & ~F.col("from_stage").eqNullSafe(F.col("lifecycle_stage")))
-    else:
-        w = Window.partitionBy("customer_id").orderBy("valid_from")
-        pairs = (versions.select("customer_id", "lifecycle_stage",
-                                 F.lag("lifecycle_stage").over(w).alias("from_stage"),
-                                 F.row_number().over(w).alias("__n"))
-                 .where((F.col("__n") > 1) & ~F.col("from_stage").eqNullSafe(F.col("lifecycle_stage"))))
+    by_day = history.select("customer_id", "valid_from", "lifecycle_stage", F.to_date("valid_from").alias(_DAY),
+                            F.lit(True).alias("__has"))
+    with_prev = sequence.previous_value(by_day, "customer_id", "valid_from", _DAY, "lifecycle_stage", "from_stage")
+    with_prev = sequence.previous_value(with_prev, "customer_id", "valid_from", _DAY, "__has", "__has_prev")
+    pairs = with_prev.where(F.col("__has_prev").isNotNull()
+                            & ~F.col("from_stage").eqNullSafe(F.col("lifecycle_stage")))
     return (pairs.groupBy("from_stage", F.col("lifecycle_stage").alias("to_stage"))
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("customer_id").alias("customers")))
@@ -227,6 +180,12 @@ def dimension_over_runs(cleaned: DataFrame, first_run, last_run, build_hour: int
     return merged.select(*DIMENSION_COLUMNS)
 
 
-def contact_history(contacts: DataFrame, built_at, spread_by_day: bool | None = None) -> DataFrame:
+def contact_history(contacts: DataFrame, built_at) -> DataFrame:
     """scd2_history over raw contact rows."""
-    return scd2_history(clean_contacts(contacts), built_at, spread_by_day)
+    return scd2_history(clean_contacts(contacts), built_at)
+
+
+def current_contacts(contacts: DataFrame) -> DataFrame:
+    """The row behind each customer's current version, without building the history."""
+    rows = clean_contacts(contacts).withColumn(_T, F.coalesce("updated_at", "created_at")).where(F.col(_T).isNotNull())
+    return latest_per_key(rows, ["customer_id"], [F.col(_T).desc(), *_tie_order()]).drop(_T)

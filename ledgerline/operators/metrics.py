@@ -103,10 +103,9 @@ def revenue_by_currency(daily: DataFrame) -> DataFrame:
         F.sum("mrr").cast(SUM_MONEY).alias("mrr"))
 
 
-def customer_summary(history: DataFrame) -> DataFrame:
-    """Current customers per (lifecycle_stage, acquisition_channel), not distinct."""
-    return (history.where(F.col("is_current"))
-            .groupBy("lifecycle_stage", "acquisition_channel")
+def customer_summary(current: DataFrame) -> DataFrame:
+    """Current customers per (lifecycle_stage, acquisition_channel), one row of ``current`` each."""
+    return (current.groupBy("lifecycle_stage", "acquisition_channel")
             .agg(F.count("customer_id").alias("customer_count")))
 
 

@@ -30,14 +30,8 @@ def scd2_hard_deletes(spark: SparkSession, data_dir: str, snapshot_date=LAST_RUN
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage moves between consecutive history versions.
-
-    A customer never has more versions than contact rows, so one check of
-    the raw rows decides how both the history and the moves are sequenced.
-    """
-    contacts = Inputs(spark, data_dir).contacts()
-    spread = history.has_hot_key(contacts, "customer_id", history.HOT_CUSTOMER_ROWS)
-    return history.stage_transitions(history.contact_history(contacts, RUN_TS, spread), spread)
+    """Stage moves between consecutive history versions."""
+    return history.stage_transitions(history.contact_history(Inputs(spark, data_dir).contacts(), RUN_TS))
 
 
 def days_to_customer(spark: SparkSession, data_dir: str) -> DataFrame:

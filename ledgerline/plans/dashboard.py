@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import history, metrics
 from ledgerline.plans.inputs import Inputs
-from ledgerline.plans.params import AS_OF, RUN_TS, TRAILING_DAYS
+from ledgerline.plans.params import AS_OF, TRAILING_DAYS
 
 
 def _daily(spark, data_dir, as_of, days=TRAILING_DAYS) -> DataFrame:
@@ -63,8 +63,8 @@ def revenue_by_currency_30d(spark: SparkSession, data_dir: str, as_of=AS_OF) ->
     return metrics.revenue_by_currency(_daily(spark, data_dir, as_of))
 
 
-def _summary(spark, data_dir, run_ts=RUN_TS) -> DataFrame:
-    return metrics.customer_summary(history.contact_history(Inputs(spark, data_dir).contacts(), run_ts))
+def _summary(spark, data_dir) -> DataFrame:
+    return metrics.customer_summary(history.current_contacts(Inputs(spark, data_dir).contacts()))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

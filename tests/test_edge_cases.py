@@ -309,9 +309,8 @@ def _aba(spark):
                              ("c1", "lead", "2024-07-03T00:00:00Z", dt.datetime(2024, 7, 3, 6))])
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_a_b_a_gives_three_versions_one_current(spark, spread):
-    hist = history.contact_history(_aba(spark), "2024-10-01 06:00:00", spread).orderBy("valid_from").collect()
+def test_a_b_a_gives_three_versions_one_current(spark):
+    hist = history.contact_history(_aba(spark), "2024-10-01 06:00:00").orderBy("valid_from").collect()
     assert [(r.lifecycle_stage, r.is_current) for r in hist] == [("lead", False), ("customer", False), ("lead", True)]
     assert hist[0].valid_to == hist[1].valid_from and hist[1].valid_to == hist[2].valid_from
 
@@ -348,8 +347,7 @@ def test_scale_settings_grow_with_input():
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_history_over_many_days_matches_sequential_scan(spark, spread):
+def test_history_over_many_days_matches_sequential_scan(spark):
     import random
 
     rng = random.Random(7)
@@ -363,7 +361,7 @@ def test_history_over_many_days_matches_sequential_scan(spark, spread):
                          at.strftime("%Y-%m-%dT%H:%M:%SZ"), at + dt.timedelta(hours=30)))
     raw = _contacts(spark, rows)
     got = sorted((r.customer_id, r.valid_from, r.valid_to, r.lifecycle_stage)
-                 for r in history.contact_history(raw, "2024-10-01 06:00:00", spread).collect())
+                 for r in history.contact_history(raw, "2024-10-01 06:00:00").collect())
     expected = []
     for cid in ("hot", "c2", "c3"):
         # Same instant: the later load wins, as staging's tie rule says.
@@ -383,12 +381,10 @@ def test_history_over_many_days_matches_sequential_scan(spark, spread):
     assert got == sorted(expected)
 
 
-def test_spread_history_and_transitions_equal_the_per_customer_plan(spark, sf_dir):
+def test_current_contacts_are_the_open_versions(spark, sf_dir):
     from ledgerline.sources.tables import contact_loads
 
     raw = contact_loads(spark, sf_dir)
-    plain = history.contact_history(raw, "2024-10-01 06:00:00", False)
-    spread = history.contact_history(raw, "2024-10-01 06:00:00", True)
-    assert spark_rows(plain) == spark_rows(spread)
-    assert spark_rows(history.stage_transitions(plain, False)) == \
-        spark_rows(history.stage_transitions(plain, True))
+    columns = ["customer_id", "lifecycle_stage", "acquisition_channel", "email", "created_at"]
+    versions = history.contact_history(raw, "2024-10-01 06:00:00").where("is_current")
+    assert spark_rows(history.current_contacts(raw).select(columns)) == spark_rows(versions.select(columns))
