@@ -1,8 +1,8 @@
 """Pre-load checks of extracted batches: non-empty, required columns, NULL rates.
 
 A batch is the records of one source's counted pages for one run date.  The
-three checks of all batches come from one aggregation per source: wire-key
-presence and NULLs of the normalised columns are counted in the same pass.
+three checks of all batches come from one scan: wire-key presence and NULLs of
+the normalised columns are counted per page, and counted pages add up to batches.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.sources.pages import scan_records
+from ledgerline.sources.pages import PAGE_KEYS, mark_counted, parse_pages
 from ledgerline.sources.specs import SPECS, SourceSpec, has_key
 
 EMPTY_MESSAGE = "No records returned — API may be down or auth expired."
@@ -23,31 +23,37 @@ def batch_profiles(pages: DataFrame, required: Mapping[str, tuple[str, ...]],
     """Per (source_name, run_date) of the pages and required column:
     record_count, present_count and null_count (``column_name`` NULL for a
     batch without records, which has no column rows)."""
-    profiles = []
-    for name, cols in required.items():
-        spec = specs.get(name)
-        if spec is None:
-            continue
-        recs = scan_records(pages, name, counted_only=True)
-        flags = {f"__has{i}": has_key(F.col("record"), spec.required[c]) for i, c in enumerate(cols)}
-        norm = spec.normalize(recs.withColumns(flags))
-        agg = norm.groupBy("run_date").agg(
-            F.count(F.lit(1)).alias("record_count"),
-            *[F.count_if(F.col(f"__has{i}")).alias(f"__p{i}") for i in range(len(cols))],
-            *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
-        rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                                  F.col(f"__p{i}").alias("present_count"),
-                                  F.col(f"__n{i}").alias("null_count"))
-                         for i, c in enumerate(cols)])
-        profiles.append(agg.select(F.lit(name).alias("source_name"), "run_date", "record_count",
-                                   F.inline(rows)))
-    out = profiles[0]
-    for p in profiles[1:]:
-        out = out.unionByName(p)
-    batches = (pages.where(F.col("source_name").isin(list(required)))
-               .select("source_name", "run_date").distinct())
-    return batches.join(out, ["source_name", "run_date"], "left").withColumn(
-        "record_count", F.coalesce("record_count", F.lit(0)).cast("bigint"))
+    known = {name: specs[name] for name in required if name in specs}
+    source = F.col("__source_name")
+    # Page keys get names that no normalised column has.
+    rows = parse_pages(pages.where(F.col("source_name").isin(list(required))), known).select(
+        *[F.col(c).alias(f"__{c}") for c in PAGE_KEYS], F.col("ok").alias("__ok"),
+        F.when(F.col("records").isNull(), 0).otherwise(F.size("records")).alias("__records"),
+        F.explode_outer("records").alias("__record"))
+    page, counts = rows.columns[:-1], {}
+    for name, spec in known.items():
+        mine = (source == name) & (F.col("__records") > 0)
+        flags = {}
+        for i, c in enumerate(required[name]):
+            flags[f"__{name}_present{i}"] = mine & has_key(F.col("__record"), spec.required[c])
+            flags[f"__{name}_null{i}"] = mine & F.col(c).isNull()
+        normalized = spec.normalize(rows.withColumn("record", F.when(mine, F.col("__record"))))
+        rows = normalized.select(*rows.columns, *[flag.alias(c) for c, flag in flags.items()])
+        counts |= {c: F.count_if(c) for c in flags}
+    per_page = rows.groupBy(*page).agg(*[n.alias(c) for c, n in counts.items()])
+    marked = mark_counted(per_page.withColumnsRenamed({f"__{c}": c for c in (*PAGE_KEYS, "ok")}))
+    batches = marked.groupBy("source_name", "run_date").agg(*[
+        F.coalesce(F.sum(F.when(F.col("counted"), F.col(c))), F.lit(0)).cast("bigint").alias(c)
+        for c in ("__records", *counts)])
+    columns = F.coalesce(*[
+        F.when((F.col("source_name") == name) & (F.col("__records") > 0), F.array(*[
+            F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                     F.col(f"__{name}_present{i}").alias("present_count"),
+                     F.col(f"__{name}_null{i}").alias("null_count"))
+            for i, c in enumerate(required[name])]))
+        for name in known])
+    return batches.select("source_name", "run_date", F.col("__records").alias("record_count"),
+                          F.inline_outer(columns))
 
 
 def non_empty(profiles: DataFrame) -> DataFrame:

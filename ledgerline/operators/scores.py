@@ -137,20 +137,23 @@ def conversion_propensity(history: DataFrame, current: DataFrame, payments: Data
 
     From the type-2 history, every version in a funnel stage before
     ``customer`` is an observation of a cohort (stage, channel, has_paid);
-    it converted when the contact reached the customer stage after it.  Cohort
+    it converted when the contact reached the customer stage after it, and
+    ``has_paid`` says whether the contact had paid when it began.  Cohort
     rates are smoothed towards the overall rate with ``smoothing``
     pseudo-observations.  Open contacts (current stage in the funnel but not
     customer) get the rate of their current cohort.
     """
     payers = (payments.where((F.col("status") == "succeeded") & F.col("customer_id").isNotNull())
               .groupBy("customer_id").agg(F.min("created_at").alias("first_paid_at")))
-    last_customer = (history.where(F.col("lifecycle_stage") == "customer")
-                     .groupBy("customer_id").agg(F.max("valid_from").alias("became_customer_at")))
+    milestones = history.groupBy("customer_id").agg(
+        F.max(F.when(F.col("lifecycle_stage") == "customer", F.col("valid_from"))).alias("became_customer_at"),
+        F.max("valid_from").alias("current_since"))
+    has_paid = F.coalesce(F.col("first_paid_at") <= F.col("since"), F.lit(False)).alias("has_paid")
     visits = (history.where(_rank("lifecycle_stage") < FUNNEL_RANK["customer"])
-              .join(last_customer, "customer_id", "left")
+              .join(milestones, "customer_id", "left")
               .join(payers, "customer_id", "left")
-              .select("lifecycle_stage", "acquisition_channel",
-                      (F.coalesce(F.col("first_paid_at") <= F.col("valid_from"), F.lit(False))).alias("has_paid"),
+              .withColumn("since", F.col("valid_from"))
+              .select("lifecycle_stage", "acquisition_channel", has_paid,
                       F.coalesce(F.col("became_customer_at") > F.col("valid_from"), F.lit(False))
                       .cast("int").alias("converted")))
     cohort_keys = ["lifecycle_stage", "acquisition_channel", "has_paid"]
@@ -173,9 +176,9 @@ def conversion_propensity(history: DataFrame, current: DataFrame, payments: Data
              .withColumn("propensity", (F.col("conversions") + smoothing * F.col("__base"))
                          / (F.col("observations") + F.lit(smoothing))))
     open_contacts = (current.where(_rank("lifecycle_stage") < FUNNEL_RANK["customer"])
+                     .join(milestones.withColumnRenamed("current_since", "since"), "customer_id", "left")
                      .join(payers, "customer_id", "left")
-                     .select("customer_id", "lifecycle_stage", "acquisition_channel", "lead_status",
-                             F.col("first_paid_at").isNotNull().alias("has_paid")))
+                     .select("customer_id", "lifecycle_stage", "acquisition_channel", "lead_status", has_paid))
     keyed = [open_contacts[k].eqNullSafe(rates[k]) for k in cohort_keys]
     return open_contacts.join(F.broadcast(rates), keyed, "left").select(
         open_contacts["customer_id"], open_contacts["lifecycle_stage"],

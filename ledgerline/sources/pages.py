@@ -2,9 +2,9 @@
 
 A landed page is one HTTP response (``landed_pages``).  Pages are parsed with
 an explicit envelope schema per source in a single pass; records keep their
-JSON text until a normaliser reads the fields it needs.  All of it is
-row-local except the few per-extraction and per-(source, date) groupings,
-whose inputs are one row per page, so the record volume never shuffles.
+JSON text until a normaliser reads the fields it needs.  Audits and health
+come from one small row per page, taken in a single scan; records are counted
+where they are read and do not shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.specs import SPECS, SourceSpec, normalize_charges
+from ledgerline.sources.specs import SPECS, SourceSpec
 
 PAGE_KEYS = ("page_id", "source_name", "run_date", "extract_id", "request_cursor", "fetched_at")
 
@@ -43,13 +43,23 @@ def parse_pages(pages: DataFrame, specs: Mapping[str, SourceSpec] = SPECS) -> Da
     return out.withColumn("next_cursor", nxt).drop(*env_cols.values())
 
 
-def counted_pages(parsed: DataFrame) -> DataFrame:
-    """For each (extract_id, request_cursor), the last-fetched ok page (ties: greatest page_id)."""
+def mark_counted(rows: DataFrame) -> DataFrame:
+    """Add ``answered`` and ``counted`` to rows that hold the page keys and ``ok``.
+
+    Of the ok pages of one (extract_id, request_cursor), the last fetched counts
+    (ties: greatest page_id); the request is answered if there is one.
+    """
     w = Window.partitionBy("extract_id", "request_cursor").orderBy(
-        F.col("fetched_at").desc(), F.col("page_id").desc())
-    return (parsed.where(F.col("ok"))
-            .withColumn("__rank", F.row_number().over(w))
-            .where(F.col("__rank") == 1).drop("__rank"))
+        F.desc("ok"), F.desc("fetched_at"), F.desc("page_id"))
+    return rows.withColumns({"answered": F.first("ok").over(w),
+                             "counted": F.col("ok") & (F.row_number().over(w) == 1)})
+
+
+def counted_pages(parsed: DataFrame) -> DataFrame:
+    """The ok pages without those that a later page of the same request supersedes."""
+    superseded = (mark_counted(parsed.select(*PAGE_KEYS, "ok"))
+                  .where(F.col("ok") & ~F.col("counted")).select("page_id"))
+    return parsed.where(F.col("ok")).join(superseded, "page_id", "left_anti")
 
 
 def scan_records(pages: DataFrame, source: str, counted_only: bool = False) -> DataFrame:
@@ -62,44 +72,52 @@ def scan_records(pages: DataFrame, source: str, counted_only: bool = False) -> D
                          F.posexplode("records").alias("record_index", "record"))
 
 
-def extraction_status(parsed: DataFrame) -> DataFrame:
-    """Per extraction: counted pages, records, missing next pages and completeness.
+def page_rows(pages: DataFrame, specs: Mapping[str, SourceSpec] = SPECS) -> DataFrame:
+    """One small row per page: its keys, ok, next_cursor, records and bad_records."""
+    parsed = parse_pages(pages, specs)
+    bad = [F.when(F.col("ok") & (F.col("source_name") == name), F.size(F.filter("records", spec.rejects)))
+           for name, spec in specs.items() if spec.rejects]
+    return parsed.select(*PAGE_KEYS, "ok", "next_cursor",
+                         F.when(F.col("records").isNull(), 0).otherwise(F.size("records")).alias("records"),
+                         F.coalesce(*bad, F.lit(0)).alias("bad_records"))
+
 
-    An extraction is complete when its first page (NULL request cursor) was
-    counted and every next cursor of its counted pages was requested by one
-    of them.
+def extraction_status(pages: DataFrame, specs: Mapping[str, SourceSpec] = SPECS) -> DataFrame:
+    """Per extraction: answered, counted pages, records, bad records, missing next pages, completeness.
+
+    An extraction belongs to one source and run date.  It is complete when its
+    first page (NULL request cursor) was counted and every next cursor of its
+    counted pages was requested by one of them.  Each page gives a row for the
+    cursor it was requested by and one for the cursor it names, so requests
+    and names meet in one grouping without a join.
     """
-    counted = counted_pages(parsed).select(
-        "source_name", "run_date", "extract_id", "request_cursor", "next_cursor",
-        F.size("records").alias("n_records"))
-    requested = counted.where(F.col("request_cursor").isNotNull()).select(
-        "extract_id", F.col("request_cursor").alias("next_cursor")).distinct()
-    dangling = (counted.where(F.col("next_cursor").isNotNull())
-                .join(requested, ["extract_id", "next_cursor"], "left_anti")
-                .groupBy("extract_id").agg(F.count(F.lit(1)).alias("missing_pages")))
-    per_extract = counted.groupBy("source_name", "run_date", "extract_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("n_records").cast("bigint").alias("records"),
-        F.max(F.col("request_cursor").isNull()).alias("has_first"))
-    all_extracts = parsed.select("source_name", "run_date", "extract_id").distinct()
-    return (all_extracts.join(per_extract, ["source_name", "run_date", "extract_id"], "left")
-            .join(dangling, "extract_id", "left")
-            .select("source_name", "run_date", "extract_id",
-                    F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-                    F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                    F.coalesce("missing_pages", F.lit(0)).cast("bigint").alias("missing_pages"),
-                    (F.coalesce("has_first", F.lit(False)) &
-                     F.coalesce(F.col("missing_pages") == 0, F.lit(True))).alias("complete")))
+    marked = mark_counted(page_rows(pages, specs))
+    asked = F.struct(F.col("request_cursor").alias("cursor"), F.lit(True).alias("asked"))
+    named = F.struct(F.col("next_cursor").alias("cursor"), F.lit(False).alias("asked"))
+    cursors = marked.select(
+        "source_name", "run_date", "extract_id", "answered", "counted", "records", "bad_records",
+        F.inline(F.when(F.col("counted") & F.col("next_cursor").isNotNull(), F.array(asked, named))
+                 .otherwise(F.array(asked))))
+    same = Window.partitionBy("extract_id", "cursor")
+    page = F.col("asked") & F.col("counted")
+    status = (cursors.withColumn("found", F.max(page).over(same))
+              .groupBy("source_name", "run_date", "extract_id").agg(
+        F.min("answered").alias("answered"),
+        F.count_if(page).alias("pages"),
+        F.coalesce(F.sum(F.when(page, F.col("records"))), F.lit(0)).alias("records"),
+        F.coalesce(F.sum(F.when(page, F.col("bad_records"))), F.lit(0)).alias("bad_records"),
+        F.count_if(~F.col("asked") & ~F.col("found")).alias("missing_pages"),
+        F.max(page & F.col("cursor").isNull()).alias("has_first")))
+    return status.withColumn("complete", F.col("has_first") & (F.col("missing_pages") == 0)).drop("has_first")
 
 
 def chain_audit(pages: DataFrame, specs: Mapping[str, SourceSpec] = SPECS) -> DataFrame:
     """Pages, records and cursor-chain completeness per (source_name, run_date)."""
-    status = extraction_status(parse_pages(pages, specs))
-    return status.groupBy("source_name", "run_date").agg(
-        F.count_distinct("extract_id").alias("extractions"),
-        F.sum("pages").cast("bigint").alias("pages"),
-        F.sum("records").cast("bigint").alias("records"),
-        F.sum("missing_pages").cast("bigint").alias("missing_pages"),
+    return extraction_status(pages, specs).groupBy("source_name", "run_date").agg(
+        F.count(F.lit(1)).alias("extractions"),
+        F.sum("pages").alias("pages"),
+        F.sum("records").alias("records"),
+        F.sum("missing_pages").alias("missing_pages"),
         F.min("complete").alias("complete"))
 
 
@@ -108,33 +126,14 @@ def source_health(pages: DataFrame, specs: Mapping[str, SourceSpec] = SPECS) ->
 
     Rules in order: every requested (extract_id, request_cursor) has a counted
     page ('no_response'); every extraction is complete ('incomplete_chain');
-    no charge record breaks a loader rule ('bad_record').
+    no record of a counted page is one that the loader rejects ('bad_record').
     """
-    parsed = parse_pages(pages, specs)
-    requests = parsed.groupBy("source_name", "run_date", "extract_id", "request_cursor").agg(
-        F.max("ok").alias("answered"))
-    answered = requests.groupBy("source_name", "run_date").agg(F.min("answered").alias("all_answered"))
-    status = extraction_status(parsed).groupBy("source_name", "run_date").agg(
-        F.min("complete").alias("complete"), F.sum("records").cast("bigint").alias("records"))
-    bad = bad_charge_counts(parsed)
-    joined = (answered.join(status, ["source_name", "run_date"], "left")
-              .join(bad, ["source_name", "run_date"], "left"))
-    reason = (F.when(~F.col("all_answered"), "no_response")
-              .when(~F.coalesce("complete", F.lit(False)), "incomplete_chain")
-              .when(F.coalesce("bad_records", F.lit(0)) > 0, "bad_record"))
-    return joined.select("source_name", "run_date", reason.isNull().alias("healthy"),
-                         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                         reason.alias("reason"))
-
-
-def bad_charge_counts(parsed: DataFrame) -> DataFrame:
-    """Charge records of counted pages that break a loader rule, per run date."""
-    counted = counted_pages(parsed.where(F.col("source_name") == "stripe"))
-    records = counted.select("page_id", "run_date", "source_name",
-                             F.posexplode("records").alias("record_index", "record"))
-    flagged = normalize_charges(records)
-    return flagged.groupBy(F.lit("stripe").alias("source_name"), "run_date").agg(
-        F.count_if(~F.col("is_valid")).alias("bad_records"))
+    reason = (F.when(~F.min("answered"), "no_response")
+              .when(~F.min("complete"), "incomplete_chain")
+              .when(F.sum("bad_records") > 0, "bad_record"))
+    return (extraction_status(pages, specs).groupBy("source_name", "run_date")
+            .agg(reason.alias("reason"), F.sum("records").alias("records"))
+            .select("source_name", "run_date", F.col("reason").isNull().alias("healthy"), "records", "reason"))
 
 
 def counted_records(pages: DataFrame, source: str) -> DataFrame:

@@ -39,6 +39,8 @@ class SourceSpec:
     normalize: Callable[[DataFrame], DataFrame]
     # Normalised column -> wire key path whose presence means the column is present.
     required: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    # Whether the loader cannot accept a record (its JSON text); None accepts all.
+    rejects: Callable[[Column], Column] | None = None
 
     def envelope_schema(self) -> str:
         return f"{self.records_field} array<string>, {self.envelope_fields}"
@@ -78,6 +80,11 @@ def charge_reasons(keys: Column, rec: Column) -> Column:
     return F.when(joined != "", joined)
 
 
+def charge_rejected(record: Column) -> Column:
+    """Whether a charge record, as JSON text, breaks a loader rule."""
+    return charge_reasons(F.json_object_keys(record), F.from_json(record, CHARGE_RECORD)).isNotNull()
+
+
 def normalize_charges(records: DataFrame) -> DataFrame:
     """Charge objects (JSON text in ``record``) to flat raw charge rows.
 
@@ -200,7 +207,8 @@ STRIPE = SourceSpec(
     name="stripe", records_field="data", envelope_fields="has_more boolean",
     next_cursor=_charge_next, normalize=normalize_charges,
     required={"payment_id": ("id",), "amount": ("amount",), "currency": ("currency",),
-              "status": ("status",), "created_at": ("created",)})
+              "status": ("status",), "created_at": ("created",)},
+    rejects=charge_rejected)
 
 HUBSPOT = SourceSpec(
     name="hubspot", records_field="results", envelope_fields="paging struct<next struct<after string>>",

@@ -49,3 +49,10 @@ def test_guest_payments_share_the_deduplication_shuffle(spark, sf_dir):
     df = staging_jobs.revenue_mart(spark, sf_dir)
     df.collect()
     assert "ReusedExchange" in plan_text(df)
+
+
+@pytest.mark.parametrize("job, scans", [(ingest_jobs.page_chain_audit, 1), (ingest_jobs.ingest_isolated, 1),
+                                        (ingest_jobs.validate_all, 2)])
+def test_landed_pages_are_summarised_in_few_scans(spark, sf_dir, job, scans):
+    plan = plan_text(job(spark, sf_dir))
+    assert plan.count("FileScan") <= scans and "Join" not in plan

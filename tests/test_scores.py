@@ -87,6 +87,21 @@ def test_propensity_equals_smoothed_cohort_rates(spark):
     assert out["c"].propensity == pytest.approx(round((0 + 2 * base) / (1 + 2), 4))
 
 
+def test_propensity_counts_payments_before_the_current_stage_only(spark):
+    ts = dt.datetime.fromisoformat
+    hist = spark.createDataFrame([  # made-up customer versions for the test
+        ("early", "lead", "email", ts("2024-01-10 00:00:00")),
+        ("late", "lead", "email", ts("2024-01-10 00:00:00")),
+    ], "customer_id string, lifecycle_stage string, acquisition_channel string, valid_from timestamp")
+    current = hist.select("customer_id", "lifecycle_stage", "acquisition_channel", F.lit("new").alias("lead_status"))
+    pay = spark.createDataFrame([("early", "succeeded", ts("2024-01-02 00:00:00")),
+                                 ("late", "succeeded", ts("2024-01-20 00:00:00"))],
+                                "customer_id string, status string, created_at timestamp")
+    out = {r.customer_id: r for r in scores.conversion_propensity(hist, current, pay).collect()}
+    assert (out["early"].has_paid, out["late"].has_paid) == (True, False)
+    assert (out["early"].cohort_size, out["late"].cohort_size) == (1, 1)
+
+
 def test_approx_paying_customers_within_tolerance(spark, sf_dir):
     got = {r.payment_date: r.paying_customers
            for r in revenue_reports.approx_paying_customers_daily(spark, sf_dir).collect()}
