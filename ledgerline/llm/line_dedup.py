@@ -31,6 +31,7 @@ UNIT_LINES = 256
 PACKED_LINES = 32
 COLUMNS = 4096
 CHUNK = 1 << 16
+KNOWN_LINES = 1 << 19
 _MULTIPLIERS = np.random.default_rng(1).integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) * 2 + 1
 
 
@@ -65,13 +66,17 @@ def _line_table(df: DataFrame) -> DataFrame:
     """Rows (id, doc, line_no, line, keys) of all lines that are not blank, without their text.
 
     ``line`` and ``doc`` are the XXH64 hashes of the line and of the whole text.  A
-    line that a batch has had before has no keys.
+    line that its task has had before has no keys; after ``KNOWN_LINES`` different
+    lines a task starts to give keys anew.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = set()
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
-                owner, number, names, new, texts, docs = [], [], [], {}, [], []
+                owner, number, names, new, texts, docs = [], [], [], [], [], []
+                if len(known) > KNOWN_LINES:
+                    known.clear()
                 for i, text in enumerate(rows.column(1)):
                     data = (text.as_py() or "").encode()
                     docs.append(xxhash.xxh64_intdigest(data, 42))
@@ -80,14 +85,15 @@ def _line_table(df: DataFrame) -> DataFrame:
                             owner.append(i)
                             number.append(n)
                             name = xxhash.xxh64_intdigest(line, 42)
-                            if name not in new:
-                                new[name] = len(names)
+                            if name not in known:
+                                known.add(name)
+                                new.append(len(names))
                                 texts.append(line)
                             names.append(name)
                 if not names:
                     continue
                 has_keys = np.zeros(len(names), bool)
-                has_keys[list(new.values())] = True
+                has_keys[new] = True
                 keys = band_keys(texts).view(np.int64)
                 offsets = np.append(0, np.cumsum(has_keys * BANDS)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))
@@ -148,7 +154,8 @@ def _compare_units(batches: Iterator[pa.RecordBatch], threshold: float) -> Itera
 
 def _links(lines: DataFrame, df: DataFrame, threshold: float) -> DataFrame:
     """Edges (a, b) that join all lines that share a band and are at least ``threshold`` alike."""
-    banded = lines.where(F.size("keys") > 0).select("line", F.explode("keys").alias("key"))
+    # Grouping and join read the same shuffle.
+    banded = lines.where(F.size("keys") > 0).select("line", F.explode("keys").alias("key")).repartition("key")
     shared = (banded.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"))
               .where("low < high").select("key"))
     members = saved(banded.join(shared, "key").distinct(), "line-bands")
@@ -161,9 +168,8 @@ def _links(lines: DataFrame, df: DataFrame, threshold: float) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("line", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit")))
     texts = (df.select(F.explode(F.split("text", "\n")).alias("text"))
-             .select(F.xxhash64("text").alias("line"), "text")
-             .join(members.select("line").distinct(), "line", "left_semi")
-             .groupBy("line").agg(F.first("text").alias("text")))
+             .groupBy(F.xxhash64("text").alias("line")).agg(F.first("text").alias("text"))
+             .join(members.select("line").distinct(), "line", "left_semi"))
     return (units.join(saved(texts, "line-texts"), "line").select("unit", "line", "text")
             .repartition("unit").sortWithinPartitions("unit")
             .mapInArrow(lambda batches: _compare_units(batches, threshold), "a bigint, b bigint"))
