@@ -200,12 +200,13 @@ def without_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str
                .groupBy(F.col("id").alias("of_id"), F.col("doc").alias("of_doc"))
                .agg(F.collect_set("line_no").alias("removed")))
     texts = df.withColumn("__doc", F.xxhash64(text_col))
-    parts = F.split(text_col, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
+    # A column of its own: inside a lambda the text would be split again for every line.
+    joined = (texts.join(removed, (F.col("__doc") == F.col("of_doc")) & F.col(id_col).eqNullSafe(F.col("of_id")), "left")
+              .withColumn("__parts", F.split(text_col, "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("__parts") - 1), F.col("removed"))
     text = F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n"))
-    counted = F.size(F.filter(parts, lambda x: F.length(F.btrim(x, F.lit(" \t\r\v\f"))) > 0))
-    return (texts.join(removed, (F.col("__doc") == F.col("of_doc")) & F.col(id_col).eqNullSafe(F.col("of_id")), "left")
-            .select(*[text.alias(c) if c == text_col else F.col(c) for c in df.columns],
-                    F.when(F.col(text_col).isNull(), 0).otherwise(counted).alias("lines"),
-                    F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed")))
+        F.array_join(F.transform(left, lambda i: F.get("__parts", i)), "\n"))
+    counted = F.size(F.filter("__parts", lambda x: F.length(F.btrim(x, F.lit(" \t\r\v\f"))) > 0))
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in df.columns],
+                         F.when(F.col(text_col).isNull(), 0).otherwise(counted).alias("lines"),
+                         F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed"))
