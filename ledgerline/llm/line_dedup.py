@@ -184,7 +184,8 @@ def without_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str
     NULL ids come first.  Blank lines stay and are not counted.  NULL texts stay
     NULL.  A text that loses all its lines keeps its blank ones only.  Rows that
     repeat id and text are treated as one document and stay alike.  An empty
-    table gives an empty table.
+    table gives an empty table.  Columns of ``df`` that are already named lines
+    or lines_removed are replaced.
     """
     slim = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = saved(_line_table(slim), "lines")
@@ -197,16 +198,17 @@ def without_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str
     kept = joined.groupBy("component").agg(F.min("first").alias("kept"))
     removed = (lines.select("line", "id", "doc", "line_no").join(joined.join(kept, "component").select("line", "kept"), "line")
                .where(~place.eqNullSafe(F.col("kept")))
-               .groupBy(F.col("id").alias("of_id"), F.col("doc").alias("of_doc"))
-               .agg(F.collect_set("line_no").alias("removed")))
+               .groupBy(F.col("id").alias("__of_id"), F.col("doc").alias("__of_doc"))
+               .agg(F.collect_set("line_no").alias("__removed")))
     texts = df.withColumn("__doc", F.xxhash64(text_col))
     # A column of its own: inside a lambda the text would be split again for every line.
-    joined = (texts.join(removed, (F.col("__doc") == F.col("of_doc")) & F.col(id_col).eqNullSafe(F.col("of_id")), "left")
+    joined = (texts.join(removed, (F.col("__doc") == F.col("__of_doc")) & F.col(id_col).eqNullSafe(F.col("__of_id")), "left")
               .withColumn("__parts", F.split(text_col, "\n")))
-    left = F.array_except(F.sequence(F.lit(0), F.size("__parts") - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(
+    left = F.array_except(F.sequence(F.lit(0), F.size("__parts") - 1), F.col("__removed"))
+    text = F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(left, lambda i: F.get("__parts", i)), "\n"))
     counted = F.size(F.filter("__parts", lambda x: F.length(F.btrim(x, F.lit(" \t\r\v\f"))) > 0))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in df.columns],
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in df.columns
+                           if c not in ("lines", "lines_removed")],
                          F.when(F.col(text_col).isNull(), 0).otherwise(counted).alias("lines"),
-                         F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed"))
+                         F.coalesce(F.size("__removed"), F.lit(0)).alias("lines_removed"))

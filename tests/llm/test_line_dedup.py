@@ -59,9 +59,9 @@ def expected_texts(rows, threshold):
 
 def test_one_line_of_each_group_stays(spark):
     rows = made_up_documents()
-    df = spark.createDataFrame(rows, SCHEMA).drop("lines", "removed")
+    df = spark.createDataFrame(rows, SCHEMA)
     got = line_dedup.without_repeated_lines(df)
-    assert got.columns == [*df.columns, "lines", "lines_removed"]
+    assert got.columns == ["doc_id", "text", "removed", "n_chars", "lines", "lines_removed"]
     got = sorted(((str(r.doc_id), r.text, r.lines, r.lines_removed) for r in got.collect()), key=str)
     assert got == expected_texts(rows, 0.8)
     assert sum(r[3] for r in got) > 40
