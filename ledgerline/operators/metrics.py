@@ -7,6 +7,8 @@ rows count, as on the dashboard.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,16 +30,17 @@ def _since(as_of, days: int) -> Column:
     return F.date_sub(F.lit(as_of).cast("date"), days)
 
 
-def daily_revenue(mart: DataFrame, as_of, days: int = 30, lookback: int | None = None) -> DataFrame:
+def daily_revenue(mart: DataFrame, as_of, days: int = 30, lookback: int | None = None,
+                  by: Sequence[str] = ("payment_date", "currency", "acquisition_channel")) -> DataFrame:
     """Succeeded revenue per (payment_date, currency, channel) since ``as_of - days``.
 
     ``lookback`` widens the date filter (for period comparisons) without
-    changing the grouping.  The date predicate reaches the Parquet scan, and
+    changing the grouping.  With fewer columns in ``by``, ``mart`` needs no others.  The date predicate reaches the Parquet scan, and
     partition pruning applies when the mart is partitioned by payment_date.
     """
     start = _since(as_of, lookback if lookback is not None else days)
     return (mart.where((F.col("status") == "succeeded") & (F.col("payment_date") >= start))
-            .groupBy("payment_date", "currency", "acquisition_channel")
+            .groupBy(*by)
             .agg(F.count("payment_id").alias("payment_count"),
                  F.sum("amount").alias("gross_revenue"),
                  F.sum("net_revenue").alias("net_revenue"),

@@ -1,4 +1,9 @@
-"""Dashboard reports: trailing-window revenue and customer funnel figures."""
+"""Dashboard reports: trailing-window revenue and customer funnel figures.
+
+The revenue reports take ``table``, the folder of a maintained revenue table (see
+``revenue_tables``), and then read only the days of their window from it.  Without
+it they derive the figures from the raw loads.
+"""
 
 from __future__ import annotations
 
@@ -8,59 +13,65 @@ from pyspark.sql import functions as F
 from ledgerline.operators import history, metrics
 from ledgerline.plans.inputs import Inputs
 from ledgerline.plans.params import AS_OF, TRAILING_DAYS
+from ledgerline.plans.revenue_tables import read_revenue_table
 
 
-def _daily(spark, data_dir, as_of, days=TRAILING_DAYS) -> DataFrame:
-    return metrics.daily_revenue(Inputs(spark, data_dir).revenue_mart(), as_of, days)
+def _revenue(spark, data_dir, table, attributed: bool = False) -> DataFrame:
+    """Revenue rows; contact columns are joined from the raw loads only when ``attributed``."""
+    inputs = Inputs(spark, data_dir)
+    if table is not None:
+        return read_revenue_table(spark, table)
+    return inputs.revenue_mart() if attributed else inputs.measured_payments()
 
 
-def daily_revenue(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """Succeeded revenue per day, currency and channel over the trailing window."""
-    return _daily(spark, data_dir, as_of).orderBy(F.col("payment_date").desc())
+def _daily(spark, data_dir, as_of, table) -> DataFrame:
+    return metrics.daily_revenue(_revenue(spark, data_dir, table, attributed=True), as_of, TRAILING_DAYS)
 
 
-def daily_revenue_from_table(spark: SparkSession, table_path: str, as_of=AS_OF) -> DataFrame:
-    """Daily revenue read from a maintained revenue table (see ``revenue_tables``).
+def _daily_totals(spark, data_dir, as_of, table) -> DataFrame:
+    """The daily frame over all channels together."""
+    return metrics.daily_revenue(_revenue(spark, data_dir, table), as_of, TRAILING_DAYS,
+                                 by=("payment_date", "currency"))
 
-    The table is partitioned by payment_date, so the window's date filter
-    prunes partitions and only the last ``TRAILING_DAYS`` days are read.
-    """
-    return metrics.daily_revenue(spark.read.parquet(table_path), as_of).orderBy(F.col("payment_date").desc())
+
+def daily_revenue(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
+    """Succeeded revenue per day, currency and channel over the trailing window."""
+    return _daily(spark, data_dir, as_of, table).orderBy(F.col("payment_date").desc())
 
 
-def net_revenue_30d(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def net_revenue_30d(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Net revenue of the trailing window, all currencies added."""
-    return metrics.net_revenue_total(_daily(spark, data_dir, as_of))
+    return metrics.net_revenue_total(_daily_totals(spark, data_dir, as_of, table))
 
 
-def revenue_delta(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def revenue_delta(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Current against prior period net revenue, in percent."""
-    return metrics.period_delta(Inputs(spark, data_dir).revenue_mart(), as_of, TRAILING_DAYS)
+    return metrics.period_delta(_revenue(spark, data_dir, table), as_of, TRAILING_DAYS)
 
 
-def avg_daily_mrr(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def avg_daily_mrr(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Mean daily MRR over the dates of the window that have payments."""
-    return metrics.average_daily_mrr(_daily(spark, data_dir, as_of))
+    return metrics.average_daily_mrr(_daily_totals(spark, data_dir, as_of, table))
 
 
-def daily_net_revenue(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def daily_net_revenue(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Net revenue per day of the trailing window, for the trend chart."""
-    return metrics.daily_net_revenue(_daily(spark, data_dir, as_of))
+    return metrics.daily_net_revenue(_daily_totals(spark, data_dir, as_of, table))
 
 
-def revenue_by_channel(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def revenue_by_channel(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Net revenue per channel over the trailing window; unattributed payments left out."""
-    return metrics.revenue_by_channel(_daily(spark, data_dir, as_of))
+    return metrics.revenue_by_channel(_daily(spark, data_dir, as_of, table))
 
 
-def revenue_by_channel_with_unattributed(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def revenue_by_channel_with_unattributed(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Net revenue per channel over the trailing window, unattributed payments as their own row."""
-    return metrics.revenue_by_channel(_daily(spark, data_dir, as_of), include_unattributed=True)
+    return metrics.revenue_by_channel(_daily(spark, data_dir, as_of, table), include_unattributed=True)
 
 
-def revenue_by_currency_30d(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def revenue_by_currency_30d(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """Trailing-window revenue per currency."""
-    return metrics.revenue_by_currency(_daily(spark, data_dir, as_of))
+    return metrics.revenue_by_currency(_daily_totals(spark, data_dir, as_of, table))
 
 
 def _summary(spark, data_dir) -> DataFrame:
@@ -87,16 +98,16 @@ def lifecycle_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.lifecycle_funnel_by_channel(_summary(spark, data_dir))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
     """The four headline cards in one row.
 
     Revenue figures come from one pass over the mart's last two periods;
     the one-row results are stacked and collapsed with ``max``, so no join is
     needed to put them side by side.
     """
-    inputs = Inputs(spark, data_dir)
     days = TRAILING_DAYS
-    wide = metrics.daily_revenue(inputs.revenue_mart(), as_of, days, lookback=2 * days)
+    wide = metrics.daily_revenue(_revenue(spark, data_dir, table), as_of, days, lookback=2 * days,
+                                 by=("payment_date", "currency"))
     start = F.date_sub(F.lit(as_of).cast("date"), days)
     current = wide.where(F.col("payment_date") >= start)
     parts = [

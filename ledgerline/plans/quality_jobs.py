@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality, staging
 from ledgerline.plans import contracts as C
 from ledgerline.plans.inputs import Inputs
+from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import RAW_SCHEMAS, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _staged(spark, data_dir):
     inputs = Inputs(spark, data_dir)
@@ -127,11 +132,26 @@ def model_test_report(spark: SparkSession, inputs: Inputs, mart: DataFrame) -> D
 def contract_tests(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
     """The model-build test stage: all checks in one report.
 
-    With ``fail_on_error`` the build fails (``quality.CheckFailed``) when any
-    check fails; the report itself is returned either way.
+    The run's folder keeps the report and, beside it, a one-row table ``status``:
+    the build is failed when any check fails.  With ``fail_on_error`` a failed
+    build also raises ``quality.CheckFailed``.
     """
     inputs = Inputs(spark, data_dir)
-    report = model_test_report(spark, inputs, inputs.revenue_mart())
+    folder = new_run_dir(spark, "model-tests")
+    return recorded_tests(model_test_report(spark, inputs, inputs.revenue_mart()), folder, fail_on_error)
+
+
+def recorded_tests(report: DataFrame, folder: str, fail_on_error: bool = False) -> DataFrame:
+    """Write a test report and the build status that follows from it; return the written report."""
+    spark = report.sparkSession
+    report.write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    failed = F.count_if(~F.col("passed"))
+    status = report.agg(F.when(failed > 0, "failed").otherwise("succeeded").alias("status"), failed.alias("failed_checks"))
+    status.write.parquet(f"{folder}/status")
+    outcome = spark.read.parquet(f"{folder}/status").first()
+    log.log(logging.ERROR if outcome.failed_checks else logging.INFO,
+            "model build %s: %d failed checks, see %s", outcome.status, outcome.failed_checks, folder)
     if fail_on_error:
         quality.require_passed(report, "model tests")
     return report

@@ -70,21 +70,23 @@ def high_water_mark(table: DataFrame):
     return table.agg(F.max("_partition_date")).first()[0]
 
 
-def incremental_rows(staged_payments: DataFrame, mark) -> DataFrame:
-    """Staged payments loaded after the mark (strictly); a None mark admits all."""
+def incremental_rows(payments: DataFrame, mark) -> DataFrame:
+    """Raw or staged payments loaded after the mark (strictly); a None mark admits all."""
     if mark is None:
-        return staged_payments
-    return staged_payments.where(F.col("_partition_date") > _date(mark))
+        return payments
+    return payments.where(F.col("_partition_date") > _date(mark))
 
 
 def refresh_revenue_table(spark: SparkSession, path: str, charges: DataFrame,
                           contacts: DataFrame) -> list:
     """Incremental run: admit payments loaded after the table's mark and merge
-    them by revenue_key, rewriting only the payment_date partitions touched."""
+    them by revenue_key, rewriting only the payment_date partitions touched.
+
+    Only payments with a load after the mark are staged again, each from all its
+    raw rows, so the work follows the new loads and not the whole history.
+    """
     mark = high_water_mark(read_revenue_table(spark, path))
-    batch = marts.revenue_mart(incremental_rows(staging.stage_payments(charges), mark),
-                               staging.stage_contacts(contacts))
-    return tbl.merge_into_table(spark, path, batch, KEY, PARTITION, CLUSTER)
+    return _restage(spark, path, charges, incremental_rows(charges, mark), contacts, mark)
 
 
 def restate_payments(spark: SparkSession, path: str, all_charges: DataFrame, late: DataFrame,
@@ -97,12 +99,17 @@ def restate_payments(spark: SparkSession, path: str, all_charges: DataFrame, lat
     creation days of the affected raw rows, and only touched partitions are
     rewritten.
     """
+    return _restage(spark, path, all_charges, late, contacts, None)
+
+
+def _restage(spark, path, charges, late, contacts, mark) -> list:
+    """Stage the payments of ``late`` from all their raw rows and merge those whose latest load is after ``mark``."""
     ids = late.select("payment_id").distinct()
     history = tbl.cut_lineage(
-        all_charges.join(ids, all_charges["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi"))
+        charges.join(ids, charges["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi"))
     # A stored row carries the creation day of one of its payment's raw versions.
     days = [r[0] for r in history.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
-    batch = marts.revenue_mart(staging.stage_payments(history), staging.stage_contacts(contacts))
+    batch = marts.revenue_mart(incremental_rows(staging.stage_payments(history), mark), staging.stage_contacts(contacts))
     return tbl.merge_into_table(spark, path, batch, KEY, PARTITION, CLUSTER, candidates=days)
 
 

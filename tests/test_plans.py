@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline.plans import (customer_jobs, dashboard, ingest_jobs, quality_jobs, revenue_reports,
                               revenue_tables, staging_jobs)
+from ledgerline.plans.inputs import Inputs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -22,8 +23,13 @@ def test_top_one_per_key_is_limited_before_and_after_the_shuffle(spark, sf_dir):
     assert "Partial" in plan and "Final" in plan
 
 
+def model_tests(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    return quality_jobs.model_test_report(spark, inputs, inputs.revenue_mart())
+
+
 @pytest.mark.parametrize("job", [staging_jobs.revenue_mart, dashboard.dashboard_kpis,
-                                 customer_jobs.scd2_history, quality_jobs.contract_tests,
+                                 customer_jobs.scd2_history, model_tests,
                                  ingest_jobs.validate_all, revenue_reports.duplicate_load_audit])
 def test_batch_jobs_run_no_python_on_executors(spark, sf_dir, job):
     plan = plan_text(job(spark, sf_dir))
@@ -39,7 +45,7 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 def test_dashboard_reads_only_the_window_partitions(spark, sf_dir, tmp_path):
     path = str(tmp_path / "revenue")
     revenue_tables.write_revenue_table(staging_jobs.revenue_mart(spark, sf_dir), path)
-    df = dashboard.daily_revenue_from_table(spark, path, as_of="2024-09-30")
+    df = dashboard.daily_revenue(spark, sf_dir, as_of="2024-09-30", table=path)
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(payment_date" in plan and "2024-08-31" in plan
     assert df.count() == dashboard.daily_revenue(spark, sf_dir).count()

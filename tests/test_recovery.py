@@ -8,8 +8,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import scores, tables
-from ledgerline.plans import nightly, quality_jobs
+from ledgerline.operators import audits, scores, tables
+from ledgerline.plans import dashboard, nightly, quality_jobs, revenue_tables
 from ledgerline.sources import specs
 from ledgerline.streaming.landing import land_pages_stream
 
@@ -70,3 +70,31 @@ def test_a_contact_can_convert_again(spark, stages, converted):
                                 "customer_id string, lifecycle_stage string, acquisition_channel string, lead_status string")
     payments = spark.createDataFrame([], "customer_id string, status string, created_at timestamp")
     assert scores.conversion_propensity(history, now, payments).first().propensity == converted
+
+
+def test_a_failing_check_fails_the_build(spark, tmp_path):
+    schema = "dataset string, check string, passed boolean"
+    for passed, status in ((True, ("succeeded", 0)), (False, ("failed", 1))):
+        report = spark.createDataFrame([("a", "unique", True), ("b", "unique", passed)], schema)
+        got = quality_jobs.recorded_tests(report, f"{tmp_path}/{passed}")
+        assert sorted(map(tuple, got.collect())) == [("a", "unique", True), ("b", "unique", passed)]
+        assert tuple(spark.read.parquet(f"{tmp_path}/{passed}/status").first()) == status
+
+
+def test_revenue_cards_read_the_maintained_table(spark, small_dir, tmp_path):
+    revenue_tables.build_revenue_mart(spark, small_dir, f"{tmp_path}/table")
+    for card in (dashboard.daily_revenue, dashboard.dashboard_kpis, dashboard.revenue_delta, dashboard.revenue_by_currency_30d):
+        stored = card(spark, small_dir, table=f"{tmp_path}/table")
+        assert sorted(map(str, stored.collect())) == sorted(map(str, card(spark, small_dir).collect()))
+
+
+def test_cohorts_count_customers_by_months_since_their_first_payment(spark):
+    rows = [("a", "succeeded", dt.date(2024, 1, 31), 10), ("a", "succeeded", dt.date(2024, 3, 1), 5),
+            ("a", "succeeded", dt.date(2024, 3, 9), 5), ("b", "succeeded", dt.date(2024, 1, 2), 1),
+            ("b", "failed", dt.date(2024, 2, 2), 99), ("c", "failed", dt.date(2024, 1, 1), 7),
+            ("c", "succeeded", dt.date(2024, 2, 1), 3), (None, "succeeded", dt.date(2024, 1, 1), 50),
+            ("d", "succeeded", None, 50)]
+    payments = spark.createDataFrame(rows, "customer_id string, status string, payment_date date, net_revenue int")
+    got = sorted((r.cohort_month.month, r.months_since, r.cohort_customers, r.active_customers, r.retention, int(r.net_revenue))
+                 for r in audits.revenue_cohorts(payments).collect())
+    assert got == [(1, 0, 2, 2, 1.0, 11), (1, 2, 2, 1, 0.5, 10), (2, 0, 1, 1, 1.0, 3)]
