@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe, chat, embedding_dedup, language_id, line_dedup, mixing, simhash, token_files,
-                            topk_search, warc)
+from ledgerline.llm import (bpe, chat, embedding_dedup, exact_dedup, language_id, line_dedup, mixing, simhash,
+                            source_divergence, token_files, topk_search, warc)
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table
 
@@ -92,3 +92,16 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near copies and the smallest id of its group."""
     return embedding_dedup.near_duplicate_vectors(
         read_table(spark, data_dir, "embeddings"), threshold=0.9).withColumnRenamed("id", "vec_id")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts, the row that stays in it, and a digest of the compared text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
+        "text_sha256", F.sha2(exact_dedup.without_white_space("text"), 256))
+    return exact_dedup.duplicate_groups(documents, carry=["text_sha256"]).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "row.text_sha256")
+
+
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources, and its most typical words."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
