@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bpe, chat, embedding_dedup, exact_dedup, language_id, line_dedup, mixing, simhash,
-                            source_divergence, token_files, topk_search, warc)
+from ledgerline.llm import (bpe, chat, embedding_dedup, exact_dedup, language_id, line_dedup, mixing, periodic_runs,
+                            simhash, source_divergence, token_files, topk_search, warc)
 from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table
 
@@ -105,3 +105,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's words are from those of its language's other sources, and its most typical words."""
     return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def digests_of_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of repeated stretches, the longest one, and digests of all and of the text without them."""
+    found = periodic_runs.repeated_runs(documents)
+    first = F.array_min(F.transform("runs", lambda r: F.struct(-r.length, r.start, r.period)))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return (found.withColumn("first", first).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), F.col("first.start"),
+        (-F.col("first.col1")).alias("length"), F.col("first.period"),
+        F.floor(-1000 * F.col("first.col1") / F.col("first.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
