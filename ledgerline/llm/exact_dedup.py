@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import saved
 
 WHITE_SPACE = " \t\n\v\f\r"
+LARGE_GROUPS = 1000
 
 
 def without_white_space(text: Column | str) -> Column:
@@ -64,15 +65,19 @@ def duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _with_groups(rows: DataFrame) -> DataFrame:
     """Mark the row that stays among the rows of each key.
 
-    Keys are aggregated before they are shuffled, and only those with several
-    rows are joined back, so a key with very many rows costs no task more than
-    its share.
+    Keys are aggregated before they are shuffled.  Of the groups joined back to
+    the rows, those with more than a thousandth of all rows, of which there are
+    fewer than a thousand, are broadcast, so their rows stay where they are.
     """
     best = F.min(F.struct((-F.col("length")).alias("length"), F.col("id").isNull().alias("nameless"), "id", "number"))
-    groups = (rows.groupBy("key").agg(best.alias("best"), F.count("*").alias("size")).where("size > 1")
-              .select("key", F.col("best.id").alias("best_id"), F.col("best.number").alias("best_number"), "size"))
+    groups = saved(rows.groupBy("key").agg(best.alias("best"), F.count("*").alias("size")).where("size > 1")
+                   .select("key", F.col("best.id").alias("best_id"), F.col("best.number").alias("best_number"), "size"),
+                   "exact-dedup")
+    large = F.col("size") > rows.count() / LARGE_GROUPS
+    many = F.broadcast(groups.where(large))
+    others = rows.join(many.select("key"), "key", "left_anti").join(groups.where(~large), "key", "left")
     alone = F.col("size").isNull()
-    return rows.join(groups, "key", "left").select(
+    return rows.join(many, "key").unionByName(others).select(
         "id", F.when(alone, F.col("id")).otherwise(F.col("best_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1).cast("bigint")).alias("group_size"),
         (alone | (F.col("number") == F.col("best_number"))).alias("kept"), "row")
