@@ -121,21 +121,20 @@ def source_divergence(df: DataFrame, text_col: str = "text", lang_col: str = "la
     one, other columns of ``df`` are not read, and an empty table gives no rows.
     """
     counts = saved(term_counts(df, text_col, lang_col, source_col), "source-divergence")
-    known = (counts.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
-             .where(F.col("docs") >= least_docs).select("lang", "term"))
+    known = saved(counts.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
+                  .where(F.col("docs") >= least_docs).select("lang", "term"), "source-divergence")
     kept = saved(counts.join(known, ["lang", "term"], "left_semi").select("lang", "source", "term", "n"),
                  "source-divergence")
     sizes = (counts.where("term is null").select("lang", "source")
              .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
              .fillna(0, "total"))
-    # A shard has about shard_cells cells, whatever the number of words and sources.
     langs = (sizes.groupBy("lang").agg(F.count("*").alias("sources"))
-             .join(kept.groupBy("lang").agg(F.count_distinct("term").alias("kept")), "lang", "left").fillna(0, "kept")
-             .withColumn("shards", F.ceil(F.col("kept") * F.col("sources") / shard_cells).cast("int") + 1))
+             .join(known.groupBy("lang").agg(F.count("*").alias("kept")), "lang", "left").fillna(0, "kept"))
+    # No shard of any language has more than about shard_cells cells.
+    shards = (langs.agg(F.max(F.col("kept") * F.col("sources"))).first()[0] or 0) // shard_cells + 1
     sides = sizes.join(langs, "lang").select(
-        "lang", "source", "total", "kept", F.explode(F.sequence(F.lit(1), "shards")).alias("shard"))
-    cells = kept.join(langs, "lang").select(
-        "lang", "source", "term", "n", (F.pmod(F.xxhash64("term"), "shards") + 1).cast("int").alias("shard"))
+        "lang", "source", "total", "kept", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    cells = kept.withColumn("shard", F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int"))
 
     def compare(cell: pa.Table, side: pa.Table) -> pa.Table:
         side = side.sort_by("source")
