@@ -1,17 +1,13 @@
-"""Table writes on Parquet folders: appends, key merges, schema alignment and
-partition rewrites.
+"""Writes to Parquet folders: appends, batches of a stream, partitioned layouts, and merges as plans.
 
-Parquet has no transaction log, so every replacing write first cuts the
-lineage with a reliable checkpoint (in the shared checkpoint folder) and
-then overwrites; the source files can be replaced because nothing reads
-them any more.  Merges touch only the partitions that hold affected rows.
+Tables that are changed after they were written are in ``live_tables``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -131,82 +127,12 @@ def empty_partition(spark: SparkSession, path: str, partition_col: str, value, s
      .parquet(f"{path.rstrip('/')}/{partition_col}={name}"))
 
 
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
-                         affected: Sequence, cluster_by: Sequence[str] = ()) -> None:
-    """Replace exactly the ``affected`` partitions of the table at ``path`` with ``rows``.
-
-    ``rows`` must hold the complete new content of those partitions (and
-    nothing else).  Partitions left without rows are overwritten empty, so
-    they no longer contribute rows; others are untouched.
-    """
-    write_partitioned(rows, path, partition_col, cluster_by, mode="overwrite", dynamic=True)
-    if not affected:
-        return
-    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    for value in affected:
-        if value not in present:
-            empty_partition(spark, path, partition_col, value, rows.schema)
-
-
-def _in_values(col: str, values: Sequence):
+def in_values(col: str, values: Sequence) -> Column:
+    """Whether a column has one of ``values``, which may include None."""
     cond = F.col(col).isin([v for v in values if v is not None])
     return cond | F.col(col).isNull() if None in values else cond
 
 
-def replace_groups(spark: SparkSession, path: str, rows: DataFrame, group_key: str,
-                   partition_col: str, cluster_by: Sequence[str] = (), nullable_key: bool = True,
-                   materialized: bool = False, candidates: Sequence | None = None) -> list:
-    """Replace every row of the groups in ``rows`` (by ``group_key``) in the
-    partitioned table at ``path``, rewriting only the partitions involved.
-
-    A group may hold several rows.  A group that moved to another partition
-    leaves its old one; a partition left without rows is emptied.  A missing
-    table is created.  ``rows`` is checkpointed once (unless already
-    ``materialized``), so its plan is not re-run by the steps below.
-    ``candidates``, when given, lists every partition value that can hold an
-    existing row of these groups; the search for old rows then reads only
-    those partitions instead of the whole table.  Returns the rewritten
-    partition values.
-    """
-    target = read_folder(spark, path)
-    if target is None:
-        write_partitioned(rows, path, partition_col, cluster_by, mode="overwrite")
-        return sorted({r[0] for r in rows.select(partition_col).distinct().collect()}, key=str)
-    rows = rows.select(*target.columns)
-    if not materialized:
-        rows = cut_lineage(rows)
-    keys = rows.select(F.col(group_key).alias("__key")).distinct()
-
-    def matches(df: DataFrame):
-        return df[group_key].eqNullSafe(F.col("__key")) if nullable_key else df[group_key] == F.col("__key")
-
-    search = target if candidates is None else target.where(_in_values(partition_col, list(candidates)))
-    replaced = search.join(keys, matches(search), "left_semi")
-    affected = sorted({r[0] for r in replaced.select(partition_col).union(rows.select(partition_col))
-                       .distinct().collect()}, key=lambda v: (v is None, str(v)))
-    kept = target.where(_in_values(partition_col, affected)).join(keys, matches(target), "left_anti")
-    content = cut_lineage(kept.unionByName(rows))
-    overwrite_partitions(spark, content, path, partition_col, affected, cluster_by)
-    return affected
-
-
-def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str,
-                     partition_col: str, cluster_by: Sequence[str] = (),
-                     candidates: Sequence | None = None) -> list:
-    """Merge ``batch`` by unique ``key`` into the partitioned table at ``path``,
-    rewriting only the partitions that hold a replaced row or receive a batch row.
-
-    A key whose partition value changed leaves its old partition; a
-    partition left without rows is emptied.  Returns the rewritten partition
-    values.  Rejects a batch holding a key twice.  ``candidates`` is as in
-    ``replace_groups``.
-    """
-    batch = cut_lineage(batch)
-    reject_duplicate_keys(batch, key)
-    return replace_groups(spark, path, batch, key, partition_col, cluster_by, materialized=True,
-                          candidates=candidates)
-
-
 def key_bucket(key: str, buckets: int):
     """Stable hash bucket of a key column (NULL keys share one bucket)."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import marts, quality, staging, tables as tbl
+from ledgerline.operators.live_tables import LiveTable
 from ledgerline.plans.inputs import Inputs
 from ledgerline.plans.params import INCREMENTAL_SPLIT, MERGE_BATCH_FROM, RESTATEMENT_SPLIT
 from ledgerline.session import new_run_dir
@@ -29,14 +30,22 @@ def mart_from(charges: DataFrame, contacts: DataFrame) -> DataFrame:
     return marts.revenue_mart(staging.stage_payments(charges), staging.stage_contacts(contacts))
 
 
+def revenue_table(spark: SparkSession, path: str) -> LiveTable:
+    """The maintained revenue table at ``path``, one folder per payment_date."""
+    return LiveTable(spark, path, PARTITION, CLUSTER)
+
+
 def write_revenue_table(mart: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``mart``, one folder per payment_date."""
-    tbl.write_partitioned(mart, path, PARTITION, CLUSTER, mode="overwrite")
+    """Replace the table at ``path`` with ``mart``."""
+    revenue_table(mart.sparkSession, path).replace(mart)
 
 
 def read_revenue_table(spark: SparkSession, path: str) -> DataFrame:
     """The revenue table at ``path`` in its column order."""
-    return spark.read.parquet(path).select(*marts.REVENUE_MART_COLUMNS)
+    table = revenue_table(spark, path).read()
+    if table is None:
+        raise FileNotFoundError(f"no revenue table was built at {path}")
+    return table.select(*marts.REVENUE_MART_COLUMNS)
 
 
 @dataclass
@@ -110,7 +119,7 @@ def _restage(spark, path, charges, late, contacts, mark) -> list:
     # A stored row carries the creation day of one of its payment's raw versions.
     days = [r[0] for r in history.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
     batch = marts.revenue_mart(incremental_rows(staging.stage_payments(history), mark), staging.stage_contacts(contacts))
-    return tbl.merge_into_table(spark, path, batch, KEY, PARTITION, CLUSTER, candidates=days)
+    return revenue_table(spark, path).merge(batch, KEY, candidates=days)
 
 
 # --- jobs over a data folder ------------------------------------------------
@@ -142,7 +151,7 @@ def merge_by_key(spark: SparkSession, data_dir: str, target_until=INCREMENTAL_SP
     write_revenue_table(mart_from(inputs.charges_until(target_until), inputs.contacts()), path)
     batch = mart_from(inputs.charges().where(F.col("_partition_date") >= _date(batch_from)),
                       inputs.contacts())
-    tbl.merge_into_table(spark, path, batch, KEY, PARTITION, CLUSTER)
+    revenue_table(spark, path).merge(batch, KEY)
     return read_revenue_table(spark, path)
 
 
@@ -155,10 +164,10 @@ def sync_schema(spark: SparkSession, data_dir: str, split=INCREMENTAL_SPLIT) ->
            .drop("lifecycle_stage")
            .withColumn("legacy_flag", F.lit(True))
            .withColumn("amount", F.col("amount").cast("double")))
-    tbl.write_partitioned(old, path, PARTITION, CLUSTER)
+    table = revenue_table(spark, path)
+    table.replace(old)
     batch = mart_from(inputs.charges().where(F.col("_partition_date") > _date(split)), inputs.contacts())
-    merged = tbl.cut_lineage(tbl.sync_and_merge(spark.read.parquet(path), batch, KEY))
-    tbl.write_partitioned(merged, path, PARTITION, CLUSTER, mode="overwrite")
+    table.replace(tbl.sync_and_merge(table.read(), batch, KEY))
     return read_revenue_table(spark, path)
 
 

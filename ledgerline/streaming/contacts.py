@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import history, marts, staging, tables as tbl
+from ledgerline.operators.live_tables import LiveTable
 from ledgerline.sources.tables import CONTACT_LOADS_SCHEMA
 from ledgerline.streaming.files import file_stream, run_until_caught_up
 
@@ -30,7 +31,7 @@ class HistoryRefresh:
     def __init__(self, spark: SparkSession, state_dir: str, built_at, buckets: int = BUCKETS):
         self.spark = spark
         self.raw_path = f"{state_dir}/raw_contacts"
-        self.table_path = f"{state_dir}/customer_history"
+        self.stored = LiveTable(spark, f"{state_dir}/customer_history", BUCKET)
         self.built_at = built_at
         self.buckets = buckets
 
@@ -41,12 +42,11 @@ class HistoryRefresh:
         raw = tbl.read_batches(self.spark, self.raw_path, CONTACT_LOADS_SCHEMA, buckets=touched_buckets)
         touched = raw.join(ids.select("customer_id"), "customer_id", "left_semi")
         rows = history.scd2_history(staging.clean_contacts(touched), self.built_at)
-        tbl.replace_groups(self.spark, self.table_path,
-                           rows.withColumn(BUCKET, customer_bucket(buckets=self.buckets)),
-                           "customer_id", BUCKET, nullable_key=False, candidates=touched_buckets)
+        self.stored.merge(rows.withColumn(BUCKET, customer_bucket(buckets=self.buckets)), "customer_id",
+                          unique=False, candidates=touched_buckets)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*marts.DIMENSION_COLUMNS)
+        return self.stored.read().select(*marts.DIMENSION_COLUMNS)
 
 
 def contact_history_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,

@@ -14,13 +14,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerline.operators import marts, staging, tables as tbl
+from ledgerline.plans import revenue_tables
 from ledgerline.sources.tables import CHARGE_LOADS_SCHEMA
 from ledgerline.session import use_utc
 from ledgerline.streaming.files import file_stream, run_until_caught_up
 
-PARTITION = "payment_date"
-CLUSTER = ("currency", "status")
-
 # The grouped pandas function below runs on executors; ship this module with
 # it by value so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,11 +51,10 @@ class RevenueRefresh:
         # A payment's stored row carries the creation day of one of its raw versions.
         days = [r[0] for r in touched.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
         rows = marts.revenue_mart(staging.stage_payments(touched), staging.stage_contacts(self.contacts))
-        tbl.merge_into_table(self.spark, self.table_path, rows, "revenue_key", PARTITION, CLUSTER,
-                             candidates=days)
+        revenue_tables.revenue_table(self.spark, self.table_path).merge(rows, revenue_tables.KEY, candidates=days)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*marts.REVENUE_MART_COLUMNS)
+        return revenue_tables.read_revenue_table(self.spark, self.table_path)
 
 
 def refresh_revenue_stream(spark: SparkSession, landing: str, contacts: DataFrame, state_dir: str,

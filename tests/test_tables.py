@@ -42,20 +42,6 @@ def test_merge_replaces_inserts_and_is_idempotent(spark):
     assert sorted(tuple(r) for r in once.collect()) == [("a", 1), ("b", 20), ("c", 30)]
 
 
-def test_partition_merge_moves_row_and_empties_old_partition(spark, tmp_path):
-    path = str(tmp_path / "t")
-    rows = [("k1", "2024-01-01", 1), ("k2", "2024-01-02", 2)]
-    df = spark.createDataFrame(rows, "k string, d string, v int").withColumn("d", F.col("d").cast("date"))
-    tbl.write_partitioned(df, path, "d")
-    moved = spark.createDataFrame([("k1", "2024-01-03", 10)], "k string, d string, v int") \
-        .withColumn("d", F.col("d").cast("date"))
-    affected = tbl.merge_into_table(spark, path, moved, "k", "d")
-    assert [str(a) for a in affected] == ["2024-01-01", "2024-01-03"]
-    back = sorted((r.k, str(r.d), r.v) for r in spark.read.parquet(path).collect())
-    assert back == [("k1", "2024-01-03", 10), ("k2", "2024-01-02", 2)]
-    assert spark.read.parquet(path).where("d = '2024-01-01'").count() == 0
-
-
 def test_align_to_casts_drops_and_adds(spark):
     old = spark.createDataFrame([(1.5, "x", True)], "amount double, a string, legacy boolean")
     new_schema = spark.createDataFrame([], "amount decimal(18,2), a string, b string").schema
