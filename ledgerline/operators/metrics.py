@@ -39,8 +39,12 @@ def daily_revenue(mart: DataFrame, as_of, days: int = 30, lookback: int | None =
     partition pruning applies when the mart is partitioned by payment_date.
     """
     start = _since(as_of, lookback if lookback is not None else days)
-    return (mart.where((F.col("status") == "succeeded") & (F.col("payment_date") >= start))
-            .groupBy(*by)
+    return succeeded_totals(mart.where(F.col("payment_date") >= start), by)
+
+
+def succeeded_totals(mart: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Number and sums of the succeeded payments per group of ``by``."""
+    return (mart.where(F.col("status") == "succeeded").groupBy(*by)
             .agg(F.count("payment_id").alias("payment_count"),
                  F.sum("amount").alias("gross_revenue"),
                  F.sum("net_revenue").alias("net_revenue"),

@@ -33,26 +33,19 @@ def _count_failures(df: DataFrame, failures: Sequence) -> DataFrame:
                   *[F.count_if(f).alias(f"__f{i}") for i, f in enumerate(failures)])
 
 
-def schema_report(spark: SparkSession, df: DataFrame, dataset: str,
-                  declared: Sequence[tuple[str, str]]) -> DataFrame:
-    """Declared column names and types against the dataset's schema.
+def has_type(schema: T.StructType, column: str, want: str) -> bool:
+    """Whether a schema has a column with the declared type; ``numeric`` accepts any decimal."""
+    kind = next((f.dataType for f in schema.fields if f.name == column), None)
+    return isinstance(kind, T.DecimalType) if want == "numeric" else kind is not None and kind.simpleString() == want
 
-    ``numeric`` accepts any decimal type; undeclared columns are allowed.
-    Only schema metadata is read, never rows.
-    """
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    rows = []
-    for name, want in declared:
-        dt = actual.get(name)
-        if dt is None:
-            ok = False
-        elif want == "numeric":
-            ok = isinstance(dt, T.DecimalType)
-        else:
-            ok = dt.simpleString() == want
-        rows.append((dataset, name, want, dt.simpleString() if dt is not None else None, ok))
-    schema = "dataset string, column_name string, declared_type string, actual_type string, passed boolean"
-    return spark.createDataFrame(rows, schema)
+
+def schema_report(spark: SparkSession, schema: T.StructType, dataset: str,
+                  declared: Sequence[tuple[str, str]]) -> DataFrame:
+    """Declared column names and types against a schema; undeclared columns are allowed."""
+    actual = {f.name: f.dataType.simpleString() for f in schema.fields}
+    rows = [(dataset, name, want, actual.get(name), has_type(schema, name, want)) for name, want in declared]
+    return spark.createDataFrame(
+        rows, "dataset string, column_name string, declared_type string, actual_type string, passed boolean")
 
 
 def not_null_report(df: DataFrame, dataset: str, columns: Sequence[str]) -> DataFrame:

@@ -13,6 +13,9 @@ CONTACT_SCHEMA = (
     ("acquisition_channel", "string"), ("created_at", "timestamp"), ("updated_at", "timestamp"),
 )
 
+# Staged columns made from a raw column of another name.
+RAW_COLUMN = {"is_paid": "paid", "is_refunded": "refunded"}
+
 PAYMENT_NOT_NULL = ("payment_id", "amount", "amount_refunded", "currency", "status", "is_paid",
                     "is_refunded", "created_at")
 CONTACT_NOT_NULL = ("customer_id", "email", "created_at")

@@ -15,6 +15,8 @@ from ledgerline.plans.inputs import Inputs
 from ledgerline.plans.params import AS_OF, TRAILING_DAYS
 from ledgerline.plans.revenue_tables import read_revenue_table
 
+CARDS = ("net_revenue", "delta_pct", "avg_daily_mrr", "total_contacts", "paying_contacts", "conversion_pct")
+
 
 def _revenue(spark, data_dir, table, attributed: bool = False) -> DataFrame:
     """Revenue rows; contact columns are joined from the raw loads only when ``attributed``."""
@@ -99,27 +101,25 @@ def lifecycle_funnel_by_channel(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of=AS_OF, table: str | None = None) -> DataFrame:
-    """The four headline cards in one row.
+    """The four headline cards in one row, with one pass over the last two periods."""
+    wide = metrics.daily_revenue(_revenue(spark, data_dir, table), as_of, TRAILING_DAYS, lookback=2 * TRAILING_DAYS,
+                                 by=("payment_date", "currency"))
+    return cards(wide, _summary(spark, data_dir), as_of)
+
 
-    Revenue figures come from one pass over the mart's last two periods;
-    the one-row results are stacked and collapsed with ``max``, so no join is
-    needed to put them side by side.
+def cards(totals: DataFrame, summary: DataFrame, as_of) -> DataFrame:
+    """The headline cards from daily revenue totals and the summary of current customers.
+
+    ``totals`` may hold more days than the last two periods.  The one-row
+    results are stacked and collapsed with ``max``, so no join is needed to put
+    them side by side.
     """
-    days = TRAILING_DAYS
-    wide = metrics.daily_revenue(_revenue(spark, data_dir, table), as_of, days, lookback=2 * days,
-                                 by=("payment_date", "currency"))
-    start = F.date_sub(F.lit(as_of).cast("date"), days)
+    end = F.lit(as_of).cast("date")
+    start, prior = F.date_sub(end, TRAILING_DAYS), F.date_sub(end, 2 * TRAILING_DAYS)
+    wide = totals.where(F.col("payment_date") >= prior)
     current = wide.where(F.col("payment_date") >= start)
-    parts = [
-        metrics.net_revenue_total(current),
-        metrics.period_delta_from(wide, start, F.date_sub(F.lit(as_of).cast("date"), 2 * days))
-        .select("delta_pct"),
-        metrics.average_daily_mrr(current),
-        metrics.customer_conversion(_summary(spark, data_dir)),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
-    cols = ["net_revenue", "delta_pct", "avg_daily_mrr", "total_contacts", "paying_contacts",
-            "conversion_pct"]
-    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+    stacked = metrics.net_revenue_total(current)
+    for part in (metrics.period_delta_from(wide, start, prior).select("delta_pct"),
+                 metrics.average_daily_mrr(current), metrics.customer_conversion(summary)):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in CARDS])

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import quality, staging
 from ledgerline.plans import contracts as C
@@ -33,16 +34,23 @@ def _schema_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.schema_report(spark, con, "stage_contacts", C.CONTACT_SCHEMA))
 
 
-def _stored_shape(spark: SparkSession, data_dir: str, table: str, stage) -> DataFrame:
-    """The staged model as the files of ``table`` have it, without rows.
+def _stored_shape(spark: SparkSession, data_dir: str, table: str, stage) -> T.StructType:
+    """The staged model's columns and types as the files of ``table`` allow them.
 
-    Columns that the files lack are missing from the model too, and a column
-    stored with another type shows the type it leads to.
+    Each raw column is followed to the staged columns made from it: a column
+    that the files lack is missing from the model too, and one stored with
+    another type than declared shows that type, whatever staging makes of it.
     """
-    stored = spark.read.parquet(table_path(data_dir, table)).limit(0)
-    absent = [f for f in RAW_SCHEMAS[table].fields if f.name not in stored.columns]
-    return stage(stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})).drop(
-        *[f.name for f in absent])
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, table)).schema.fields}
+    model = stage(spark.createDataFrame([], RAW_SCHEMAS[table])).schema
+    fields = []
+    for field in model.fields:
+        raw = C.RAW_COLUMN.get(field.name, field.name)
+        declared = RAW_SCHEMAS[table][raw].dataType
+        if raw in stored:
+            fields.append(T.StructField(field.name, field.dataType if stored[raw] == declared or (
+                isinstance(declared, T.DecimalType) and isinstance(stored[raw], T.DecimalType)) else stored[raw]))
+    return T.StructType(fields)
 
 
 def contract_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
