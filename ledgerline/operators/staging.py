@@ -54,6 +54,11 @@ def clean_payments(charges: DataFrame) -> DataFrame:
     )
 
 
+def version_order() -> list[str]:
+    """The columns by which staging picks a payment's version: the greatest row wins, NULLs lowest."""
+    return _tie_break("payment_id", LOAD_ORDER, PAYMENT_COLUMNS)
+
+
 def latest_load(df: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """The row of each key from the latest load; ties by partition date, then by
     the greatest value of each remaining column in ``columns`` order."""

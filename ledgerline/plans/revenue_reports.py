@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import audits
+from ledgerline.functions import surrogate_key
+from ledgerline.operators import audits, history, revenue_changes
 from ledgerline.plans.contracts import REQUIRED_COLUMNS
 from ledgerline.plans.inputs import Inputs
+from ledgerline.plans.params import RUN_TS
 
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +63,20 @@ def payment_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and net revenue of monthly customer cohorts, by months since the first payment."""
     return audits.revenue_cohorts(Inputs(spark, data_dir).measured_payments())
+
+
+def revenue_at_payment_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue rows with the stage, channel and country that their customer had when paying."""
+    inputs = Inputs(spark, data_dir)
+    keyed = inputs.measured_payments().withColumn("revenue_key", surrogate_key("payment_id"))
+    return revenue_changes.attributes_when_paying(keyed, history.contact_history(inputs.contacts(), RUN_TS))
+
+
+def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the revenue reported for each day changed with each later load."""
+    return revenue_changes.revisions(Inputs(spark, data_dir).charges())
+
+
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, reactivated, expanded, contracted and churned recurring revenue per month and currency."""
+    return revenue_changes.mrr_movements(Inputs(spark, data_dir).measured_payments())
