@@ -119,14 +119,6 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     writer.parquet(path)
 
 
-def empty_partition(spark: SparkSession, path: str, partition_col: str, value, schema: T.StructType) -> None:
-    """Overwrite one partition of a table with no rows; NULL has a folder name of its own."""
-    name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-    (spark.createDataFrame([], data_schema).write.mode("overwrite")
-     .parquet(f"{path.rstrip('/')}/{partition_col}={name}"))
-
-
 def in_values(col: str, values: Sequence) -> Column:
     """Whether a column has one of ``values``, which may include None."""
     cond = F.col(col).isin([v for v in values if v is not None])

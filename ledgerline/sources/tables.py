@@ -49,10 +49,20 @@ LANDED_PAGES_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# The responses that each extraction says it landed.
+LANDING_MANIFEST_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("source_name", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("extract_id", T.StringType()),
+    T.StructField("closed_at", T.TimestampType()),
+])
+
 RAW_SCHEMAS = {
     "charge_loads": CHARGE_LOADS_SCHEMA,
     "contact_loads": CONTACT_LOADS_SCHEMA,
     "landed_pages": LANDED_PAGES_SCHEMA,
+    "landing_manifest": LANDING_MANIFEST_SCHEMA,
 }
 
 # Raw table of each source that lands records.

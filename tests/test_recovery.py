@@ -12,17 +12,27 @@ from ledgerline.operators import audits, scores
 from ledgerline.plans import dashboard, nightly, quality_jobs, revenue_tables
 from ledgerline.sources import specs
 from ledgerline.streaming.landing import land_pages_stream
-
-
-def test_pages_of_a_run_date_may_come_in_several_files(spark, small_dir, tmp_path):
-    pages = spark.read.parquet(f"{small_dir}/landed_pages.parquet").where("run_date in ('2024-10-01', '2024-10-02')")
-    loaded = {}
-    for name, parts in (("one", [F.lit(True)]), ("two", [F.col("page_id") % 2 == 0, F.col("page_id") % 2 == 1])):
-        for part in parts:
-            pages.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}/landing")
-            got = land_pages_stream(spark, f"{tmp_path}/{name}/landing", f"{tmp_path}/{name}/state", f"{tmp_path}/{name}/check")
-        loaded[name] = sorted(map(tuple, got.collect()))
-    assert loaded["one"] == loaded["two"] and loaded["one"]
+from tests.compare import spark_rows
+
+
+def test_a_run_date_lands_once_and_only_when_complete(spark, small_dir, tmp_path):
+    wanted = "run_date in ('2024-10-01', '2024-10-02', '2024-10-03')"
+    pages = spark.read.parquet(f"{small_dir}/landed_pages.parquet").where(wanted)
+    spark.read.parquet(f"{small_dir}/landing_manifest.parquet").where(wanted).write.parquet(f"{tmp_path}/manifest")
+
+    def land(name, part):
+        pages.where(part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}/landing")
+        return spark_rows(land_pages_stream(spark, f"{tmp_path}/{name}/landing", f"{tmp_path}/manifest",
+                                            f"{tmp_path}/{name}/state", f"{tmp_path}/{name}/check"))
+
+    whole = land("at once", "true")
+    last = pages.where("run_date = '2024-10-01'").agg(F.max("page_id")).first()[0]
+    assert {r[1] for r in whole} > {dt.date(2024, 10, 1)}
+    assert land("in parts", "run_date = '2024-10-03'") == []
+    assert land("in parts", f"run_date < '2024-10-03' and page_id <> {last}") == []
+    assert land("in parts", f"page_id = {last}") == whole
+    ledger = spark.read.parquet(f"{tmp_path}/in parts/state/ledger")
+    assert ledger.count() == ledger.select("run_date").distinct().count() == 3
 
 
 def test_schema_contract_sees_the_stored_files(spark, small_dir, tmp_path):
