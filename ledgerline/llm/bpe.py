@@ -4,14 +4,13 @@ A word is first cut greedily into the longest tokens.  The cut is the right one
 exactly when no merge across any token boundary would have come before the
 merges inside the tokens, which depends on two neighbouring tokens only.  All
 neighbours of a batch of words are checked at once with numpy; words that fail
-are merged step by step.
+are merged exactly, all of them side by side.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,7 +31,6 @@ PIECE_CHARS = 1 << 20
 NEVER = np.iinfo(np.int64).max
 SHORT_WORD = 64
 MEMO_BITS = 20
-PACK = [struct.Struct(f"<{n}i").pack for n in range(16)]
 
 
 def byte_letters() -> dict[str, int]:
@@ -76,6 +74,7 @@ class BytePairEncoder:
         order = np.argsort(keys)
         self.keys = np.append(keys[order], NEVER)
         self.ranks = np.append(order, NEVER)
+        self.merged = np.array([both for _, both in self.merges.values()], np.int64)
         merged = np.flatnonzero(self.made >= 0)
         merged = merged[np.argsort(self.made[merged])]
         stable = np.ones(size, bool)
@@ -83,7 +82,10 @@ class BytePairEncoder:
         for i in merged.tolist():
             stable[i] = stable[i] and stable[self.left[i]] and stable[self.right[i]]
         self.tokens = {self.bytes_of[i]: i for i in [*self.byte_id, *merged[stable[merged]].tolist()]}
-        self.longest = max(map(len, self.tokens))
+        # The longest token that starts with each two bytes.
+        self.reach: dict[bytes, int] = {}
+        for token in self.tokens:
+            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
         special = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.split = regex.compile(f"({special})") if special else None
         self.memo_keys, self.memo_good = np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, bool)
@@ -116,34 +118,54 @@ class BytePairEncoder:
 
     def longest_match(self, word: bytes) -> list[int]:
         """The greedy cut of a word into the longest tokens."""
-        out, at, tokens = [], 0, self.tokens
-        while at < len(word):
-            end = min(len(word), at + self.longest)
-            while (token := tokens.get(word[at:end])) is None:
+        out, at, size, tokens, reach = [], 0, len(word), self.tokens.get, self.reach.get
+        while at < size:
+            end = min(size, at + reach(word[at:at + 2], 1))
+            token = tokens(word[at:end])
+            while token is None:
                 end -= 1
+                token = tokens(word[at:end])
             out.append(token)
             at = end
         return out
 
-    def merge(self, word: bytes) -> list[int]:
-        """The exact encoding of a word: the earliest merge first, of equal ones the leftmost."""
-        ids = [self.byte_id[b] for b in word]
-        if len(ids) > SHORT_WORD:
-            return self._merge_long(ids)
-        none = (NEVER, 0)
-        find = self.merges.get
-        ranks = [find(pair, none)[0] for pair in zip(ids, ids[1:])]
-        while ranks and (rank := min(ranks)) != NEVER:
-            i = ranks.index(rank)
-            ids[i:i + 2] = [find((ids[i], ids[i + 1]))[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = find((ids[i - 1], ids[i]), none)[0]
-            if i < len(ranks):
-                ranks[i] = find((ids[i], ids[i + 1]), none)[0]
-        return ids
-
-    def _merge_long(self, ids: list[int | None]) -> list[int]:
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """The exact encodings of short words, as 32-bit little-endian numbers.
+
+        All words are merged side by side: each round joins the earliest pair of
+        every word that has one left, of equal ones the leftmost.
+        """
+        ends = np.cumsum([len(w) for w in words])
+        ids = np.array(self.byte_id)[np.frombuffer(b"".join(words), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        done_ids, done_owner = [], []
+        while len(ids):
+            key = ids * self.size + np.append(ids[1:], 0)
+            key[np.flatnonzero(np.append(owner[1:] != owner[:-1], True))] = -1
+            at = np.searchsorted(self.keys, key)
+            rank = np.where(self.keys[at] == key, self.ranks[at], NEVER)
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            length = np.diff(first, append=len(ids))
+            best = np.minimum.reduceat(rank, first)
+            hit = np.flatnonzero((rank == np.repeat(best, length)) & (rank != NEVER))
+            hit = hit[np.diff(owner[hit], prepend=-1) != 0]
+            ids[hit] = self.merged[rank[hit]]
+            stay = np.ones(len(ids), bool)
+            stay[hit + 1] = False
+            over = np.repeat(best == NEVER, length)
+            done_ids.append(ids[over])
+            done_owner.append(owner[over])
+            stay &= ~over
+            ids, owner = ids[stay], owner[stay]
+        ids, owner = np.concatenate(done_ids), np.concatenate(done_owner)
+        order = np.argsort(owner, kind="stable")
+        data = ids[order].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def merge_long(self, word: bytes) -> list[int]:
+        """The exact encoding of a long word, in time that grows little more than its length."""
+        ids: list[int | None] = [self.byte_id[b] for b in word]
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         queue = [(m[0], i, ids[i], ids[i + 1], m[1]) for i in range(len(ids) - 1)
                  if (m := self.merges.get((ids[i], ids[i + 1])))]
@@ -182,9 +204,11 @@ class BytePairEncoder:
         wrong = np.unique(owner[pair[~self.fits(flat[pair], flat[pair + 1])]]).tolist()
         packed, ends = flat.astype("<i4").tobytes(), (4 * ends).tolist()
         out = {w: packed[a:b] for w, a, b in zip(words, ends, ends[1:])}
-        for i in wrong:
-            ids = self.merge(data[i])
-            out[words[i]] = PACK[len(ids)](*ids) if len(ids) < len(PACK) else np.array(ids, "<i4").tobytes()
+        long = [i for i in wrong if len(data[i]) > SHORT_WORD]
+        out.update((words[i], np.array(self.merge_long(data[i]), "<i4").tobytes()) for i in long)
+        short = [i for i in wrong if len(data[i]) <= SHORT_WORD]
+        if short:
+            out.update(zip([words[i] for i in short], self.merge_all([data[i] for i in short])))
         return out
 
     def word_lists(self, text: str) -> Iterator[list[str]]:
@@ -205,8 +229,8 @@ class BytePairEncoder:
         return self.cache.joined(map(self.word_lists, texts))
 
     def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; bytes that are no valid UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        """The text of a list of ids; unknown ids are skipped, and bytes that are no valid UTF-8 become U+FFFD."""
+        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+ADDED = ("language", "language_score", "language_accepted")
 BUCKETS = 4096
 WIDTH = 16
 SAMPLE_TEXTS = 6000
@@ -84,7 +85,7 @@ def fit(counts: np.ndarray, labels: list[str], width: int = WIDTH, epochs: int =
     """
     languages, target = np.unique(np.array(labels, object).astype(str), return_inverse=True)
     rng = np.random.default_rng(seed)
-    means = (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    means = np.divide(counts, counts.sum(axis=1, keepdims=True), dtype=np.float32)
     order = rng.permutation(len(means))
     held, used = (order[::5], np.setdiff1d(order, order[::5])) if len(order) >= 50 else (order, order)
     embed = rng.normal(0, 0.1, (counts.shape[1], width)).astype(np.float32)
@@ -112,43 +113,47 @@ def fit(counts: np.ndarray, labels: list[str], width: int = WIDTH, epochs: int =
 
 def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS,
           buckets: int = BUCKETS) -> LanguageModel:
-    """Fit a model on about ``sample_texts`` labelled texts of ``df``, evenly over its languages.
+    """Fit a model on at most ``sample_texts`` different labelled texts of ``df``, evenly over its languages.
 
     The texts are chosen by a hash of their content and read whole; only their
-    subword counts leave the executors.  Rows without text, letters or
-    label teach nothing; without any such row the model knows no language.
+    subword counts leave the executors.  The model learns the
+    ``sample_texts // 8`` most frequent languages.  Rows without text, letters
+    or label teach nothing; without any such row the model knows no language.
     """
     rows = df.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_texts // 8).collect()
+    place = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30))
     chosen = F.lit(False)
     for row in sizes:
         share = min(1.0, sample_texts / len(sizes) / row["count"])
-        chosen |= (F.col("lang") == row["lang"]) & (
-            F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+        chosen |= (F.col("lang") == row["lang"]) & (place < F.lit(int(share * (1 << 30))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [subword_counts(t.as_py(), buckets) for t in batch.column(0)]
+            found = [subword_counts(t.as_py(), buckets) for t in batch.column(1)]
             some = [np.flatnonzero(c) for c in found]
             yield pa.RecordBatch.from_arrays([
-                batch.column(1), pa.array(some, pa.list_(pa.int32())),
-                pa.array([c[s] for c, s in zip(found, some)], pa.list_(pa.int64()))], ["lang", "at", "n"])
-
-    sample = (rows.where(chosen).mapInArrow(count, "lang string, at array<int>, n array<bigint>")
-              .where(F.size("at") > 0).limit(2 * sample_texts).toPandas())
-    if sample.empty:
+                batch.column(0), batch.column(2), pa.array([s.astype("<i4").tobytes() for s in some], pa.binary()),
+                pa.array([c[s].astype("<f4").tobytes() for c, s in zip(found, some)], pa.binary())],
+                ["lang", "place", "at", "n"])
+
+    sample = (rows.where(chosen).select("lang", "text", F.xxhash64("text").alias("place"))
+              .mapInArrow(count, "lang string, place bigint, at binary, n binary")
+              .where(F.length("at") > 0).dropDuplicates(["lang", "place"])
+              .orderBy("place", "lang").limit(sample_texts).toArrow())
+    if not sample.num_rows:
         return LanguageModel([], np.zeros((buckets, 0)), np.zeros(0), 0.0)
-    sample["first"] = sample["at"].map(tuple)
-    sample = sample.sort_values(["lang", "first"]).reset_index(drop=True)
-    counts = np.zeros((len(sample), buckets), np.float32)
+    counts = np.zeros((sample.num_rows, buckets), np.float32)
     for i, (at, n) in enumerate(zip(sample["at"], sample["n"])):
-        counts[i, at] = n
-    return fit(counts, sample["lang"].tolist())
+        counts[i, np.frombuffer(at.as_py(), "<i4")] = np.frombuffer(n.as_py(), "<f4")
+    labels = sample["lang"].to_pylist()
+    del sample
+    return fit(counts, labels)
 
 
 def identify(df: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``df`` with the columns language, language_score and language_accepted.
+    """``df`` with the columns language, language_score and language_accepted, which replace any of these names.
 
     Whole texts are scored.  A text that is NULL or has no letter is ``und``
     with score 0 and not accepted.  Others get the most likely language the
@@ -161,6 +166,6 @@ def identify(df: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
 
     found = df.withColumn("__found", predict(F.col(text_col)))
     return found.select(
-        *df.columns, F.col("__found.language").alias("language"), F.col("__found.score").alias("language_score"),
+        *[c for c in df.columns if c not in ADDED], F.col("__found.language").alias("language"), F.col("__found.score").alias("language_score"),
         ((F.col("__found.language") != UNKNOWN) & (F.col("__found.score") >= model.least_score))
         .alias("language_accepted"))

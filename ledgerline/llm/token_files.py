@@ -15,6 +15,8 @@ import json
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -56,33 +58,40 @@ class SpacedTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks_ends = bool(self.ends_word.any())
+        self.stems = WordCache(self.encode_stems)
+        self.tails: dict[str, bytes] = {"": b""}
         self.cache = WordCache(self.encode_words)
 
     def encode_plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_stems(self, stems: list[str]) -> dict[str, bytes]:
+        """The ids of lower-case words of Latin letters, encoded in one call and cut apart at word ends."""
+        ids = np.array(self.plain_words.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(stems):
+            return dict(zip(stems, self.encode_plain(stems)))
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        return {s: data[a:b] for s, a, b in zip(stems, [0, *ends], ends)}
+
     def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """The ids of each word, as 32-bit little-endian numbers."""
-        stems, others = {}, []
-        for word in words:
-            text = word.decode()
-            stem = text.rstrip(PUNCTUATION)
-            if stem.isalpha() and max(stem) < "Ā" and self.ends_word.any():
-                stems[word] = (stem.lower(), text[len(stem):])
-            else:
-                others.append(word)
+        texts = b" ".join(words).decode().split(" ")
+        bare = [t.rstrip(PUNCTUATION) for t in texts]
+        plain = [self.marks_ends and s.isalpha() and (s.isascii() or max(s) < "Ā") for s in bare]
+        others = list(compress(words, map(not_, plain)))
         out = dict(zip(others, self.encode_plain([w.decode() for w in others])))
-        distinct = sorted({s for s, _ in stems.values()})
-        ids = np.array(self.plain_words.encode_batch_fast([" ".join(distinct)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(distinct):
-            return out | dict(zip(stems, self.encode_plain([w.decode() for w in stems])))
-        starts = [0, *ends.tolist()]
-        known = {s: ids[a:b].tobytes() for s, a, b in zip(distinct, starts, starts[1:])}
-        tails = sorted({t for _, t in stems.values() if t})
-        known_tails = {"": b""} | dict(zip(tails, self.encode_plain(tails)))
-        return out | {w: known[s] + known_tails[t] for w, (s, t) in stems.items()}
+        lower = " ".join(compress(bare, plain)).lower().split(" ")
+        tails = [t[len(s):] for t, s in zip(compress(texts, plain), compress(bare, plain))]
+        if tails:
+            new = sorted(set(tails).difference(self.tails))
+            known_tails = self.tails | dict(zip(new, self.encode_plain(new)))
+            self.tails = known_tails if len(known_tails) < 10_000 else {"": b""}
+            known = self.stems.all_of(lower)
+            out.update((w, known[s] + known_tails[t]) for w, s, t in zip(compress(words, plain), lower, tails))
+        return out
 
     def encode_all(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, as 32-bit little-endian numbers."""

@@ -54,10 +54,13 @@ def test_any_text_and_any_ids(specs, text, ids):
 def test_speculation_and_merging_agree(specs):
     encoder = bpe.encoder(specs["byte"])
     words = [" " + w for w in "unbelievable thononon heererer aaaa aaaaa bookkeeper 1111111 ======".split()]
-    assert {w: np.frombuffer(i, "<i4").tolist() for w, i in encoder.encode_words(words).items()} == {
-        w: encoder.merge(w.encode()) for w in words}
-    for w in words:
-        assert encoder._merge_long([encoder.byte_id[b] for b in w.encode()]) == encoder.merge(w.encode())
+    merged = encoder.merge_all([w.encode() for w in words])
+    assert encoder.encode_words(words) == dict(zip(words, merged))
+    assert [np.array(encoder.merge_long(w.encode()), "<i4").tobytes() for w in words] == merged
+
+
+def test_unknown_ids_are_skipped(specs):
+    assert bpe.encoder(specs["byte"]).decode([64, 999_999, 65]) == "ab"
 
 
 def test_long_text_in_pieces(specs, monkeypatch):

@@ -40,3 +40,11 @@ def test_runs_stay_within_words_and_long_texts_are_read_whole():
     assert np.array_equal(a, b) and a.sum() == 12
     half = "word " * (language_id.PIECE_CHARS // 5 + 10)
     assert language_id.subword_counts(half + "é" * 5).sum() > language_id.subword_counts(half).sum()
+
+
+def test_columns_of_the_same_names_are_replaced(spark):
+    rows = [(i, ("the cat and the dog", "der hund und die katze")[i % 2], ("en", "de")[i % 2], "x", True) for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, lang string, language string, language_accepted boolean")
+    found = language_id.identify(df, language_id.train(df))
+    assert found.columns == ["doc_id", "text", "lang", "language", "language_score", "language_accepted"]
+    assert found.where("language = lang").count() == 80
