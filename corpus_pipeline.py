@@ -16,9 +16,13 @@ from ledgerline.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told; the model learns from the labelled ones."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where("language_accepted").select(*docs.columns)
+    """Drop documents whose language cannot be told; the model learns from the labelled ones.
+
+    Documents without text or letters go.  Repeated rows are judged one by one,
+    an empty table stays empty, and no column is added or changed.
+    """
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return language_id.identify(rows, language_id.train(docs)).where("language_accepted").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
