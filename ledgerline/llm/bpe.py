@@ -30,6 +30,7 @@ _CUT = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
 PIECE_CHARS = 1 << 20
 NEVER = np.iinfo(np.int64).max
 SHORT_WORD = 64
+AT_ONCE = 8192
 MEMO_BITS = 20
 
 
@@ -207,8 +208,9 @@ class BytePairEncoder:
         long = [i for i in wrong if len(data[i]) > SHORT_WORD]
         out.update((words[i], np.array(self.merge_long(data[i]), "<i4").tobytes()) for i in long)
         short = [i for i in wrong if len(data[i]) <= SHORT_WORD]
-        if short:
-            out.update(zip([words[i] for i in short], self.merge_all([data[i] for i in short])))
+        for start in range(0, len(short), AT_ONCE):
+            some = short[start:start + AT_ONCE]
+            out.update(zip([words[i] for i in some], self.merge_all([data[i] for i in some])))
         return out
 
     def word_lists(self, text: str) -> Iterator[list[str]]:

@@ -59,7 +59,7 @@ class SpacedTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.marks_ends = bool(self.ends_word.any())
-        self.stems = WordCache(self.encode_stems)
+        self.stems = WordCache(self.encode_stems, 100_000)
         self.tails: dict[str, bytes] = {"": b""}
         self.cache = WordCache(self.encode_words)
 

@@ -12,7 +12,7 @@ class WordCache:
     back.  Nothing but time is lost when a word is forgotten.
     """
 
-    def __init__(self, solve: Callable[[list], dict], limit: int = 400_000):
+    def __init__(self, solve: Callable[[list], dict], limit: int = 200_000):
         self.solve, self.limit = solve, limit
         self.new: dict = {}
         self.old: dict = {}
