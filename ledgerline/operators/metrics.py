@@ -42,10 +42,10 @@ def daily_revenue(mart: DataFrame, as_of, days: int = 30, lookback: int | None =
     return succeeded_totals(mart.where(F.col("payment_date") >= start), by)
 
 
-def succeeded_totals(mart: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Number and sums of the succeeded payments per group of ``by``."""
+def succeeded_totals(mart: DataFrame, by: Sequence[str], key: str = "payment_id") -> DataFrame:
+    """Number and sums of the succeeded payments per group of ``by``; those without a ``key`` are not counted."""
     return (mart.where(F.col("status") == "succeeded").groupBy(*by)
-            .agg(F.count("payment_id").alias("payment_count"),
+            .agg(F.count(key).alias("payment_count"),
                  F.sum("amount").alias("gross_revenue"),
                  F.sum("net_revenue").alias("net_revenue"),
                  F.sum("mrr_contribution").alias("mrr")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import history, marts, metrics, staging, tables as tbl
 from ledgerline.operators.live_tables import LiveTable
 from ledgerline.plans import dashboard, ingest_jobs, revenue_tables
+from ledgerline.plans.daily_totals import DailyTotals
 from ledgerline.plans.inputs import Inputs
 from ledgerline.plans.params import FIRST_RUN, LAST_RUN
 from ledgerline.session import new_run_dir
@@ -23,8 +24,6 @@ log = logging.getLogger(__name__)
 
 BUCKET = "_customer_bucket"
 BUCKETS = 64
-MONTH = "_month"
-TOTALS_KEY = ("payment_date", "currency")
 NIGHTS = tuple(f"2024-10-0{day}" for day in range(1, 8))
 
 
@@ -40,18 +39,14 @@ class NightlyTables:
         self.revenue_path = f"{root}/revenue_mart"
         self.revenue = revenue_tables.revenue_table(raw.spark, self.revenue_path)
         self.history = LiveTable(raw.spark, f"{root}/customer_history", BUCKET)
-        self.totals = LiveTable(raw.spark, f"{root}/daily_totals", MONTH)
+        self.totals = DailyTotals(self.revenue, f"{root}/daily_totals")
 
     def build(self, built_at) -> None:
         """Build all tables from the raw tables as they are."""
         self.revenue.replace(revenue_tables.mart_from(self.raw.charges(), self.raw.contacts()))
-        self.totals.replace(self._totals(self.revenue.read()))
+        self.totals.build()
         self.history.replace(self._versions(self.raw.contacts(), built_at))
 
-    def _totals(self, revenue: DataFrame) -> DataFrame:
-        return metrics.succeeded_totals(revenue, TOTALS_KEY).withColumn(
-            MONTH, F.date_format("payment_date", "yyyyMM").cast("int"))
-
     def _versions(self, contacts: DataFrame, built_at) -> DataFrame:
         return history.contact_history(contacts, built_at).withColumn(BUCKET, tbl.key_bucket("customer_id", self.buckets))
 
@@ -61,7 +56,7 @@ class NightlyTables:
         charges = self.raw.charges()
         days = revenue_tables.restate_payments(
             self.spark, self.revenue_path, charges, charges.where(landed), self.raw.contacts())
-        self._refresh_totals(days)
+        self.totals.refresh(days)
         contacts = self.raw.contacts()
         customers = tbl.cut_lineage(contacts.where(landed).select("customer_id").distinct())
         buckets = [r[0] for r in customers.select(tbl.key_bucket("customer_id", self.buckets)).distinct().collect()]
@@ -69,18 +64,6 @@ class NightlyTables:
             self.history.merge(self._versions(contacts.join(customers, "customer_id", "left_semi"), built_at),
                                "customer_id", unique=False, candidates=buckets)
 
-    def _refresh_totals(self, days: list) -> None:
-        """Renew the totals of changed days; a day that lost its last payment keeps a row without sums."""
-        if not days:
-            return
-        changed = self.revenue.read().where(tbl.in_values("payment_date", days))
-        spine = self.spark.createDataFrame([(d,) for d in days], "payment_date date")
-        totals = metrics.succeeded_totals(changed, TOTALS_KEY)
-        rows = spine.join(totals, spine.payment_date.eqNullSafe(totals.payment_date), "left").select(
-            spine.payment_date, *[F.col(c) for c in totals.columns if c != "payment_date"])
-        self.totals.merge(rows.withColumn(MONTH, F.date_format("payment_date", "yyyyMM").cast("int")),
-                          "payment_date", unique=False)
-
     def cards(self, as_of) -> DataFrame:
         """The dashboard's headline cards as of a date, from the stored tables alone."""
         current = self.history.read().where("is_current")

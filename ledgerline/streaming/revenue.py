@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerline.functions import surrogate_key
 from ledgerline.operators import marts, staging, tables as tbl
 from ledgerline.plans import revenue_tables
+from ledgerline.plans.daily_totals import DailyTotals
 from ledgerline.sources.tables import CHARGE_LOADS_SCHEMA
-from ledgerline.session import use_utc
 from ledgerline.streaming.files import file_stream, run_until_caught_up
 
-# The grouped pandas function below runs on executors; ship this module with
-# it by value so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class RevenueRefresh:
     """``foreachBatch`` step keeping a revenue table current from raw charge loads.
@@ -35,7 +24,7 @@ class RevenueRefresh:
     replace a newer one, because staging picks the latest load.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, contacts: DataFrame, buckets: int = 256):
+    def __init__(self, spark: SparkSession, state_dir: str, contacts: DataFrame | None, buckets: int = 256):
         self.spark = spark
         self.raw_path = f"{state_dir}/raw_charges"
         self.table_path = f"{state_dir}/revenue_mart"
@@ -43,6 +32,10 @@ class RevenueRefresh:
         self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.restate(batch, batch_id)
+
+    def restate(self, batch: DataFrame, batch_id: int) -> list:
+        """Bring the payments of a batch up to date; return all days they were or are dated on."""
         tbl.write_batch(batch, self.raw_path, batch_id, key="payment_id", buckets=self.buckets)
         ids = batch.select("payment_id", tbl.key_bucket("payment_id", self.buckets).alias("b")).distinct()
         touched_buckets = [r[0] for r in ids.select("b").distinct().collect()]
@@ -50,8 +43,13 @@ class RevenueRefresh:
         touched = tbl.cut_lineage(raw.join(ids, raw["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi"))
         # A payment's stored row carries the creation day of one of its raw versions.
         days = [r[0] for r in touched.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
-        rows = marts.revenue_mart(staging.stage_payments(touched), staging.stage_contacts(self.contacts))
+        payments = staging.stage_payments(touched)
+        if self.contacts is None:
+            rows = marts.with_revenue_measures(payments).withColumn(revenue_tables.KEY, surrogate_key("payment_id"))
+        else:
+            rows = marts.revenue_mart(payments, staging.stage_contacts(self.contacts))
         revenue_tables.revenue_table(self.spark, self.table_path).merge(rows, revenue_tables.KEY, candidates=days)
+        return days
 
     def table(self) -> DataFrame:
         return revenue_tables.read_revenue_table(self.spark, self.table_path)
@@ -70,155 +68,36 @@ def refresh_revenue_stream(spark: SparkSession, landing: str, contacts: DataFram
     return step.table()
 
 
-# --- running daily totals ---------------------------------------------------
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("payment_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("amount", T.DecimalType(18, 2)), T.StructField("amount_refunded", T.DecimalType(18, 2)),
-    T.StructField("currency", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("is_paid", T.BooleanType()), T.StructField("is_refunded", T.BooleanType()),
-    T.StructField("description", T.StringType()), T.StructField("receipt_email", T.StringType()),
-    T.StructField("failure_code", T.StringType()), T.StructField("failure_message", T.StringType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("_partition_date", T.DateType()),
-    T.StructField("_loaded_at", T.TimestampType()),
-])
-STATE_COLUMNS = STATE_SCHEMA.fieldNames()
-
-# Staging's version order: latest load, then load date, then the greatest
-# remaining column values (NULLs lowest).
-VERSION_ORDER = ["_loaded_at", "_partition_date"] + [
-    c for c in staging.PAYMENT_COLUMNS if c not in ("payment_id", "_loaded_at", "_partition_date")]
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("payment_date", T.DateType()), T.StructField("currency", T.StringType()),
-    T.StructField("d_count", T.LongType()),
-    T.StructField("d_amount", T.DecimalType(38, 2)), T.StructField("d_amount_n", T.LongType()),
-    T.StructField("d_net", T.DecimalType(38, 2)), T.StructField("d_net_n", T.LongType()),
-    T.StructField("d_mrr", T.DecimalType(38, 2)), T.StructField("d_mrr_n", T.LongType()),
-])
-
-
-def _plain(v):
-    """A pandas/numpy scalar as the Python value Spark stores in state (NaN/NaT as None)."""
-    if v is None:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return None if pd.isna(v) else v.to_pydatetime()
-    if isinstance(v, float) and v != v:
-        return None
-    if v is pd.NaT:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-_ORDER_INDEX = [STATE_COLUMNS.index(c) for c in VERSION_ORDER]
-
-
-def _version_key(row: tuple) -> tuple:
-    """Sort key of a version: each ordering column in turn, NULLs lowest."""
-    return tuple((row[i] is not None, row[i]) for i in _ORDER_INDEX)
-
-
-def latest_version(rows: list[tuple]) -> tuple:
-    """The version staging keeps among ``rows`` (greatest under VERSION_ORDER)."""
-    return max(rows, key=_version_key)
-
-
-def contribution(version: tuple | None, sign: int) -> dict | None:
-    """Signed contribution of one staged payment to its (payment_date, currency) totals."""
-    if version is None:
-        return None
-    v = dict(zip(STATE_COLUMNS, version))
-    if v["status"] != "succeeded":
-        return None
-    amount, refunded = v["amount"], v["amount_refunded"]
-    net = None if amount is None or refunded is None else amount - refunded
-    mrr = amount if v["is_refunded"] is False else Decimal(0)
-    created = v["created_at"]
-
-    def signed(x):
-        return None if x is None else x * sign
-
-    return {"payment_date": None if created is None else created.date(), "currency": v["currency"],
-            "d_count": sign,
-            "d_amount": signed(amount), "d_amount_n": 0 if amount is None else sign,
-            "d_net": signed(net), "d_net_n": 0 if net is None else sign,
-            "d_mrr": signed(mrr), "d_mrr_n": 0 if mrr is None else sign}
-
-
-def version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each payment's latest version in state; emit the change of its contribution.
-
-    The old contribution is retracted and the new one added only when the
-    latest version changed, so downstream sums always count each payment once.
+class TotalsRefresh(RevenueRefresh):
+    """``foreachBatch`` step keeping daily totals current from raw charge loads.
+
+    Payments are kept as in ``RevenueRefresh``, without contacts.  The days that
+    a batch's payments were or are dated on are then added up again, so a new
+    version takes its old one's revenue off, even from another day.
     """
-    old = tuple(state.get) if state.exists else None
-    new = old
-    # Chunks arrive as Arrow batches; folding them keeps memory bounded even for
-    # a key with many rows (all NULL payment ids are one payment).
-    for pdf in batches:
-        rows = [tuple(_plain(v) for v in rec) for rec in zip(*(pdf[c].tolist() for c in STATE_COLUMNS))]
-        if new is not None:
-            rows.append(new)
-        new = latest_version(rows)
-    if new is None or new == old:
-        return
-    state.update(new)
-    deltas = [d for d in (contribution(old, -1), contribution(new, 1)) if d is not None]
-    if deltas:
-        # Object columns keep None as None (a float NaN is not a valid decimal).
-        yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames(), dtype=object)
-
-
-class TotalsSink:
-    """``foreachBatch`` step replacing the totals table with the complete aggregate."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, totals: DataFrame, batch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(self.path)
+
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = 256):
+        super().__init__(spark, state_dir, None, buckets)
+        self.totals = DailyTotals(revenue_tables.revenue_table(spark, self.table_path), f"{state_dir}/daily_totals")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        days = self.restate(batch, batch_id)
+        if self.totals.stored.read() is None:
+            self.totals.build()
+        else:
+            self.totals.refresh(days)
 
 
 def daily_totals_stream(spark: SparkSession, landing: str, state_dir: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None,
-                        state_partitions: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, buckets: int = 256) -> DataFrame:
     """Running succeeded revenue per (payment_date, currency) from the raw charge stream.
 
-    Each payment counts once, by its latest version; a new version retracts
-    the old contribution, even from another day.  Returns the totals table.
-
-    The keyed state is split into ``spark.sql.shuffle.partitions`` parts,
-    fixed by the checkpoint at the first run.  ``state_partitions`` sets that
-    number for this stream only (in a child session), so it can match the
-    state size without changing the caller's session.
+    Each payment counts once, by its latest version.
     """
-    if state_partitions:
-        spark = spark.newSession()
-        use_utc(spark)
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    cleaned = staging.clean_payments(file_stream(spark, landing, CHARGE_LOADS_SCHEMA, max_files_per_trigger))
-    deltas = cleaned.groupBy("payment_id").applyInPandasWithState(
-        version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    totals = deltas.groupBy("payment_date", "currency").agg(
-        F.sum("d_count").alias("n"),
-        F.sum("d_amount").alias("amount"), F.sum("d_amount_n").alias("amount_n"),
-        F.sum("d_net").alias("net"), F.sum("d_net_n").alias("net_n"),
-        F.sum("d_mrr").alias("mrr"), F.sum("d_mrr_n").alias("mrr_n"))
-    path = f"{state_dir}/daily_totals"
-    query = (totals.writeStream.outputMode("complete").foreachBatch(TotalsSink(path))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    step = TotalsRefresh(spark, state_dir, buckets)
+    query = (file_stream(spark, landing, CHARGE_LOADS_SCHEMA, max_files_per_trigger)
+             .writeStream.foreachBatch(step)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return read_daily_totals(spark, path)
-
-
-def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The totals table as per-(payment_date, currency) revenue; emptied groups are left out."""
-    t = spark.read.parquet(path)
-    return t.where(F.col("n") > 0).select(
-        "payment_date", "currency", F.col("n").cast("bigint").alias("payment_count"),
-        F.when(F.col("amount_n") > 0, F.col("amount")).cast("decimal(28,2)").alias("gross_revenue"),
-        F.when(F.col("net_n") > 0, F.col("net")).cast("decimal(29,2)").alias("net_revenue"),
-        F.when(F.col("mrr_n") > 0, F.col("mrr")).cast("decimal(28,2)").alias("mrr"))
+    return step.totals.read()

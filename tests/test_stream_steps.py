@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import history, marts, staging
 from ledgerline.sources.tables import CHARGE_LOADS_SCHEMA, CONTACT_LOADS_SCHEMA
 from ledgerline.streaming.contacts import HistoryRefresh
-from ledgerline.streaming.revenue import RevenueRefresh, contribution, latest_version, STATE_COLUMNS
+from ledgerline.streaming.revenue import RevenueRefresh, TotalsRefresh
 from tests.compare import spark_rows
 
 
@@ -66,35 +66,19 @@ def test_history_refresh_replay_equals_batch_history(spark, tmp_path):
     assert step.table().where(F.col("customer_id") == "c1").count() == 3
 
 
-def test_running_totals_state_function_retracts_old_version():
-    base = dict(zip(STATE_COLUMNS, [None] * len(STATE_COLUMNS)))
-
-    def version(status, loaded, refunded):
-        v = dict(base, payment_id="p1", amount=Decimal("10.00"), amount_refunded=Decimal(refunded),
-                 currency="USD", status=status, is_refunded=refunded == "10.00",
-                 created_at=dt.datetime(2024, 9, 1, 12), _partition_date=loaded.date(), _loaded_at=loaded)
-        return tuple(v[c] for c in STATE_COLUMNS)
-
-    old = version("succeeded", dt.datetime(2024, 9, 2, 6), "0")
-    new = version("succeeded", dt.datetime(2024, 9, 5, 6), "10.00")
-    assert latest_version([old, new]) == new == latest_version([new, old])
-    minus, plus = contribution(old, -1), contribution(new, 1)
-    assert (minus["d_count"], minus["d_net"], minus["d_mrr"]) == (-1, Decimal("-10.00"), Decimal("-10.00"))
-    assert (plus["d_count"], plus["d_net"], plus["d_mrr"]) == (1, Decimal("0.00"), 0)
-    assert contribution(version("failed", dt.datetime(2024, 9, 6, 6), "0"), 1) is None
-
-
-def test_running_totals_stream_sizes_state_without_touching_the_session(spark, tmp_path):
-    from ledgerline.streaming.revenue import daily_totals_stream
-
-    landing = str(tmp_path / "landing")
-    rows = charges(spark, [("p1", "c1", "succeeded", "0", dt.datetime(2024, 10, 3, 6)),
-                           ("p2", "c1", "succeeded", "5", dt.datetime(2024, 10, 3, 6)),
-                           ("p3", None, "failed", "0", dt.datetime(2024, 10, 3, 6))])
-    rows.write.parquet(landing)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    totals = daily_totals_stream(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"),
-                                 state_partitions=3).collect()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert [(r.payment_count, r.gross_revenue, r.net_revenue, r.mrr) for r in totals] == \
-        [(2, Decimal("20.00"), Decimal("15.00"), Decimal("10.00"))]
+def test_totals_follow_a_payment_to_another_day(spark, tmp_path):
+    def paid(pid, status, refunded, loaded, created=1727913600):
+        return charges(spark, [(pid, "c1", status, refunded, dt.datetime(2024, 10, loaded, 6))]).withColumn(
+            "created_at", F.lit(created).cast("long"))
+
+    step = TotalsRefresh(spark, str(tmp_path / "state"), buckets=4)
+    batches = [paid("p1", "succeeded", "0", 3).union(paid("p2", "failed", "0", 3)), paid("p2", "succeeded", "5", 4),
+               paid("p1", "succeeded", "0", 5, created=1727913600 + 86400), paid("p1", "failed", "0", 4)]
+    for number, batch in enumerate(batches):
+        step(batch, number)
+        step(batch, number)
+    assert [(r.payment_date.day, r.payment_count, r.gross_revenue, r.net_revenue, r.mrr)
+            for r in step.totals.read().orderBy("payment_date").collect()] == [
+        (3, 1, Decimal("10.00"), Decimal("5.00"), Decimal("0.00")), (4, 1, Decimal("10.00"), Decimal("10.00"), Decimal("10.00"))]
+    step(paid("p1", "failed", "0", 9), len(batches))
+    assert [r.payment_date.day for r in step.totals.read().collect()] == [3]
