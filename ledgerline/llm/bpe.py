@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -23,10 +25,17 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import WordCache
 
-# Splits a text into words with their leading space; the pattern of byte-level BPE vocabularies.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-                     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+def word_pattern(letters: str, numbers: str, spaces: str) -> str:
+    """The pattern of byte-level BPE vocabularies, which parts a text into words with their leading space."""
+    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+            rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+WORD = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\p{White_Space}"))
 _CUT = regex.compile(r"(?<=\P{White_Space})\p{White_Space}")
+_BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
+_GAP = "\u0100"
 PIECE_CHARS = 1 << 20
 NEVER = np.iinfo(np.int64).max
 SHORT_WORD = 64
@@ -34,6 +43,23 @@ AT_ONCE = 8192
 MEMO_BITS = 20
 
 
+def _members(kind: str) -> str:
+    """The characters up to U+FFFF of a Unicode property, as ranges for a set of the ``re`` module."""
+    runs = regex.finditer(rf"\p{{{kind}}}+", "".join(map(chr, range(1 << 16))))
+    return "".join(f"{re.escape(run[0][0])}-{re.escape(run[0][-1])}" for run in runs)
+
+
+@lru_cache(maxsize=1)
+def _basic_word() -> re.Pattern:
+    """``WORD`` for texts without characters beyond U+FFFF, which ``re`` searches in half the time."""
+    return re.compile(word_pattern(_members("L"), _members("N"), _members("White_Space")))
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text in order; joined, they are the text."""
+    return (WORD if _BEYOND_BASIC.search(text) else _basic_word()).findall(text)
+
+
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file: itself if printable, else from U+0100 on."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -83,10 +109,11 @@ class BytePairEncoder:
         for i in merged.tolist():
             stable[i] = stable[i] and stable[self.left[i]] and stable[self.right[i]]
         self.tokens = {self.bytes_of[i]: i for i in [*self.byte_id, *merged[stable[merged]].tolist()]}
-        # The longest token that starts with each two bytes.
-        self.reach: dict[bytes, int] = {}
-        for token in self.tokens:
-            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
+        # Each byte is one letter of the automaton.
+        self.matcher = ahocorasick.Automaton()
+        for token, i in self.tokens.items():
+            self.matcher.add_word(token.decode("latin-1"), i)
+        self.matcher.make_automaton()
         special = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.split = regex.compile(f"({special})") if special else None
         self.memo_keys, self.memo_good = np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, bool)
@@ -117,18 +144,12 @@ class BytePairEncoder:
             u, v = np.where(undo_u, self.right[u], u), np.where(undo_u, v, self.left[v])
         return good
 
-    def longest_match(self, word: bytes) -> list[int]:
-        """The greedy cut of a word into the longest tokens."""
-        out, at, size, tokens, reach = [], 0, len(word), self.tokens.get, self.reach.get
-        while at < size:
-            end = min(size, at + reach(word[at:at + 2], 1))
-            token = tokens(word[at:end])
-            while token is None:
-                end -= 1
-                token = tokens(word[at:end])
-            out.append(token)
-            at = end
-        return out
+    def longest_matches(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The greedy cuts of all words into the longest tokens: the ids in order, and the word that each is of."""
+        text = _GAP.join([w.decode("latin-1") for w in words])
+        found = np.fromiter(chain.from_iterable(self.matcher.iter_long(text)), np.int64).reshape(-1, 2)
+        gaps = np.cumsum([len(w) + 1 for w in words])
+        return found[:, 1], np.searchsorted(gaps, found[:, 0], side="right")
 
     def merge_all(self, words: list[bytes]) -> list[bytes]:
         """The exact encodings of short words, as 32-bit little-endian numbers.
@@ -197,10 +218,8 @@ class BytePairEncoder:
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word, as 32-bit little-endian numbers."""
         data = [w.encode() for w in words]
-        guesses = [[self.special[w]] if w in self.special else self.longest_match(d) for w, d in zip(words, data)]
-        ends = np.cumsum([0, *map(len, guesses)])
-        flat = np.fromiter(chain.from_iterable(guesses), np.int64, int(ends[-1]))
-        owner = np.repeat(np.arange(len(guesses)), np.diff(ends))
+        flat, owner = self.longest_matches(data)
+        ends = np.cumsum([0, *np.bincount(owner, minlength=len(words))])
         pair = np.flatnonzero(owner[1:] == owner[:-1])
         wrong = np.unique(owner[pair[~self.fits(flat[pair], flat[pair + 1])]]).tolist()
         packed, ends = flat.astype("<i4").tobytes(), (4 * ends).tolist()
@@ -211,6 +230,7 @@ class BytePairEncoder:
         for start in range(0, len(short), AT_ONCE):
             some = short[start:start + AT_ONCE]
             out.update(zip([words[i] for i in some], self.merge_all([data[i] for i in some])))
+        out.update((w, np.array([i], "<i4").tobytes()) for w, i in self.special.items() if w in out)
         return out
 
     def word_lists(self, text: str) -> Iterator[list[str]]:
@@ -223,7 +243,7 @@ class BytePairEncoder:
             while start < len(part):
                 cut = _CUT.search(part, start + PIECE_CHARS) if len(part) - start > PIECE_CHARS else None
                 end = cut.start() if cut else len(part)
-                yield WORD.findall(part[start:end])
+                yield split_words(part[start:end])
                 start = end
 
     def encode_all(self, texts: Iterable[str]) -> list[bytes]:

@@ -51,6 +51,27 @@ def test_any_text_and_any_ids(specs, text, ids):
     assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.one_of(st.characters(max_codepoint=0x3100, exclude_categories=["Cs"]), st.sampled_from(" \n's1é")), max_size=30))
+def test_both_patterns_part_texts_alike(text):
+    words = bpe.split_words(text)
+    assert words == bpe.WORD.findall(text) and "".join(words) == text
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.binary(min_size=1, max_size=20) | st.sampled_from([b" then", b"aaaaa", b" ="]), max_size=8))
+def test_greedy_cuts_take_the_longest_tokens(specs, words):
+    encoder = bpe.encoder(specs["byte"])
+    want = []
+    for n, word in enumerate(words):
+        while word:
+            size = max(i for i in range(1, len(word) + 1) if word[:i] in encoder.tokens)
+            want.append((encoder.tokens[word[:size]], n))
+            word = word[size:]
+    ids, owner = encoder.longest_matches(words)
+    assert list(zip(ids.tolist(), owner.tolist())) == want
+
+
 def test_speculation_and_merging_agree(specs):
     encoder = bpe.encoder(specs["byte"])
     words = [" " + w for w in "unbelievable thononon heererer aaaa aaaaa bookkeeper 1111111 ======".split()]
