@@ -28,7 +28,7 @@ from ledgerline.llm.words import WordCache
 
 def word_pattern(letters: str, numbers: str, spaces: str) -> str:
     """The pattern of byte-level BPE vocabularies, which parts a text into words with their leading space."""
-    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+    return (rf"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
             rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
 
 
@@ -114,6 +114,8 @@ class BytePairEncoder:
         for token, i in self.tokens.items():
             self.matcher.add_word(token.decode("latin-1"), i)
         self.matcher.make_automaton()
+        self.pieces = np.full(size + 1, b"", object)
+        self.pieces[list(self.bytes_of)] = list(self.bytes_of.values())
         special = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.split = regex.compile(f"({special})") if special else None
         self.memo_keys, self.memo_good = np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, bool)
@@ -155,17 +157,19 @@ class BytePairEncoder:
         """The exact encodings of short words, as 32-bit little-endian numbers.
 
         All words are merged side by side: each round joins the earliest pair of
-        every word that has one left, of equal ones the leftmost.
+        every word that has one left, of equal ones the leftmost, and looks up
+        the pairs that this made.
         """
         ends = np.cumsum([len(w) for w in words])
         ids = np.array(self.byte_id)[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
         done_ids, done_owner = [], []
+        rank, changed = np.full(len(ids), NEVER), np.arange(len(ids))
         while len(ids):
-            key = ids * self.size + np.append(ids[1:], 0)
-            key[np.flatnonzero(np.append(owner[1:] != owner[:-1], True))] = -1
+            after = np.minimum(changed + 1, len(ids) - 1)
+            key = np.where((after > changed) & (owner[after] == owner[changed]), ids[changed] * self.size + ids[after], -1)
             at = np.searchsorted(self.keys, key)
-            rank = np.where(self.keys[at] == key, self.ranks[at], NEVER)
+            rank[changed] = np.where(self.keys[at] == key, self.ranks[at], NEVER)
             first = np.flatnonzero(np.diff(owner, prepend=-1))
             length = np.diff(first, append=len(ids))
             best = np.minimum.reduceat(rank, first)
@@ -178,7 +182,9 @@ class BytePairEncoder:
             done_ids.append(ids[over])
             done_owner.append(owner[over])
             stay &= ~over
-            ids, owner = ids[stay], owner[stay]
+            changed = (np.cumsum(stay) - 1)[hit]
+            changed = np.concatenate([changed, changed[changed > 0] - 1])
+            ids, owner, rank = ids[stay], owner[stay], rank[stay]
         ids, owner = np.concatenate(done_ids), np.concatenate(done_owner)
         order = np.argsort(owner, kind="stable")
         data = ids[order].astype("<i4").tobytes()
@@ -250,9 +256,10 @@ class BytePairEncoder:
         """The ids of each text, as 32-bit little-endian numbers."""
         return self.cache.joined(map(self.word_lists, texts))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; unknown ids are skipped, and bytes that are no valid UTF-8 become U+FFFD."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of an array of ids; unknown ids are skipped, and bytes that are no valid UTF-8 become U+FFFD."""
+        known = np.where((ids >= 0) & (ids < self.size), ids, self.size)
+        return b"".join(self.pieces[known].tolist()).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -281,11 +288,7 @@ def decode(ids: Column | str, spec: str) -> Column:
     """A text column from an array column of token ids, special tokens included; NULL stays NULL."""
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else encoder(spec).decode(x) for x in _lists(lists)], pa.string())
+        return pa.array([encoder(spec).decode(x.values.fill_null(-1).to_numpy()) if x.is_valid else None for x in lists],
+                        pa.string())
 
     return text(ids)
-
-
-def _lists(lists: pa.ListArray) -> Iterator[list[int] | None]:
-    for x in lists:
-        yield x.values.to_numpy().tolist() if x.is_valid else None

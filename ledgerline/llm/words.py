@@ -24,7 +24,7 @@ class WordCache:
         missing = set(words).difference(self.new)
         known = {w: self.old[w] for w in missing if w in self.old}
         self.new.update(known)
-        self.new.update(self.solve(sorted(missing.difference(known))))
+        self.new.update(self.solve(list(missing.difference(known))))
         return self.new
 
     def joined(self, texts: Iterable[Iterable[list]], at_once: int = 200_000) -> list[bytes]:

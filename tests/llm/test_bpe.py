@@ -48,7 +48,7 @@ def test_any_text_and_any_ids(specs, text, ids):
     library = Tokenizer.from_str(specs["byte"]) if not hasattr(encoder, "library") else encoder.library
     encoder.library = library
     assert np.frombuffer(encoder.encode_all([text])[0], "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
-    assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
+    assert encoder.decode(np.array(ids, int)) == library.decode(ids, skip_special_tokens=False)
 
 
 @settings(max_examples=300, deadline=None)
@@ -81,7 +81,7 @@ def test_speculation_and_merging_agree(specs):
 
 
 def test_unknown_ids_are_skipped(specs):
-    assert bpe.encoder(specs["byte"]).decode([64, 999_999, 65]) == "ab"
+    assert bpe.encoder(specs["byte"]).decode(np.array([64, 999_999, -1, 65])) == "ab"
 
 
 def test_long_text_in_pieces(specs, monkeypatch):
