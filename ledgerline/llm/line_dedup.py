@@ -32,7 +32,7 @@ PACKED_LINES = 32
 COLUMNS = 4096
 CHUNK = 1 << 16
 KNOWN_LINES = 1 << 19
-_MULTIPLIERS = np.random.default_rng(1).integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) * 2 + 1
+_MULTIPLIERS = np.random.default_rng(1).integers(1 << 30, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingles(line: bytes) -> np.ndarray:
@@ -52,8 +52,9 @@ def band_keys(lines: list[bytes]) -> np.ndarray:
         parts = [shingles(line) for line in lines[start:stop]]
         firsts = np.cumsum([0, *map(len, parts[:-1])])
         value = np.concatenate(parts) * np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(29)
-        least = np.stack([np.minimum.reduceat((value * m) >> np.uint64(32), firsts) for m in _MULTIPLIERS], axis=1)
+        # The upper half depends on all eight bytes.
+        value = (value >> np.uint64(32)).astype(np.uint32)
+        least = np.stack([np.minimum.reduceat(value * m, firsts) for m in _MULTIPLIERS], axis=1).astype(np.uint64)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (stop - start, BANDS)).copy()
         for i in range(ROWS):
             keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + least[:, i::ROWS]
@@ -167,9 +168,10 @@ def _links(lines: DataFrame, df: DataFrame, threshold: float) -> DataFrame:
     units = (members.join(bands, "key").withColumn("own", F.pmod(F.xxhash64("line"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("line", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit")))
-    texts = (df.select(F.explode(F.split("text", "\n")).alias("text"))
-             .groupBy(F.xxhash64("text").alias("line")).agg(F.first("text").alias("text"))
-             .join(members.select("line").distinct(), "line", "left_semi"))
+    # Most lines have no partner: their texts go before the grouping.
+    wanted = saved(members.select("line").distinct(), "line-candidates")
+    texts = (df.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
+             .join(wanted, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text")))
     return (units.join(saved(texts, "line-texts"), "line").select("unit", "line", "text")
             .repartition("unit").sortWithinPartitions("unit")
             .mapInArrow(lambda batches: _compare_units(batches, threshold), "a bigint, b bigint"))
