@@ -229,12 +229,14 @@ def one_per_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``df`` without near copies: of each group, the row with the smallest id.
 
-    Where several rows share that id, the smallest by its columns in order
+    Rows are told apart by id and text, so rows that share an id stay unless
+    their texts are near copies; then the one with the smaller text hash stays.
+    Of rows with the same id and text, the smallest by its columns in order
     stays.  Rows with a NULL id count as later than all others.
     """
-    late = F.lit(1 << 62) + F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1))
-    keyed = df.select(F.coalesce(F.col(id_col).cast("bigint"), late).alias("__id"), *df.columns)
+    key = F.struct(F.col(id_col).isNull().alias("late"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = df.select(key.alias("__id"), *df.columns)
     groups = near_duplicate_groups(keyed, "__id", text_col, shingle_words, max_bits)
     first = groups.select(F.col("component_id").alias("__id")).distinct()
-    return (keyed.join(first, "__id", "left_semi").groupBy("__id")
+    return (keyed.join(first, keyed["__id"].eqNullSafe(first["__id"]), "left_semi").groupBy("__id")
             .agg(F.min(F.struct(*df.columns)).alias("__row")).select("__row.*"))

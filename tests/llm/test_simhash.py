@@ -109,6 +109,15 @@ def test_one_row_of_each_group_stays(spark):
     assert [tuple(r) for r in kept.where("doc_id = 0").collect()] == [rows[0]]
 
 
+def test_rows_that_share_an_id_stay_unless_they_are_near_copies(spark):
+    rows = [(5, "one two three four", "a", 1), (5, "quite another text than that", "a", 1),
+            (5, "one two three four", "b", 1), (None, "and a third text without id", None, None),
+            (6, "One two three four", "a", 1)]
+    assert len({plain_fingerprint(r[1]) for r in rows}) == 3
+    kept = sorted((tuple(r) for r in simhash.one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
+    assert kept == sorted([rows[0], rows[1], rows[3]], key=str)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicate_groups(empty).count() == 0
