@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import trim_ws
 from ledgerline.operators import sequence, staging
+from ledgerline.operators.marts import attach_contacts
 
 VERSION_ATTRIBUTES = ("customer_surrogate_key", "lifecycle_stage", "acquisition_channel", "country")
 MONEY = "decimal(38,2)"
@@ -116,3 +118,28 @@ def mrr_movements(payments: DataFrame) -> DataFrame:
         "month", "currency", "opening_mrr", "new_mrr", "reactivated_mrr", "expansion_mrr", "contraction_mrr",
         "churned_mrr", "closing_mrr", (12 * F.col("closing_mrr")).cast(MONEY).alias("arr"),
         F.try_divide(F.col("lost").cast("double"), F.col("accounts").cast("double")).alias("churn_rate"))
+
+
+def contacts_of_payments(payments: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each payment with its contact: by customer id, else by the receipt email.
+
+    ``payments`` have a revenue key, ``contacts`` one row per customer.  An
+    email counts only if a single contact holds it.  Payments that need no email
+    look up a key of their own, which no trimmed email equals, so they spread
+    over the tasks of the join.
+    """
+    known = contacts.select("customer_id", F.col("customer_id").alias("contact_id"), "acquisition_channel")
+    by_id = attach_contacts(payments.select("revenue_key", "payment_id", "net_revenue", "customer_id", "receipt_email"),
+                            known, ("contact_id", "acquisition_channel"))
+    holders = (contacts.where(F.col("email") != "").groupBy("email")
+               .agg(F.count(F.lit(1)).alias("holders"), F.min("customer_id").alias("holder"),
+                    F.min("acquisition_channel").alias("holder_channel"))
+               .where("holders = 1").drop("holders"))
+    wanted = F.when(F.col("contact_id").isNull(), F.lower(trim_ws("receipt_email")))
+    rows = by_id.withColumn("email", F.coalesce(wanted, F.concat(F.lit(" "), "revenue_key"))).join(holders, "email", "left")
+    return rows.select(
+        "revenue_key", "payment_id", "net_revenue", F.coalesce("contact_id", "holder").alias("contact_id"),
+        F.when(F.col("contact_id").isNotNull(), F.col("acquisition_channel")).otherwise(F.col("holder_channel"))
+        .alias("acquisition_channel"),
+        F.when(F.col("contact_id").isNotNull(), "customer_id").when(F.col("holder").isNotNull(), "receipt_email")
+        .alias("matched_by"))

@@ -71,3 +71,30 @@ staged AS (
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY run_date DESC, page_id DESC, record_index DESC) = 1)
 SELECT CAST(created_at AS DATE) AS order_date, upper(currency) AS currency, count(*) AS orders, sum(total_price) AS order_value
 FROM staged GROUP BY 1, 2"""
+
+ATTRIBUTE_UNLINKED_PAYMENTS_SQL = with_ctes(
+    *MART_CTES,
+    """holders AS (
+  SELECT email, min(customer_id) AS customer_id, min(acquisition_channel) AS acquisition_channel
+  FROM stage_contacts WHERE email <> '' GROUP BY email HAVING count(*) = 1)""",
+    """SELECT r.revenue_key, r.payment_id, r.net_revenue, coalesce(c.customer_id, h.customer_id) AS contact_id,
+  CASE WHEN c.customer_id IS NULL THEN h.acquisition_channel ELSE c.acquisition_channel END AS acquisition_channel,
+  CASE WHEN c.customer_id IS NOT NULL THEN 'customer_id' WHEN h.customer_id IS NOT NULL THEN 'receipt_email' END AS matched_by
+FROM revenue_mart r JOIN stage_payments p ON p.payment_id IS NOT DISTINCT FROM r.payment_id
+LEFT JOIN stage_contacts c ON c.customer_id = p.customer_id
+LEFT JOIN holders h ON c.customer_id IS NULL AND h.email = lower(trim(p.receipt_email, ' ' || chr(9) || chr(10) || chr(13)))""")
+
+ERASE_DELETED_CUSTOMERS_SQL = """WITH deleted AS (
+  SELECT customer_id FROM contact_loads GROUP BY customer_id HAVING NOT bool_or(_partition_date = DATE '2024-09-30')),
+counted AS (
+  SELECT 'contact_loads' AS table_name, _partition_date, customer_id IN (FROM deleted) AS gone,
+    (email IS NOT NULL)::INT + (first_name IS NOT NULL)::INT + (last_name IS NOT NULL)::INT
+      + (phone IS NOT NULL)::INT + (company IS NOT NULL)::INT AS filled
+  FROM contact_loads
+  UNION ALL
+  SELECT 'charge_loads', _partition_date, coalesce(customer_id IN (FROM deleted), false),
+    (receipt_email IS NOT NULL)::INT + (description IS NOT NULL)::INT
+  FROM charge_loads)
+SELECT table_name, _partition_date, count(*) AS rows, count(*) FILTER (WHERE gone) AS deleted_rows,
+  coalesce(sum(filled) FILTER (WHERE NOT gone), 0) AS personal_values
+FROM counted GROUP BY ALL"""

@@ -14,7 +14,7 @@ from ledgerline.plans.inputs import Inputs
 from ledgerline.plans.params import INGEST_RUN_DATE, INGEST_RUN_TS
 from ledgerline.session import new_run_dir
 from ledgerline.sources import pages as pg
-from ledgerline.sources import specs, tables as src
+from ledgerline.sources import fields, specs, tables as src
 
 log = logging.getLogger(__name__)
 
@@ -276,3 +276,19 @@ def daily_ingest(spark: SparkSession, data_dir: str, run_date=INGEST_RUN_DATE,
     raw = RawTables(spark, raw_root or new_run_dir(spark, "raw"), inputs.charges(), inputs.contacts())
     result = ingest_run_date(spark, inputs.pages(), raw, run_date, run_ts)
     return result.summary(spark)
+
+
+def source_schema_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The fields each source delivered per run date, and what changed since its date before.
+
+    Removed and retyped fields raise an alert, which is logged and written to
+    ``{work_dir}/alerts`` for whatever sends it.
+    """
+    root = work_dir or new_run_dir(spark, "schema-changes")
+    fields.schema_changes(_pages(spark, data_dir)).write.parquet(f"{root}/changes")
+    changes = spark.read.parquet(f"{root}/changes")
+    fields.change_alerts(changes).write.parquet(f"{root}/alerts")
+    for alert in spark.read.parquet(f"{root}/alerts").toLocalIterator():
+        log.warning("%s records of %s: removed fields %s, retyped fields %s",
+                    alert.source_name, alert.run_date, alert.removed, alert.retyped)
+    return changes

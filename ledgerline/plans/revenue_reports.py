@@ -80,3 +80,10 @@ def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, reactivated, expanded, contracted and churned recurring revenue per month and currency."""
     return revenue_changes.mrr_movements(Inputs(spark, data_dir).measured_payments())
+
+
+def attribute_unlinked_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue rows with their contact, found by receipt email where the customer id leads to none."""
+    inputs = Inputs(spark, data_dir)
+    keyed = inputs.measured_payments().withColumn("revenue_key", surrogate_key("payment_id"))
+    return revenue_changes.contacts_of_payments(keyed, inputs.staged_contacts())

@@ -12,7 +12,8 @@ from ledgerline.plans import change_sql as S, revenue_reports as R, shop_orders
 from tests.compare import assert_same, spark_rows
 
 CASES = [(R.revenue_at_payment_time, S.REVENUE_AT_PAYMENT_TIME_SQL), (R.revenue_revisions, S.REVENUE_REVISIONS_SQL),
-         (R.mrr_movements, S.MRR_MOVEMENTS_SQL), (shop_orders.shop_orders_daily, S.SHOP_ORDERS_DAILY_SQL)]
+         (R.mrr_movements, S.MRR_MOVEMENTS_SQL), (R.attribute_unlinked_payments, S.ATTRIBUTE_UNLINKED_PAYMENTS_SQL),
+         (shop_orders.shop_orders_daily, S.SHOP_ORDERS_DAILY_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -60,3 +61,17 @@ def test_orders_loaded_twice_count_once(spark, sf_dir, tmp_path):
     once = spark_rows(shop_orders.shop_orders_daily(spark, sf_dir, str(tmp_path)))
     assert once and once == spark_rows(shop_orders.shop_orders_daily(spark, sf_dir, str(tmp_path)))
     assert spark.read.parquet(f"{tmp_path}/refused").select(F.count_distinct("run_date")).first()[0] > 0
+
+
+def test_a_receipt_email_finds_a_contact_only_if_it_is_the_sole_holder(spark):
+    contacts = spark.createDataFrame(
+        [("1", "ann@x.example", "email"), ("2", "two@x.example", "social"), ("3", "two@x.example", "direct"), ("4", "", "email"), ("5", None, None)],
+        "customer_id string, email string, acquisition_channel string")
+    rows = [("own", "5", "ann@x.example"), ("guest", None, " ANN@x.example\t"), ("lost", "99", "Ann@X.example"),
+            ("shared", None, "two@x.example"), ("empty", None, " "), ("none", "99", None)]
+    payments = spark.createDataFrame([(k, k, 1, c, e) for k, c, e in rows],
+                                     "revenue_key string, payment_id string, net_revenue int, customer_id string, receipt_email string")
+    got = {r.revenue_key: tuple(r)[3:] for r in revenue_changes.contacts_of_payments(payments, contacts).collect()}
+    by_email, nobody = ("1", "email", "receipt_email"), (None, None, None)
+    assert got == {"own": ("5", None, "customer_id"), "guest": by_email, "lost": by_email,
+                   "shared": nobody, "empty": nobody, "none": nobody}
