@@ -291,4 +291,7 @@ def decode(ids: Column | str, spec: str) -> Column:
         return pa.array([encoder(spec).decode(x.values.fill_null(-1).to_numpy()) if x.is_valid else None for x in lists],
                         pa.string())
 
-    return text(ids)
+    # Spark evaluates nested Python functions as one and would encode twice where the ids are used as well;
+    # the condition between them keeps them apart.
+    lists = F.col(ids) if isinstance(ids, str) else ids
+    return text(F.when(lists.isNotNull(), lists))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import bpe, token_files
+from ledgerline.llm.queries import bpe_round_trip
 from ledgerline.llm.words import WordCache
 
 ODD_TEXTS = [None, "", " ", "  two  spaces ", "It's we'll DON'T", "a<|endoftext|>b<|startoftext|> c", "naïve Ärger ß ½ ①",
@@ -136,3 +137,8 @@ def test_word_cache_forgets_and_recomputes():
     for word in "abcabcd":
         assert cache.all_of([word])[word] == word * 2
     assert len(cache.new) + len(cache.old) <= 6 and asked.count("a") == 1
+
+
+def test_a_round_trip_encodes_once(spark, small_dir):
+    plan = bpe_round_trip(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert [line.count("ids(text") for line in plan.splitlines() if "ArrowEvalPython [ids(" in line] == [1]
