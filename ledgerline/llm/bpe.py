@@ -277,21 +277,40 @@ def encode(text: Column | str, spec: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        data = encoder(spec).encode_all(t.as_py() or "" for t in texts)
-        offsets = np.cumsum([0, *(len(d) // 4 for d in data)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(data), "<i4")))
+        return _id_lists(texts, spec)
 
     return ids(text)
 
 
+def _id_lists(texts: pa.Array, spec: str) -> pa.ListArray:
+    data = encoder(spec).encode_all(t.as_py() or "" for t in texts)
+    offsets = np.cumsum([0, *(len(d) // 4 for d in data)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(data), "<i4")))
+
+
+def _decoded(lists: pa.Array, spec: str) -> pa.Array:
+    return pa.array([encoder(spec).decode(x.values.fill_null(-1).to_numpy()) if x.is_valid else None for x in lists],
+                    pa.string())
+
+
+def round_trip(text: Column | str, spec: str) -> Column:
+    """A struct column (ids, text): the token ids of a text column and the text decoded from them.
+
+    Use it where both are needed: ``decode`` of an ``encode`` column makes Spark
+    encode again for each.
+    """
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        lists = _id_lists(texts, spec)
+        return pa.StructArray.from_arrays([lists, _decoded(lists, spec)], ["ids", "text"])
+
+    return coded(text)
+
+
 def decode(ids: Column | str, spec: str) -> Column:
     """A text column from an array column of token ids, special tokens included; NULL stays NULL."""
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([encoder(spec).decode(x.values.fill_null(-1).to_numpy()) if x.is_valid else None for x in lists],
-                        pa.string())
+        return _decoded(lists, spec)
 
-    # Spark evaluates nested Python functions as one and would encode twice where the ids are used as well;
-    # the condition between them keeps them apart.
-    lists = F.col(ids) if isinstance(ids, str) else ids
-    return text(F.when(lists.isNotNull(), lists))
+    return text(ids)

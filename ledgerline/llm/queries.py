@@ -58,11 +58,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text decoded from them."""
     spec = tokenizer_spec("byte_bpe_50k.json")
-    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", spec).alias("ids"))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text", spec).alias("coded"))
     return coded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", spec), 256).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def conversation_views(spark: SparkSession, data_dir: str) -> DataFrame:

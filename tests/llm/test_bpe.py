@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -139,6 +140,12 @@ def test_word_cache_forgets_and_recomputes():
     assert len(cache.new) + len(cache.old) <= 6 and asked.count("a") == 1
 
 
-def test_a_round_trip_encodes_once(spark, small_dir):
-    plan = bpe_round_trip(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert [line.count("ids(text") for line in plan.splitlines() if "ArrowEvalPython [ids(" in line] == [1]
+def test_a_round_trip_encodes_once(spark, small_dir, specs):
+    coded = bpe_round_trip(spark, small_dir)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert [line.count("coded(text") for line in plan.splitlines() if "ArrowEvalPython" in line] == [1]
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    want = dict(zip(texts, expected(specs["byte"], texts.values())))
+    assert {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in coded.collect()} == {
+        i: (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(texts[i].encode()).hexdigest())
+        for i, ids in want.items()}
