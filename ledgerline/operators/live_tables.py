@@ -29,6 +29,9 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # without rows has no folder; ``whole`` commits replace everything before them.
 MANIFEST = "commit bigint, part string, folder string, whole boolean, schema string"
 
+# With more files than this on average, changed partitions are written in well-sized files again.
+FILES_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -66,11 +69,16 @@ class LiveTable:
         return (self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
                 .select(*schema.fieldNames()))
 
-    def store(self, rows: DataFrame) -> str:
-        """Write ``rows`` as a build that no reader sees yet, and return its name."""
+    def store(self, rows: DataFrame, placed: DataFrame | None = None) -> str:
+        """Write ``rows`` as a build that no reader sees yet, and return its name.
+
+        ``placed`` are further rows, read from this table's partitions and
+        unchanged, which need no shuffle to get back into them.
+        """
         build = f"b{uuid.uuid4().hex}"
         if self.partition_col:
-            tbl.write_partitioned(rows, self._folder(build), self.partition_col, self.cluster_by, mode="error")
+            tbl.write_partitioned(rows, self._folder(build), self.partition_col, self.cluster_by, mode="error",
+                                  placed=placed)
         else:
             rows.write.parquet(self._folder(build))
         return build
@@ -104,6 +112,14 @@ class LiveTable:
         """Publish ``rows`` as the whole table."""
         self.publish(self.store(rows), rows.schema)
 
+    def store_changed(self, parts: Sequence, rows: DataFrame, unchanged: DataFrame) -> str:
+        """Store the partitions ``parts`` anew from their ``unchanged`` rows and from ``rows``."""
+        names = {f"{self.partition_col}={_part_name(v)}" for v in parts}
+        files = sum(f.split("/")[-2] in names for f in self.read().inputFiles())
+        if files > FILES_PER_PARTITION * len(names):
+            return self.store(rows.unionByName(unchanged))
+        return self.store(rows, placed=unchanged)
+
     def merge(self, rows: DataFrame, key: str, unique: bool = True, candidates: Sequence | None = None) -> list:
         """Replace all rows whose ``key`` occurs in ``rows`` by these; return the values of the changed partitions.
 
@@ -122,14 +138,15 @@ class LiveTable:
             self.replace(rows)
             return [r[0] for r in rows.select(self.partition_col).distinct().collect()]
         rows = rows.select(*table.columns)
-        keys = rows.select(F.col(key).alias("__key")).distinct()
-        same = F.col(key).eqNullSafe(F.col("__key"))
         searched = table if candidates is None else table.where(tbl.in_values(self.partition_col, candidates))
-        changed = [r[0] for r in searched.join(keys, same, "left_semi").select(self.partition_col)
+        replaced = tbl.cut_lineage(tbl.among(searched.select(key, self.partition_col), key, rows))
+        changed = [r[0] for r in replaced.select(self.partition_col)
                    .union(rows.select(self.partition_col)).distinct().collect()]
         if changed:
-            kept = table.where(tbl.in_values(self.partition_col, changed)).join(keys, same, "left_anti")
-            self.publish(self.store(kept.unionByName(rows)), table.schema, changed)
+            old = table.where(tbl.in_values(self.partition_col, changed))
+            build = self.store_changed(changed, rows.unionByName(tbl.mistaken_for(old, key, replaced)),
+                                       tbl.surely_not_among(old, key, replaced))
+            self.publish(build, table.schema, changed)
         return sorted(changed, key=lambda v: (v is None, str(v)))
 
 

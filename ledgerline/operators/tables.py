@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 
+# Size of the broadcast summary of a set of keys, in words of 64 bits.
+SUMMARY_WORDS = 1 << 20
+
+
 class DuplicateKeyError(ValueError):
     """A merge batch holds a key more than once."""
 
@@ -60,6 +64,49 @@ def raw_table(spark: SparkSession, base: DataFrame | None, appended_path: str,
     return base if appended is None else base.unionByName(appended)
 
 
+def _by_summary(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined to a summary of ``keys``: one bit per hash value of ``key``, set where a key has it."""
+    place = F.pmod(F.xxhash64(F.col(key)), F.lit(64 * SUMMARY_WORDS))
+    summary = (keys.select(place.alias("__place")).groupBy(F.shiftright("__place", 6).alias("__word"))
+               .agg(F.expr("bit_or(shiftleft(1L, cast(__place % 64 as int)))").alias("__bits")))
+    found = (F.shiftright(place, 6) == F.col("__word")) & (F.getbit("__bits", (place % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(summary), found, how)
+
+
+def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``keys``, and a few others, without a shuffle of ``rows``.
+
+    Either all rows of a key are kept or none.  NULL counts as a key.
+    """
+    return _by_summary(rows, key, keys, "left_semi")
+
+
+def among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``keys``; NULL counts as a key.
+
+    Most other rows are dropped before the join, so the shuffle follows the
+    keys and not the table.  ``keys`` is read twice.
+    """
+    wanted = keys.select(F.col(key).alias("__key"))
+    return possibly_among(rows, key, keys).join(wanted, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+
+
+def surely_not_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that ``possibly_among`` leaves out; they stay in the tasks that read them."""
+    return _by_summary(rows, key, keys, "left_anti")
+
+
+def mistaken_for(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The few rows of ``possibly_among`` whose ``key`` does not occur in ``keys``."""
+    unwanted = keys.select(F.col(key).alias("__key"))
+    return possibly_among(rows, key, keys).join(unwanted, F.col(key).eqNullSafe(F.col("__key")), "left_anti")
+
+
+def not_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` does not occur in ``keys``; the counterpart of ``among``."""
+    return surely_not_among(rows, key, keys).unionByName(mistaken_for(rows, key, keys))
+
+
 def reject_duplicate_keys(batch: DataFrame, key: str) -> None:
     """Raise ``DuplicateKeyError`` when a key occurs twice in ``batch``."""
     dup = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()
@@ -73,9 +120,9 @@ def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Rejects a batch holding a key twice.  Nothing is deleted; merging the same
     batch again gives the same rows.
     """
+    batch = cut_lineage(batch)
     reject_duplicate_keys(batch, key)
-    keys = batch.select(F.col(key).alias("__key"))
-    kept = target.join(keys, target[key].eqNullSafe(F.col("__key")), "left_anti")
+    kept = not_among(target, key, batch)
     return kept.unionByName(batch.select(*target.columns) if set(batch.columns) == set(target.columns)
                             else batch, allowMissingColumns=True)
 
@@ -102,17 +149,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       cluster_by: Sequence[str] = (), mode: str = "overwrite",
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, placed: DataFrame | None = None) -> None:
     """Write one folder per ``partition_col`` value, rows sorted by ``cluster_by`` inside.
 
     The rebalance hint clusters rows by the partition value, and adaptive
     execution splits a large value (a busy day) into several advisory-size
     tasks and merges small ones, so each folder gets a few well-sized files.
     Rows are sorted within tasks so Parquet min/max statistics skip row groups
-    on ``cluster_by`` predicates.
+    on ``cluster_by`` predicates.  ``placed`` rows, read from such folders, are
+    written too, by the tasks that read them.
     """
-    writer = (df.hint("rebalance", partition_col)
-              .sortWithinPartitions(partition_col, *cluster_by)
+    rows = df.hint("rebalance", partition_col)
+    if placed is not None:
+        rows = rows.unionByName(placed)
+    writer = (rows.sortWithinPartitions(partition_col, *cluster_by)
               .write.mode(mode).partitionBy(partition_col))
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -148,10 +198,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "_batch_i
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, column: str = "_batch_id",
-                 buckets: list | None = None) -> DataFrame:
+                 buckets: list | None = None, without: int | None = None) -> DataFrame:
     """Micro-batch rows written by ``write_batch``, without the batch columns.
 
-    ``buckets`` restricts the read to those key buckets (partition pruning).
+    ``buckets`` restricts the read to those key buckets (partition pruning);
+    the batch ``without`` is left out.
     """
     fields = list(schema.fields)
     if buckets is not None:
@@ -162,4 +213,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, column: s
         return spark.createDataFrame([], schema)
     if buckets is not None:
         df = df.where(F.col("_bucket").isin(list(buckets))).drop("_bucket")
+    if without is not None:
+        df = df.where(F.col(column) != without)
     return df.drop(column)

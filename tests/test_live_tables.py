@@ -8,7 +8,7 @@ import os
 import pytest
 
 from ledgerline.operators import tables as tbl
-from ledgerline.operators.live_tables import LiveTable
+from ledgerline.operators.live_tables import FILES_PER_PARTITION, LiveTable
 from ledgerline.plans import revenue_tables
 
 SCHEMA = "k string, v int, d date"
@@ -78,3 +78,24 @@ def test_revenue_jobs_on_empty_tables(spark, small_dir, tmp_path):
 def test_an_empty_target_admits_every_payment(spark, small_dir):
     assert revenue_tables.incremental_slice(spark, small_dir, split="1999-01-01").count() == \
         revenue_tables.materialize(spark, small_dir).count()
+
+
+def test_rows_are_split_by_keys_without_moving_the_others(spark):
+    rows = spark.createDataFrame([(f"k{i % 40}" if i % 7 else None, i, DAYS[0]) for i in range(200)], SCHEMA)
+    keys = spark.createDataFrame([("k1",), ("k1",), ("k39",), ("absent",), (None,)], "k string")
+    wanted = {r for r in map(tuple, rows.collect()) if r[0] in ("k1", "k39", None)}
+    assert set(map(tuple, tbl.among(rows, "k", keys).collect())) == wanted
+    others = tbl.not_among(rows, "k", keys).collect()
+    assert len(others) == 200 - len(wanted) and not wanted & set(map(tuple, others))
+    # Only the summary of the keys is shuffled.
+    plan = tbl.surely_not_among(rows, "k", keys)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_merges_leave_few_files_per_partition(spark, tmp_path):
+    table = LiveTable(spark, f"{tmp_path}/t", "d")
+    table.replace(spark.createDataFrame([(f"k{i}", i, DAYS[0]) for i in range(20)], SCHEMA))
+    for i in range(12):
+        table.merge(spark.createDataFrame([(f"k{i}", -i, DAYS[0])], SCHEMA), "k")
+        assert len(table.read().inputFiles()) <= 2 * FILES_PER_PARTITION
+    assert rows_of(table) == sorted([(f"k{i}", -i if i < 12 else i, DAYS[0]) for i in range(20)], key=str)
