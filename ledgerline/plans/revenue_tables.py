@@ -113,12 +113,11 @@ def restate_payments(spark: SparkSession, path: str, all_charges: DataFrame, lat
 
 def _restage(spark, path, charges, late, contacts, mark) -> list:
     """Stage the payments of ``late`` from all their raw rows and merge those whose latest load is after ``mark``."""
-    ids = late.select("payment_id").distinct()
-    history = tbl.cut_lineage(
-        charges.join(ids, charges["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi"))
+    history = tbl.cut_lineage(tbl.among(charges, "payment_id", late))
     # A stored row carries the creation day of one of its payment's raw versions.
     days = [r[0] for r in history.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
-    batch = marts.revenue_mart(incremental_rows(staging.stage_payments(history), mark), staging.stage_contacts(contacts))
+    payers = tbl.possibly_among(contacts, "customer_id", history)
+    batch = marts.revenue_mart(incremental_rows(staging.stage_payments(history), mark), staging.stage_contacts(payers))
     return revenue_table(spark, path).merge(batch, KEY, candidates=days)
 
 
