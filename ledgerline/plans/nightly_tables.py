@@ -61,7 +61,7 @@ class NightlyTables:
         customers = tbl.cut_lineage(contacts.where(landed).select("customer_id").distinct())
         buckets = [r[0] for r in customers.select(tbl.key_bucket("customer_id", self.buckets)).distinct().collect()]
         if buckets:
-            self.history.merge(self._versions(contacts.join(customers, "customer_id", "left_semi"), built_at),
+            self.history.merge(self._versions(tbl.among(contacts, "customer_id", customers), built_at),
                                "customer_id", unique=False, candidates=buckets)
 
     def cards(self, as_of) -> DataFrame:
