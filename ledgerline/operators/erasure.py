@@ -21,12 +21,17 @@ def deleted_customers(contacts: DataFrame, snapshot_date) -> DataFrame:
     return contacts.groupBy("customer_id").agg(present.alias("present")).where("not present").select("customer_id")
 
 
-def mark_deleted(rows: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Add whether each row belongs to one of the ``deleted`` customers; rows without a customer do not."""
+def _looked_up(rows: DataFrame, deleted: DataFrame) -> DataFrame:
     marked = attach_contacts(rows, deleted.withColumn(DELETED, F.lit(True)), (DELETED,))
     return marked.withColumn(DELETED, F.coalesce(DELETED, F.lit(False)))
 
 
+def mark_deleted(rows: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Add whether each row belongs to one of the ``deleted`` customers; rows without a customer do not."""
+    others = tbl.surely_not_among(rows, "customer_id", deleted).withColumn(DELETED, F.lit(False))
+    return _looked_up(tbl.possibly_among(rows, "customer_id", deleted), deleted).unionByName(others)
+
+
 def erase(table: LiveTable, deleted: DataFrame, columns: Sequence[str]) -> list:
     """Set ``columns`` to NULL in the rows of ``deleted`` customers; return the partitions written again.
 
@@ -37,12 +42,14 @@ def erase(table: LiveTable, deleted: DataFrame, columns: Sequence[str]) -> list:
     """
     rows = table.read()
     filled = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
-    holding = rows.where(filled & F.col("customer_id").isNotNull()).join(deleted, "customer_id", "left_semi")
+    holding = tbl.among(rows.where(filled & F.col("customer_id").isNotNull()), "customer_id", deleted)
     parts = [r[0] for r in holding.select(table.partition_col).distinct().collect()]
     if parts:
-        marked = mark_deleted(rows.where(tbl.in_values(table.partition_col, parts)), deleted)
+        old = rows.where(tbl.in_values(table.partition_col, parts))
+        marked = _looked_up(tbl.possibly_among(old, "customer_id", deleted), deleted)
         cleared = marked.withColumns({c: F.when(~F.col(DELETED), F.col(c)) for c in columns}).select(*rows.columns)
-        table.publish(table.store(cleared), rows.schema, parts)
+        build = table.store_changed(parts, cleared, tbl.surely_not_among(old, "customer_id", deleted))
+        table.publish(build, rows.schema, parts)
     return parts
 
 
