@@ -37,17 +37,18 @@ class RevenueRefresh:
     def restate(self, batch: DataFrame, batch_id: int) -> list:
         """Bring the payments of a batch up to date; return all days they were or are dated on."""
         tbl.write_batch(batch, self.raw_path, batch_id, key="payment_id", buckets=self.buckets)
-        ids = batch.select("payment_id", tbl.key_bucket("payment_id", self.buckets).alias("b")).distinct()
-        touched_buckets = [r[0] for r in ids.select("b").distinct().collect()]
-        raw = tbl.read_batches(self.spark, self.raw_path, CHARGE_LOADS_SCHEMA, buckets=touched_buckets)
-        touched = tbl.cut_lineage(raw.join(ids, raw["payment_id"].eqNullSafe(ids["payment_id"]), "left_semi"))
+        bucket = tbl.key_bucket("payment_id", self.buckets)
+        touched_buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
+        others = tbl.read_batches(self.spark, self.raw_path, CHARGE_LOADS_SCHEMA, buckets=touched_buckets, without=batch_id)
+        touched = batch.unionByName(tbl.cut_lineage(tbl.among(others, "payment_id", batch)))
         # A payment's stored row carries the creation day of one of its raw versions.
         days = [r[0] for r in touched.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
         payments = staging.stage_payments(touched)
         if self.contacts is None:
             rows = marts.with_revenue_measures(payments).withColumn(revenue_tables.KEY, surrogate_key("payment_id"))
         else:
-            rows = marts.revenue_mart(payments, staging.stage_contacts(self.contacts))
+            payers = tbl.possibly_among(self.contacts, "customer_id", touched)
+            rows = marts.revenue_mart(payments, staging.stage_contacts(payers))
         revenue_tables.revenue_table(self.spark, self.table_path).merge(rows, revenue_tables.KEY, candidates=days)
         return days
 
