@@ -41,7 +41,9 @@ class LandingStep:
         self.run_hour = run_hour
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        (pages.withColumns({"_run_date": F.col("run_date"), "_batch_id": F.lit(batch_id)})
+        # Pages are parsed several times; spread over files, they are parsed by many tasks.
+        (pages.repartition(self.spark.sparkContext.defaultParallelism, "page_id")
+         .withColumns({"_run_date": F.col("run_date"), "_batch_id": F.lit(batch_id)})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_run_date", "_batch_id").parquet(self.pages_path))
         self.land_complete_dates()
