@@ -194,7 +194,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, column: str = "_batch_i
     if key is not None and buckets:
         out = out.withColumn("_bucket", key_bucket(key, buckets))
         parts = ["_bucket", column]
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(*parts).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, column: str = "_batch_id",

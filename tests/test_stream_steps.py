@@ -82,3 +82,19 @@ def test_totals_follow_a_payment_to_another_day(spark, tmp_path):
         (3, 1, Decimal("10.00"), Decimal("5.00"), Decimal("0.00")), (4, 1, Decimal("10.00"), Decimal("10.00"), Decimal("10.00"))]
     step(paid("p1", "failed", "0", 9), len(batches))
     assert [r.payment_date.day for r in step.totals.read().collect()] == [3]
+
+
+def test_totals_batches_store_only_versions_that_take_over(spark, tmp_path):
+    step = TotalsRefresh(spark, str(tmp_path / "state"), buckets=4)
+    rows = [(f"p{i}", "c1", "succeeded", "0", dt.datetime(2024, 10, 3, 6)) for i in range(20)]
+    step(charges(spark, [*rows, (None, None, "succeeded", "0", dt.datetime(2024, 10, 3, 6))]), 0)
+    newer = [("p1", "c1", "succeeded", "4", dt.datetime(2024, 10, 4, 6)), ("p2", "c1", "failed", "0", dt.datetime(2024, 10, 2, 6))]
+    step(charges(spark, newer), 1)
+    stored = spark.read.parquet(step.versions_path).groupBy("_batch_id").count().orderBy("_batch_id").collect()
+    assert [tuple(r) for r in stored] == [(0, 21), (1, 1)]
+    # Without amounts a day's sums are NULL, not 0.
+    unknown = charges(spark, [("q", "c1", "succeeded", "0", dt.datetime(2024, 10, 5, 6))]).withColumns(
+        {"amount": F.lit(None).cast("decimal(18,2)"), "created_at": F.lit(0).cast("long")})
+    step(unknown, 2)
+    assert [tuple(r)[1:] for r in step.totals.read().orderBy("payment_date").collect()] == [
+        ("USD", 1, None, None, None), ("USD", 21, Decimal("210.00"), Decimal("206.00"), Decimal("200.00"))]
