@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +35,16 @@ FILES_PER_PARTITION = 8
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The table at ``path``, in one folder per value of ``partition_col`` (a date or number), if given."""
+    """The table at ``path``, in one folder per value of ``partition_col`` (a date or number), if given.
+
+    ``derived`` columns follow from others, so they need not move when rows are dealt to folders.
+    """
 
     spark: SparkSession
     path: str
     partition_col: str | None = None
     cluster_by: Sequence[str] = ()
+    derived: Mapping[str, Column] | None = None
 
     def _manifest(self) -> tuple[int, T.StructType, dict[str, str]] | None:
         """The last commit, the schema, and the live folder of each partition."""
@@ -78,7 +82,7 @@ class LiveTable:
         build = f"b{uuid.uuid4().hex}"
         if self.partition_col:
             tbl.write_partitioned(rows, self._folder(build), self.partition_col, self.cluster_by, mode="error",
-                                  placed=placed)
+                                  placed=placed, derived=self.derived)
         else:
             rows.write.parquet(self._folder(build))
         return build
@@ -130,7 +134,7 @@ class LiveTable:
         hold old rows of these keys, so others are not searched.  Merging the
         same rows again changes nothing.
         """
-        rows = tbl.cut_lineage(rows)
+        rows = tbl.stored_once(rows)
         if unique:
             tbl.reject_duplicate_keys(rows, key)
         table = self.read()
@@ -139,7 +143,7 @@ class LiveTable:
             return [r[0] for r in rows.select(self.partition_col).distinct().collect()]
         rows = rows.select(*table.columns)
         searched = table if candidates is None else table.where(tbl.in_values(self.partition_col, candidates))
-        replaced = tbl.cut_lineage(tbl.among(searched.select(key, self.partition_col), key, rows))
+        replaced = tbl.stored_once(tbl.among(searched.select(key, self.partition_col), key, rows))
         changed = [r[0] for r in replaced.select(self.partition_col)
                    .union(rows.select(self.partition_col)).distinct().collect()]
         if changed:

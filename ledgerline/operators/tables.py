@@ -5,13 +5,14 @@ Tables that are changed after they were written are in ``live_tables``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from ledgerline.session import new_run_dir
 
 # Size of the broadcast summary of a set of keys, in words of 64 bits.
 SUMMARY_WORDS = 1 << 20
@@ -108,7 +109,13 @@ def not_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
 
 
 def reject_duplicate_keys(batch: DataFrame, key: str) -> None:
-    """Raise ``DuplicateKeyError`` when a key occurs twice in ``batch``."""
+    """Raise ``DuplicateKeyError`` when a key occurs twice in ``batch``.
+
+    Keys are compared only if two of their hash values, which are shorter, are equal.
+    """
+    hashes = batch.groupBy(F.xxhash64(F.col(key)).alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    if hashes.where(F.col("n") > 1).isEmpty():
+        return
     dup = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()
     if dup:
         raise DuplicateKeyError(f"merge batch repeats {key} {dup[0][key]!r}")
@@ -120,7 +127,7 @@ def merge_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Rejects a batch holding a key twice.  Nothing is deleted; merging the same
     batch again gives the same rows.
     """
-    batch = cut_lineage(batch)
+    batch = stored_once(batch)
     reject_duplicate_keys(batch, key)
     kept = not_among(target, key, batch)
     return kept.unionByName(batch.select(*target.columns) if set(batch.columns) == set(target.columns)
@@ -147,9 +154,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as compressed columns in a folder of its own, for rows that are read several times."""
+    path = new_run_dir(df.sparkSession, "stored-once")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       cluster_by: Sequence[str] = (), mode: str = "overwrite",
-                      dynamic: bool = False, placed: DataFrame | None = None) -> None:
+                      dynamic: bool = False, placed: DataFrame | None = None,
+                      derived: Mapping[str, Column] | None = None) -> None:
     """Write one folder per ``partition_col`` value, rows sorted by ``cluster_by`` inside.
 
     The rebalance hint clusters rows by the partition value, and adaptive
@@ -157,13 +172,15 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     tasks and merges small ones, so each folder gets a few well-sized files.
     Rows are sorted within tasks so Parquet min/max statistics skip row groups
     on ``cluster_by`` predicates.  ``placed`` rows, read from such folders, are
-    written too, by the tasks that read them.
+    written too, by the tasks that read them.  ``derived`` columns follow from
+    others and are made again after the shuffle instead of moving through it.
     """
-    rows = df.hint("rebalance", partition_col)
+    derived = {name: column for name, column in (derived or {}).items() if name in df.columns}
+    rows = df.drop(*derived).hint("rebalance", partition_col).withColumns(derived).select(*df.columns)
     if placed is not None:
         rows = rows.unionByName(placed)
     writer = (rows.sortWithinPartitions(partition_col, *cluster_by)
-              .write.mode(mode).partitionBy(partition_col))
+              .write.mode(mode).option("compression", "zstd").partitionBy(partition_col))
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import surrogate_key
 from ledgerline.operators import marts, quality, staging, tables as tbl
 from ledgerline.operators.live_tables import LiveTable
 from ledgerline.plans.inputs import Inputs
@@ -32,7 +33,7 @@ def mart_from(charges: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def revenue_table(spark: SparkSession, path: str) -> LiveTable:
     """The maintained revenue table at ``path``, one folder per payment_date."""
-    return LiveTable(spark, path, PARTITION, CLUSTER)
+    return LiveTable(spark, path, PARTITION, CLUSTER, {KEY: surrogate_key("payment_id")})
 
 
 def write_revenue_table(mart: DataFrame, path: str) -> None:
@@ -113,7 +114,7 @@ def restate_payments(spark: SparkSession, path: str, all_charges: DataFrame, lat
 
 def _restage(spark, path, charges, late, contacts, mark) -> list:
     """Stage the payments of ``late`` from all their raw rows and merge those whose latest load is after ``mark``."""
-    history = tbl.cut_lineage(tbl.among(charges, "payment_id", late))
+    history = tbl.stored_once(tbl.among(charges, "payment_id", late))
     # A stored row carries the creation day of one of its payment's raw versions.
     days = [r[0] for r in history.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
     payers = tbl.possibly_among(contacts, "customer_id", history)

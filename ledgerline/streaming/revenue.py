@@ -37,7 +37,7 @@ class RevenueRefresh:
         bucket = tbl.key_bucket("payment_id", self.buckets)
         touched_buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
         others = tbl.read_batches(self.spark, self.raw_path, CHARGE_LOADS_SCHEMA, buckets=touched_buckets, without=batch_id)
-        touched = batch.unionByName(tbl.cut_lineage(tbl.among(others, "payment_id", batch)))
+        touched = batch.unionByName(tbl.stored_once(tbl.among(others, "payment_id", batch)))
         # A payment's stored row carries the creation day of one of its raw versions.
         days = [r[0] for r in touched.select(F.to_date(F.timestamp_seconds("created_at"))).distinct().collect()]
         payments = staging.stage_payments(touched)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import tables as tbl
 from ledgerline.operators.live_tables import FILES_PER_PARTITION, LiveTable
@@ -99,3 +100,11 @@ def test_merges_leave_few_files_per_partition(spark, tmp_path):
         table.merge(spark.createDataFrame([(f"k{i}", -i, DAYS[0])], SCHEMA), "k")
         assert len(table.read().inputFiles()) <= 2 * FILES_PER_PARTITION
     assert rows_of(table) == sorted([(f"k{i}", -i if i < 12 else i, DAYS[0]) for i in range(20)], key=str)
+
+
+def test_derived_columns_are_made_after_rows_are_dealt_to_folders(spark, tmp_path):
+    rows = spark.createDataFrame([("not moved", i, DAYS[i % 5]) for i in range(10)], SCHEMA)
+    table = LiveTable(spark, f"{tmp_path}/t", "d", derived={"k": F.concat(F.lit("k"), "v")})
+    table.replace(rows)
+    assert table.read().schema == rows.schema
+    assert rows_of(table) == sorted([(f"k{i}", i, DAYS[i % 5]) for i in range(10)], key=str)
