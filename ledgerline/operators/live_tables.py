@@ -153,6 +153,19 @@ class LiveTable:
             self.publish(build, table.schema, changed)
         return sorted(changed, key=lambda v: (v is None, str(v)))
 
+    def sync(self, batch: DataFrame, key: str) -> None:
+        """Merge ``batch`` by ``key`` into a table of another schema, which takes the batch's columns and types.
+
+        All rows are written again.  Those that the batch surely does not
+        replace are written by the tasks that read them, in their own folders.
+        """
+        batch = tbl.stored_once(batch)
+        tbl.reject_duplicate_keys(batch, key)
+        old = tbl.align_to(self.read(), batch.schema)
+        build = self.store_changed(list(self._manifest()[2]), batch.unionByName(tbl.mistaken_for(old, key, batch)),
+                                   tbl.surely_not_among(old, key, batch))
+        self.publish(build, batch.schema)
+
 
 def _part_name(value) -> str:
     return NO_VALUE if value is None else str(value)

@@ -143,12 +143,6 @@ def align_to(old: DataFrame, schema: T.StructType) -> DataFrame:
         for f in schema.fields])
 
 
-def sync_and_merge(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Merge a batch into a target written with an older schema; the result has
-    exactly the batch's columns and types."""
-    return merge_by_key(align_to(target, batch.schema), batch, key).select(*batch.columns)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint, so its inputs may be overwritten."""
     return df.checkpoint(eager=True)

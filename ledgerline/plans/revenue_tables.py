@@ -167,7 +167,7 @@ def sync_schema(spark: SparkSession, data_dir: str, split=INCREMENTAL_SPLIT) ->
     table = revenue_table(spark, path)
     table.replace(old)
     batch = mart_from(inputs.charges().where(F.col("_partition_date") > _date(split)), inputs.contacts())
-    table.replace(tbl.sync_and_merge(table.read(), batch, KEY))
+    table.sync(batch, KEY)
     return read_revenue_table(spark, path)
 
 

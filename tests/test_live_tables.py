@@ -102,6 +102,19 @@ def test_merges_leave_few_files_per_partition(spark, tmp_path):
     assert rows_of(table) == sorted([(f"k{i}", -i if i < 12 else i, DAYS[0]) for i in range(20)], key=str)
 
 
+def test_sync_gives_old_rows_the_schema_of_the_batch(spark, tmp_path):
+    table = LiveTable(spark, f"{tmp_path}/t", "d")
+    table.replace(spark.createDataFrame([("a", 1.0, True, DAYS[0]), ("b", 2.0, True, DAYS[1]), (None, 3.0, True, None)],
+                                        "k string, v double, old boolean, d date"))
+    batch = spark.createDataFrame([("b", 20, "new", DAYS[2]), ("c", 30, "new", DAYS[0])], "k string, v int, note string, d date")
+    table.sync(batch, "k")
+    assert table.read().schema == batch.schema
+    assert rows_of(table) == sorted([("a", 1, None, DAYS[0]), ("b", 20, "new", DAYS[2]), ("c", 30, "new", DAYS[0]),
+                                     (None, 3, None, None)], key=str)
+    with pytest.raises(tbl.DuplicateKeyError):
+        table.sync(batch.union(batch), "k")
+
+
 def test_derived_columns_are_made_after_rows_are_dealt_to_folders(spark, tmp_path):
     rows = spark.createDataFrame([("not moved", i, DAYS[i % 5]) for i in range(10)], SCHEMA)
     table = LiveTable(spark, f"{tmp_path}/t", "d", derived={"k": F.concat(F.lit("k"), "v")})
