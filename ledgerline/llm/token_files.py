@@ -12,14 +12,14 @@ lengths without the tokens, or the tokens of a few documents without the rest.
 from __future__ import annotations
 
 import json
+import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress
-from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +27,12 @@ from tokenizers import Tokenizer
 from ledgerline.llm.words import WordCache
 
 PUNCTUATION = ".,;:!?"
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+LATIN_STEM = re.compile(f"[{LATIN}]+")
+# Bytes of text that are encoded together: many enough to repeat words, few enough for small batches.
+TEXT_BYTES = 4 << 20
+# The tokenizer's own results take some hundred bytes per token until they are read.
+WORDS_PER_CALL = 8192
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.enable.dictionary": "true",
@@ -39,11 +45,12 @@ PARQUET_OPTIONS = {
 
 
 class SpacedTokenizer:
-    """A tokenizer that drops white space, applied to each word once and remembered.
+    """A tokenizer that drops white space, applied to the different words of many texts at once.
 
-    For such a tokenizer the ids of a text are those of its words in order.
-    A word of Latin letters is one unit up to its closing punctuation, so many
-    of them are encoded in one call and cut apart at the tokens that end words.
+    For such a tokenizer the ids of a text are those of its words in order.  A
+    word of Latin letters is one unit up to its closing punctuation, so only its
+    lower-case letters are encoded and remembered, many words in one call that
+    is cut apart at the tokens that end words.
     """
 
     def __init__(self, spec: str):
@@ -59,43 +66,65 @@ class SpacedTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.marks_ends = bool(self.ends_word.any())
-        self.stems = WordCache(self.encode_stems, 100_000)
-        self.tails: dict[str, bytes] = {"": b""}
-        self.cache = WordCache(self.encode_words)
+        self.cache = WordCache(self.encode_pieces, 100_000)
 
-    def encode_plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_plain(self, texts: list[str]) -> dict[str, bytes]:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return {t: np.array(e.ids, "<i4").tobytes() for t, e in zip(texts, coded)}
 
     def encode_stems(self, stems: list[str]) -> dict[str, bytes]:
         """The ids of lower-case words of Latin letters, encoded in one call and cut apart at word ends."""
-        ids = np.array(self.plain_words.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self.plain_words.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<i4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(stems):
-            return dict(zip(stems, self.encode_plain(stems)))
+            return self.encode_plain(stems)
         data, ends = ids.tobytes(), (4 * ends).tolist()
         return {s: data[a:b] for s, a, b in zip(stems, [0, *ends], ends)}
 
-    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word, as 32-bit little-endian numbers."""
-        texts = b" ".join(words).decode().split(" ")
-        bare = [t.rstrip(PUNCTUATION) for t in texts]
-        plain = [self.marks_ends and s.isalpha() and (s.isascii() or max(s) < "Ā") for s in bare]
-        others = list(compress(words, map(not_, plain)))
-        out = dict(zip(others, self.encode_plain([w.decode() for w in others])))
-        lower = " ".join(compress(bare, plain)).lower().split(" ")
-        tails = [t[len(s):] for t, s in zip(compress(texts, plain), compress(bare, plain))]
-        if tails:
-            new = sorted(set(tails).difference(self.tails))
-            known_tails = self.tails | dict(zip(new, self.encode_plain(new)))
-            self.tails = known_tails if len(known_tails) < 10_000 else {"": b""}
-            known = self.stems.all_of(lower)
-            out.update((w, known[s] + known_tails[t]) for w, s, t in zip(compress(words, plain), lower, tails))
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of words, or of the letters and the punctuation of words, as 32-bit little-endian numbers."""
+        out: dict[str, bytes] = {}
+        for start in range(0, len(pieces), WORDS_PER_CALL):
+            some = pieces[start:start + WORDS_PER_CALL]
+            stems = [p for p in some if self.marks_ends and LATIN_STEM.fullmatch(p)]
+            if stems:
+                out |= self.encode_stems(stems)
+            out |= self.encode_plain([p for p in some if p not in out])
         return out
 
-    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text, as 32-bit little-endian numbers."""
-        return self.cache.joined([text.encode().split()] for text in texts)
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        latin = pc.and_(pc.match_substring_regex(words, f"^[{LATIN}]+[{PUNCTUATION}]*$"), self.marks_ends)
+        stems = pc.if_else(latin, pc.ascii_rtrim(pc.utf8_lower(words), PUNCTUATION), words)
+        tails = pc.if_else(latin, pc.replace_substring_regex(words, f"^[{LATIN}]+", ""), "")
+        pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
+        texts = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.cache.all_of(texts)
+        of_pieces = as_lists([known[t] for t in texts])
+        joined = of_pieces.take(pa.array(pieces.indices.to_numpy().reshape(2, -1).T.ravel()))
+        return pa.ListArray.from_arrays(joined.offsets.take(pa.array(np.arange(0, len(joined) + 1, 2))), joined.flatten())
+
+    def encode_all(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, ended by ``end_id``; NULL counts as empty."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        ids = self.encode_words(words.dictionary).take(words.indices)
+        ends = ids.offsets.to_numpy()[split.offsets.to_numpy()]
+        return pa.ListArray.from_arrays(ends + np.arange(len(ends), dtype=np.int32),
+                                        np.insert(ids.flatten().to_numpy(), ends[1:], end_id))
+
+
+def as_lists(data: list[bytes]) -> pa.ListArray:
+    """Lists of 32-bit numbers from their bytes."""
+    ends = np.cumsum([0, *map(len, data)]) // 4
+    return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(data), "<i4"))
+
+
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Stretches of neighbouring texts of about ``size`` bytes together; a longer text is one by itself or ends one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 @lru_cache(maxsize=2)
@@ -115,17 +144,13 @@ def write_token_files(df: DataFrame, path: str, spec: str, end_id: int,
     text.  Other columns of ``df`` are not read.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, at = spaced_tokenizer(spec), np.array([end_id], "<u4").tobytes(), 0
+        tokenizer, at = spaced_tokenizer(spec), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                rows = batch.slice(start, 256)
-                data = [ids + end for ids in tokenizer.encode_all(t.as_py() or "" for t in rows.column(1))]
-                n = np.fromiter((len(d) // 4 for d in data), np.int64, len(data))
-                ends = np.cumsum(n)
-                tokens = pa.ListArray.from_arrays(
-                    np.append(0, ends).astype(np.int32), pa.array(np.frombuffer(b"".join(data), "<i4")))
+            for some in slices(batch.column(1), TEXT_BYTES):
+                tokens = tokenizer.encode_all(batch.column(1)[some], end_id)
+                ends = tokens.offsets.to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(at + ends - n), pa.array(n), tokens],
+                    [batch.column(0)[some], pa.array(at + ends[:-1]), pa.array(np.diff(ends)), tokens],
                     ["id", "part_start", "n_tokens", "tokens"])
                 at += int(ends[-1])
 

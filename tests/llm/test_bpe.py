@@ -5,6 +5,7 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -116,6 +117,28 @@ def test_token_files_hold_all_ids_in_order(spark, small_dir, specs, tmp_path):
     assert [r.crc for r in read] == [zlib.crc32(np.array(w, "<u4").tobytes()) for w in want]
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation(specs):
+    tokenizer = token_files.SpacedTokenizer(specs["word"])
+    texts = ["Word word. WORD, Ñandú", None, "word? ñandú"] * 1000
+    ids = tokenizer.encode_all(pa.array(texts), end_id=1)
+    assert ids.to_pylist() == [x + [1] for x in expected(specs["word"], texts)]
+    assert set(tokenizer.cache.new) == {"word", "ñandú", "", ".", ",", "?"}
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.none() | st.text(st.sampled_from("aBéÉñÑµßİΣJ\u030c\u0338\u3000\x00'st.,!?;:()-<|>=1 \n\t"), max_size=30), min_size=1))
+def test_any_texts_give_the_ids_of_the_library(specs, texts):
+    ids = token_files.spaced_tokenizer(specs["word"]).encode_all(pa.array(texts, pa.string()), end_id=1)
+    assert ids.to_pylist() == [x + [1] for x in expected(specs["word"], texts)]
+
+
+def test_slices_hold_every_text_once():
+    texts = pa.array(["", "abcdef", None, "ab", "c" * 50, "", "d"])
+    parts = list(token_files.slices(texts, 8))
+    assert [t for part in parts for t in texts[part].to_pylist()] == texts.to_pylist() and len(parts) > 2
+    assert list(token_files.slices(texts[:0], 8)) == []
+
+
 def test_lengths_are_read_without_tokens(spark, specs, tmp_path):
     path = str(tmp_path / "tokens")
     df = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"))
