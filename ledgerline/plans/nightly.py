@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import history, preload
+from ledgerline.operators import history, preload, staging
 from ledgerline.plans import ingest_jobs as ingest
 from ledgerline.plans.contracts import NULL_RATE_LIMIT, REQUIRED_COLUMNS
 from ledgerline.plans.inputs import Inputs
@@ -22,18 +22,18 @@ log = logging.getLogger(__name__)
 STAGES = ("extract", "validate", "load", "transform", "test")
 
 
-class _RawInputs(Inputs):
-    """Inputs whose raw tables are the loaded history plus this run's appends."""
+class _StagedInputs(Inputs):
+    """Inputs whose staged models are this run's, kept since its revenue table was built."""
 
-    def __init__(self, spark, data_dir, raw: ingest.RawTables):
+    def __init__(self, spark, data_dir, payments: DataFrame, contacts: DataFrame):
         super().__init__(spark, data_dir)
-        self._raw = raw
+        self._payments, self._contacts = payments, contacts
 
-    def charges(self) -> DataFrame:
-        return self._raw.charges()
+    def staged_payments(self) -> DataFrame:
+        return self._payments
 
-    def contacts(self) -> DataFrame:
-        return self._raw.contacts()
+    def staged_contacts(self) -> DataFrame:
+        return self._contacts
 
 
 def notice(statuses: list[tuple], loaded: dict[str, int]) -> str:
@@ -86,13 +86,16 @@ def nightly_run(spark: SparkSession, data_dir: str, run_date=INGEST_RUN_DATE,
 
     def transform():
         mart_path, hist_path = f"{root}/revenue_mart", f"{root}/customer_history"
-        build_revenue_table(spark, raw.charges(), raw.contacts(), mart_path)
+        # Both the revenue table and the tests read the staged models.
+        staged = state["staged"] = (staging.stage_payments(raw.charges()).persist(),
+                                    staging.stage_contacts(raw.contacts()).persist())
+        build_revenue_table(spark, *staged, mart_path, staged=True)
         history.contact_history(raw.contacts(), run_ts).write.mode("overwrite").parquet(hist_path)
         state["mart"] = read_revenue_table(spark, mart_path)
         return state["mart"].count(), False
 
     def test():
-        report = model_test_report(spark, _RawInputs(spark, data_dir, raw), state["mart"])
+        report = model_test_report(spark, _StagedInputs(spark, data_dir, *state["staged"]), state["mart"])
         failing = report.where(~F.col("passed")).count()
         return failing, failing > 0
 
@@ -109,6 +112,8 @@ def nightly_run(spark: SparkSession, data_dir: str, run_date=INGEST_RUN_DATE,
             rows, failed = None, True
         results.append((stage, position, "failed" if failed else "succeeded", rows))
         stopped = failed
+    for model in state.get("staged", ()):
+        model.unpersist()
     message = notice(results, loaded)
     failed = any(st == "failed" for _, _, st, _ in results)
     (log.error if failed else log.info)(message)

@@ -58,13 +58,14 @@ class BuildReport:
 
 
 def build_revenue_table(spark: SparkSession, charges: DataFrame, contacts: DataFrame,
-                        path: str) -> BuildReport:
+                        path: str, staged: bool = False) -> BuildReport:
     """Full rebuild: stage, join, derive, write partitioned, then assert MRR >= 0.
 
-    A failed assertion reports the run failed and writes every offending payment
+    With ``staged`` the given rows are staged payments and contacts already.  A
+    failed assertion reports the run failed and writes every offending payment
     to a folder of its own; the written table stays in place.
     """
-    write_revenue_table(mart_from(charges, contacts), path)
+    write_revenue_table((marts.revenue_mart if staged else mart_from)(charges, contacts), path)
     bad = quality.negative_mrr_rows(read_revenue_table(spark, path))
     if not bad.isEmpty():
         offending = new_run_dir(spark, "negative-mrr")

@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import staging
 from ledgerline.plans import ingest_jobs, ingest_sql, nightly
 from ledgerline.sources import tables
 from ledgerline.sources.specs import CONTACT_PROPERTIES
@@ -50,6 +51,18 @@ def test_nightly_run_stages(spark, sf_dir, tmp_path):
     assert f"total {loaded:,}" in note.message and "stripe" in note.message
 
 
+def test_nightly_run_stages_each_raw_table_once(spark, small_dir, tmp_path, monkeypatch):
+    staged = []
+    for name in ("stage_payments", "stage_contacts"):
+        def stage(rows, model=getattr(staging, name), name=name):
+            staged.extend([name] if rows.inputFiles() else [])
+            return model(rows)
+        monkeypatch.setattr(staging, name, stage)
+    rows = nightly.nightly_run(spark, small_dir, work_dir=str(tmp_path / "run")).collect()
+    assert [r.rows is not None for r in rows] == [True] * 5
+    assert sorted(staged) == ["stage_contacts", "stage_payments"]
+
+
 def test_scan_contact_pages_keeps_exactly_the_requested_properties(spark, sf_dir):
     got = {(r.page_id, r.record_index): (r.customer_id, r.properties)
            for r in ingest_jobs.scan_contact_pages(spark, sf_dir).collect()}
