@@ -10,6 +10,7 @@ rejected.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -76,32 +77,43 @@ def softmax(values: np.ndarray) -> np.ndarray:
     return grown / grown.sum(axis=-1, keepdims=True)
 
 
-def fit(counts: np.ndarray, labels: list[str], width: int = WIDTH, epochs: int = 40, rate: float = 4.0,
-        reject_share: float = 0.001, seed: int = 1) -> LanguageModel:
-    """Train on subword counts (one row per text) and calibrate on every fifth text.
+def fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], buckets: int = BUCKETS, width: int = WIDTH,
+        epochs: int = 40, rate: float = 4.0, reject_share: float = 0.001, seed: int = 1) -> LanguageModel:
+    """Train on subword counts and calibrate on every fifth text.
 
-    ``reject_share`` is the share of rightly placed texts whose score may fall
+    A text's counts are the numbers of the buckets it uses and how often it uses
+    each.  Full rows of buckets are made for a few texts at a time, as a table of
+    all texts would be mostly zeros.  ``reject_share`` is the share of rightly placed texts whose score may fall
     below the threshold; the threshold is never above one half.
     """
     languages, target = np.unique(np.array(labels, object).astype(str), return_inverse=True)
     rng = np.random.default_rng(seed)
-    means = np.divide(counts, counts.sum(axis=1, keepdims=True), dtype=np.float32)
-    order = rng.permutation(len(means))
+    shares = [(at, n.astype(np.float32) / np.float32(n.sum())) for at, n in counts]
+
+    def means(texts: np.ndarray) -> np.ndarray:
+        table = np.zeros((len(texts), buckets), np.float32)
+        for row, text in zip(table, texts):
+            at, share = shares[text]
+            row[at] = share
+        return table
+
+    order = rng.permutation(len(shares))
     held, used = (order[::5], np.setdiff1d(order, order[::5])) if len(order) >= 50 else (order, order)
-    embed = rng.normal(0, 0.1, (counts.shape[1], width)).astype(np.float32)
+    embed = rng.normal(0, 0.1, (buckets, width)).astype(np.float32)
     linear, bias = rng.normal(0, 0.1, (width, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for part in np.array_split(rng.permutation(used), max(1, len(used) // 32)):
-            hidden = means[part] @ embed
+            some = means(part)
+            hidden = some @ embed
             error = softmax(hidden @ linear + bias)
             error[np.arange(len(part)), target[part]] -= 1
             error /= len(part)
-            back = means[part].T @ (error @ linear.T)
+            back = some.T @ (error @ linear.T)
             linear -= 0.1 * step * hidden.T @ error
             bias -= 0.1 * step * error.sum(axis=0)
             embed -= 20 * step * back
-    values = (means[held] @ embed @ linear + bias).astype(np.float64)
+    values = (means(held) @ embed @ linear + bias).astype(np.float64)
     right = (np.arange(len(held)), target[held])
     scale = min(np.geomspace(0.05, 5, 60), key=lambda s: -np.log(softmax(values * s)[right] + 1e-12).sum())
     chances = softmax(values * scale)
@@ -116,7 +128,7 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_
     """Fit a model on at most ``sample_texts`` different labelled texts of ``df``, evenly over its languages.
 
     The texts are chosen by a hash of their content and read whole; only their
-    subword counts leave the executors.  The model learns the
+    subword counts leave the executors, compressed.  The model learns the
     ``sample_texts // 8`` most frequent languages.  Rows without text, letters
     or label teach nothing; without any such row the model knows no language.
     """
@@ -132,24 +144,22 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [subword_counts(t.as_py(), buckets) for t in batch.column(1)]
-            some = [np.flatnonzero(c) for c in found]
+            used = [np.stack([at := np.flatnonzero(c), c[at]]).astype("<i4").tobytes() for c in found]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(2), pa.array([s.astype("<i4").tobytes() for s in some], pa.binary()),
-                pa.array([c[s].astype("<f4").tobytes() for c, s in zip(found, some)], pa.binary())],
-                ["lang", "place", "at", "n"])
+                batch.column(0), batch.column(2), pa.array([zlib.compress(u, 1) if u else b"" for u in used], pa.binary())],
+                ["lang", "place", "counts"])
 
     sample = (rows.where(chosen).select("lang", "text", F.xxhash64("text").alias("place"))
-              .mapInArrow(count, "lang string, place bigint, at binary, n binary")
-              .where(F.length("at") > 0).dropDuplicates(["lang", "place"])
+              .mapInArrow(count, "lang string, place bigint, counts binary")
+              .where(F.length("counts") > 0).dropDuplicates(["lang", "place"])
               .orderBy("place", "lang").limit(sample_texts).toArrow())
     if not sample.num_rows:
         return LanguageModel([], np.zeros((buckets, 0)), np.zeros(0), 0.0)
-    counts = np.zeros((sample.num_rows, buckets), np.float32)
-    for i, (at, n) in enumerate(zip(sample["at"], sample["n"])):
-        counts[i, np.frombuffer(at.as_py(), "<i4")] = np.frombuffer(n.as_py(), "<f4")
-    labels = sample["lang"].to_pylist()
-    del sample
-    return fit(counts, labels)
+    counts = []
+    for packed in sample["counts"]:
+        at, n = np.frombuffer(zlib.decompress(packed.as_py()), "<i4").reshape(2, -1)
+        counts.append((at, n))
+    return fit(counts, sample["lang"].to_pylist(), buckets)
 
 
 def identify(df: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, and texts without letters."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -48,3 +50,19 @@ def test_columns_of_the_same_names_are_replaced(spark):
     found = language_id.identify(df, language_id.train(df))
     assert found.columns == ["doc_id", "text", "lang", "language", "language_score", "language_accepted"]
     assert found.where("language = lang").count() == 80
+
+
+def test_training_needs_no_table_of_all_texts_by_all_buckets(spark):
+    texts, buckets = 400, 1 << 16
+    rows = [(f"{('the cat and the dog', 'der hund und die katze')[i % 2]} {'abcdefghij'[i // 10 % 10] * (i % 10 + 1)} {'x' * (i // 100)}",
+             ("en", "de")[i % 2]) for i in range(texts)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    tracemalloc.start()
+    try:
+        model = language_id.train(df, buckets=buckets)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["de", "en"]
+    assert model.predict(language_id.subword_counts("the dog", buckets))[0] == "en"
+    assert peak < 4 * texts * buckets
